@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, IntegralType, StringType, TimestampType
 # The text forms that are accepted for identifiers, integers and times (yyyy-MM-dd HH:mm:ss).
 _ID_TEXT = r"\A[+-]?[0-9]+\z"
 _INTEGER_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
-_TIME_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_TIME_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # The first and last epoch millisecond of the years 1 to 9999.
 _EARLIEST_MS = -62_135_596_800_000
@@ -74,10 +74,12 @@ def read_time(value: Column, zone: str = "UTC") -> Column:
     Anything else is null, as are impossible dates and years outside 1 to 9999.
     """
     text = value.try_cast("string")
-    from_text = F.unix_millis(F.concat(text, F.lit(f" {zone}")).try_cast("timestamp"))
-    return F.when(_is_number(F.schema_of_variant(value)), time_from_millis(value.try_cast("bigint"))).when(
-        text.rlike(_TIME_TEXT), time_from_millis(from_text)
-    )
+    from_number = _time_in_range(value.try_cast("bigint"))
+    if zone == "UTC":
+        from_text = F.concat(text, F.lit("Z")).try_cast(TimestampType())
+    else:
+        from_text = _time_in_range(F.unix_millis(F.concat(text, F.lit(f" {zone}")).try_cast(TimestampType())))
+    return F.when(_is_number(F.schema_of_variant(value)), from_number).when(text.rlike(_TIME_TEXT), from_text)
 
 
 def read_text(value: Column) -> Column:
@@ -106,10 +108,9 @@ def read_value(value: Column, data_type: DataType, *, is_id: bool = False, zone:
     return value.try_cast(data_type)
 
 
-def time_from_millis(millis: Column) -> Column:
-    """The timestamp of an epoch millisecond; null outside the years 1 to 9999."""
+def _time_in_range(millis: Column) -> Column:
     return F.when(millis.between(_EARLIEST_MS, _LATEST_MS), F.timestamp_millis(millis))
 
 
 def _is_number(kind: Column) -> Column:
-    return F.substring_index(kind, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+    return kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")

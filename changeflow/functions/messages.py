@@ -6,8 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StructField, StructType, TimestampType
 
-from changeflow.functions.json_values import time_from_millis
-
 Naming = Callable[[str], str]
 
 
@@ -54,4 +52,4 @@ def _outgoing(value: Column, data_type: DataType, naming: Naming) -> Column:
 def _incoming(value: Column, data_type: DataType, naming: Naming) -> Column:
     if isinstance(data_type, StructType):
         return F.when(value.isNotNull(), F.struct(*message_columns(value, data_type, naming)))
-    return time_from_millis(value) if isinstance(data_type, TimestampType) else value
+    return F.timestamp_millis(value) if isinstance(data_type, TimestampType) else value

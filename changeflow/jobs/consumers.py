@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from changeflow.operators.records import from_append_records, from_upsert_records
 from changeflow.sinks.keyed_table import KeyedTable
-from changeflow.sources.logs import LogFolder
+from changeflow.sources.logs import LogSource
 from changeflow.spec import TableSpec
 from changeflow.storage import VersionedTable
 from changeflow.streaming.publish import maintain_state
@@ -16,7 +16,7 @@ _UPSERT_SCHEMA = StructType().add("seq", "long").add("msg_key", "string").add("m
 
 
 def load_messages(
-    spark: SparkSession, feed: LogFolder, schema: StructType, table: VersionedTable, columns: list[Column | str]
+    spark: SparkSession, feed: LogSource, schema: StructType, table: VersionedTable, columns: list[Column | str]
 ) -> None:
     """Parse an append feed's messages with their `schema`, and store `columns` of them as a table.
 
@@ -27,7 +27,7 @@ def load_messages(
 
 def follow_replica(
     spark: SparkSession,
-    feed: LogFolder,
+    feed: LogSource,
     spec: TableSpec,
     replica: KeyedTable,
     checkpoint: str,

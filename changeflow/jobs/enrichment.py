@@ -25,7 +25,7 @@ from changeflow.sources.captured import CapturedTable
 from changeflow.spec import Link, TableSpec
 from changeflow.storage import VersionedTable, materialize, scratch_scope
 from changeflow.streaming.batches import begin_run, follow_together
-from changeflow.streaming.enrich import StreamingLookup
+from changeflow.streaming.enrich import Emit, HoldingLookup, StreamingLookup
 from changeflow.streaming.publish import write_append
 
 
@@ -56,7 +56,7 @@ class Enrichment:
 
     def stored_changes(self, spark: SparkSession) -> list[DataFrame]:
         """All changes of the facts and of the dimension, parsed once and without repeats."""
-        return in_parallel(spark, partial(self.facts.stored_changes, spark), partial(self.dimension.stored_changes, spark))
+        return in_parallel(spark, *(partial(table.stored_changes, spark) for table in (self.facts, self.dimension)))
 
     def to_records(self, enriched: DataFrame) -> DataFrame:
         """Enriched facts as append records."""
@@ -86,7 +86,8 @@ def backfill_enrichment(spark: SparkSession, job: Enrichment, target: Target, qu
     with scratch_scope(spark):
         screened = in_parallel(spark, partial(screen, job.facts), partial(screen, job.dimension))
         facts, dim_changes, rejects = _set_rejects_aside(job, *screened)
-        in_parallel(spark, partial(publish, facts, dim_changes), partial(VersionedTable(spark, quarantine).replace, rejects))
+        rejected = VersionedTable(spark, quarantine)
+        in_parallel(spark, partial(publish, facts, dim_changes), partial(rejected.replace, rejects))
 
 
 def backfill_keyed_enrichment(spark: SparkSession, job: Enrichment, target: Target) -> None:
@@ -120,7 +121,7 @@ def follow_enrichment(
     By default a fact is published at once, with its dimension row as then known. `lookup_type` picks
     another timing, such as `partial(StreamingLookup, by="arrived_at")` or `HoldingLookup`.
     """
-    emit = _emitter(spark, job, target, checkpoint)
+    emit = _begin_publishing(spark, job, target, checkpoint)
     lookup = lookup_type(spark, job.link, emit, checkpoint)
     rejected = VersionedTable(spark, quarantine)
 
@@ -138,6 +139,17 @@ def follow_enrichment(
     return follow_together(streams, process, checkpoint, interval)
 
 
+def finish_enrichment(
+    spark: SparkSession,
+    job: Enrichment,
+    target: Target,
+    checkpoint: str,
+    lookup_type: Callable[..., HoldingLookup] = HoldingLookup,
+) -> None:
+    """Publish the facts that a stopped enrichment with a `HoldingLookup` still holds, once its logs have ended."""
+    lookup_type(spark, job.link, _begin_publishing(spark, job, target, checkpoint), checkpoint).release_all()
+
+
 def follow_with_fixed_dimension(
     spark: SparkSession, job: Enrichment, target: Target, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -153,7 +165,7 @@ def follow_with_fixed_dimension(
     return write_append(facts, to_records, target, checkpoint, interval)
 
 
-def _emitter(spark: SparkSession, job: Enrichment, target: Target, checkpoint: str):
+def _begin_publishing(spark: SparkSession, job: Enrichment, target: Target, checkpoint: str) -> Emit:
     run_no = begin_run(spark, checkpoint)
 
     def emit(enriched: DataFrame, tag: str | None) -> None:
@@ -166,4 +178,5 @@ def _set_rejects_aside(job: Enrichment, facts: DataFrame, dim_changes: DataFrame
     """Split both screened inputs into valid facts, valid dimension changes and all their rejects."""
     facts, bad_facts = split_rejects(facts)
     dim_changes, bad_changes = split_rejects(dim_changes)
-    return facts, dim_changes, stack({job.facts.spec.name: bad_facts, job.dimension.spec.name: bad_changes}, "table_name")
+    rejects = stack({job.facts.spec.name: bad_facts, job.dimension.spec.name: bad_changes}, "table_name")
+    return facts, dim_changes, rejects

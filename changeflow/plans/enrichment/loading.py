@@ -7,11 +7,11 @@ from changeflow.functions.times import utc_date
 from changeflow.jobs.consumers import load_messages
 from changeflow.jobs.enrichment import enriched_schema
 from changeflow.plans.shop import MESSAGE_FIELDS, PAYER, RECHARGES, USERS
-from changeflow.sources.logs import LogFolder
+from changeflow.sources.logs import LogSource
 from changeflow.storage import VersionedTable
 
 
-def load_recharge_messages(spark: SparkSession, feed: LogFolder, target: str) -> DataFrame:
+def load_recharge_messages(spark: SparkSession, feed: LogSource, target: str) -> DataFrame:
     """Parse enriched messages into a flat table with a folder per day of payment, and return its rows.
 
     A user that was found always has a status, so the message alone tells hits from misses.

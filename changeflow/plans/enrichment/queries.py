@@ -13,6 +13,7 @@ from changeflow.jobs.enrichment import (
     Enrichment,
     backfill_enrichment,
     backfill_keyed_enrichment,
+    finish_enrichment,
     follow_enrichment,
     follow_with_fixed_dimension,
 )
@@ -60,7 +61,9 @@ def recharge_enrichment_resume(spark: SparkSession, data_dir: str, stop_after: i
     return target.read().select("seq", _recharge_id(), "run_no", "dim_hit", "message")
 
 
-def recharge_enrichment_live_sources(spark: SparkSession, data_dir: str, broker: TopicTarget | None = None) -> DataFrame:
+def recharge_enrichment_live_sources(
+    spark: SparkSession, data_dir: str, broker: TopicTarget | None = None
+) -> DataFrame:
     """Keep the enrichment running while its two feeds deliver independently, each at its own pace.
 
     Which user row a recharge meets depends on that race, but every recharge is published. Messages go
@@ -88,6 +91,23 @@ def recharge_enrichment_live_sources(spark: SparkSession, data_dir: str, broker:
     return archive.read(_MESSAGE_IDENTITY).select("seq", _recharge_id(), "op", "dim_hit", "message")
 
 
+def recharge_enrichment_aligned_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish exactly the backfill's messages although the recharge feed runs ahead of the user feed.
+
+    Each feed comes in log order at its own pace. A recharge is held until the user feed has passed it.
+    """
+    work = scratch_path(spark, "enrichment")
+    target, checkpoint = FolderTarget(spark, f"{work}/messages"), f"{work}/checkpoint"
+    job = shop.enrichment(data_dir)
+    recharges = Replay(spark, [job.facts], by="seq", deliveries=1)
+    users = Replay(spark, [job.dimension], by="seq", deliveries=2)
+    job = replace(job, facts=recharges.tables[0], dimension=users.tables[0])
+    recharges.deliver()
+    users.run(partial(follow_enrichment, spark, job, target, f"{work}/quarantine", checkpoint, None, HoldingLookup))
+    finish_enrichment(spark, job, target, checkpoint)
+    return target.read(_MESSAGE_IDENTITY).select("seq", _recharge_id(), "op", "dim_hit", "message")
+
+
 def enrich_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recharge change with its user's current row, for when history does not matter."""
     users = latest_changes(shop.users(data_dir).changes(spark), USERS.keys)
@@ -135,7 +155,8 @@ def enrich_fixed_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrichment_miss_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recharges that found no user, why, and the user's first row where it was only created later."""
     misses = enrich.repair_misses(*shop.enrichment(data_dir).stored_changes(spark), PAYER)
-    return misses.select("seq", _recharge_id(), "user_id", "price", "reason", F.col("dim_seq").alias("repair_seq"), *_USER)
+    repair_seq = F.col("dim_seq").alias("repair_seq")
+    return misses.select("seq", _recharge_id(), "user_id", "price", "reason", repair_seq, *_USER)
 
 
 def enrichment_drift(spark: SparkSession, data_dir: str) -> DataFrame:

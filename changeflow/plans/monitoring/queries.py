@@ -28,8 +28,9 @@ def source_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, table in shop.feeds(data_dir).items()
     }
     log = shop.providers(data_dir).records(spark)
-    written = log.where(F.col("op").isin(READ, CREATE, UPDATE) & F.col("after_row").isNotNull())
-    violations["provider_log"] = quality.constraint_violations(written.select("seq", "after_row.*"), PROVIDERS.constraints)
+    writes_row = F.col("op").isin(READ, CREATE, UPDATE) & F.col("after_row").isNotNull()
+    written = log.where(writes_row).select("seq", "after_row.*")
+    violations["provider_log"] = quality.constraint_violations(written, PROVIDERS.constraints)
     return stack(violations, "log_name")
 
 

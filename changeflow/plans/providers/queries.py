@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.times import utc_date
 from changeflow.jobs.replication import backfill_replication, follow_replication
+from changeflow.jobs.snapshot import catch_up
 from changeflow.operators.changelog import (
     filter_changes,
     keyed_changes,
@@ -73,6 +74,12 @@ def provider_replication_resume(
     return target.read().select(*_RECORD, "run_no")
 
 
+def provider_dump_catch_up(spark: SparkSession, data_dir: str, position: int = 400_000_000_000) -> DataFrame:
+    """The provider dump brought forward to a later log position, so that the log before it may expire."""
+    providers = shop.dumped_providers(data_dir)
+    return catch_up(providers.snapshot_rows(spark), providers.records(spark), _KEYS, providers.snapshot.cut, position)
+
+
 def provider_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a versioned provider history from the stream, splicing late changes into closed ranges."""
     work = scratch_path(spark, "provider_history")
@@ -102,8 +109,8 @@ def project_provider_changelog(
 
 def filtered_provider_replication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert records for just the id and name of the providers that have a description."""
-    changes = keyed_changes(_log(spark, data_dir), _KEYS)
-    visible = filter_changes(drop_repeats(changes, *_KEYS), _KEYS, F.col("description").isNotNull(), ["name"], like=changes)
+    changes, is_described = keyed_changes(_log(spark, data_dir), _KEYS), F.col("description").isNotNull()
+    visible = filter_changes(drop_repeats(changes, *_KEYS), _KEYS, is_described, ["name"], like=changes)
     return to_upsert_records(visible, _KEYS)
 
 

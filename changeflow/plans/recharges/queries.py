@@ -75,9 +75,10 @@ def daily_recharge_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     recharges, users = shop.enrichment(data_dir).stored_changes(spark)
     current = _current(recharges).withColumnRenamed("last_seq", "seq")
     statuses = users.select("seq", "is_delete", "user_id", "status")
+    user_status = F.col("user_info.status").alias("user_status")
     return (
         enrich_as_of(current, statuses, PAYER, like=recharges)
-        .groupBy(utc_date("action_time").alias("action_date"), "pay_method", F.col("user_info.status").alias("user_status"))
+        .groupBy(utc_date("action_time").alias("action_date"), "pay_method", user_status)
         .agg(
             F.count("*").alias("recharge_count"),
             F.count_distinct("user_id").alias("payer_count"),

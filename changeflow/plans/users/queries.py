@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.rows import bare_changes
+from changeflow.jobs.replication import backfill_replication
 from changeflow.operators import history, state
 from changeflow.operators.compare import diff_snapshots
 from changeflow.operators.decode import decode_changes, decode_dimension, drop_repeats
@@ -14,6 +15,7 @@ from changeflow.operators.ordering import overtaken_changes
 from changeflow.plans import shop
 from changeflow.plans.shop import USERS
 from changeflow.sinks.keyed_table import KeyedTable
+from changeflow.sinks.targets import FolderTarget
 from changeflow.sources.replay import Replay
 from changeflow.storage import materialize, scratch_path, scratch_scope
 from changeflow.streaming.publish import maintain_state
@@ -36,6 +38,13 @@ def user_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("user_id", "is_delete", *USERS.attributes, F.col("seq").alias("last_seq"))
 
 
+def user_replication_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replicate the users as keyed upserts and tombstones, from their snapshot and their raw JSON feed."""
+    target = FolderTarget(spark, scratch_path(spark, "user_upserts"))
+    backfill_replication(spark, shop.users(data_dir), target)
+    return target.read()
+
+
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every user with the range of positions in which it held."""
     return history.version_history(shop.users(data_dir).stored_changes(spark), USERS.keys)

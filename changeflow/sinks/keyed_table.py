@@ -39,11 +39,14 @@ class KeyedTable:
         if not self.exists():
             self._parts.append(changes)
 
-    def merge(self, changes: DataFrame, tag: str | None = None) -> None:
-        """Apply changes atomically, unless the batch named `tag` is already applied."""
+    def merge(self, changes: DataFrame, tag: str | None = None, fold_first: bool = True) -> None:
+        """Apply changes atomically, unless the batch named `tag` is already applied.
+
+        Changes that seldom share a key can skip `fold_first` and its shuffle, since readers fold anyway.
+        """
         sizes = self._parts.part_sizes()
         if len(sizes) < self._max_parts:
-            self._parts.append(self.fold(changes), tag)
+            self._parts.append(self.fold(changes) if fold_first else changes, tag)
             return
         kept = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(sizes) - 1)
         newer = self._parts.read(skip_parts=kept)

@@ -6,6 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changeflow.storage import VersionedTable, materialize
 
@@ -30,6 +31,7 @@ class FolderTarget:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._path = path
         self._table = VersionedTable(spark, path)
 
     def publish(self, records: DataFrame, tag: str | None = None) -> None:
@@ -45,6 +47,12 @@ class FolderTarget:
         records = self._table.read()
         return records.dropDuplicates(list(identity)) if identity else records
 
+    def replay_log(self, spark: SparkSession, schema: StructType, streaming: bool = False) -> DataFrame:
+        """The feed as a consumer's source. Like a topic, a stream also repeats what a rebuild sends again."""
+        if streaming:
+            return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(self._path)
+        return self.read().to(schema)
+
 
 @dataclass(frozen=True)
 class TopicTarget:

@@ -1,5 +1,6 @@
 """Captured change logs, read from their start as a batch or as a stream."""
 
+import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -12,6 +13,7 @@ from changeflow.functions.envelope import part
 from changeflow.functions.json_values import read_text
 from changeflow.operators.decode import parse_payloads
 from changeflow.spec import TableSpec
+from changeflow.storage.files import Folder
 
 _LOG_FIELDS = [
     StructField("seq", LongType()),
@@ -51,8 +53,13 @@ class LogFolder:
 
     def replay_log(self, spark: SparkSession, schema: StructType = FEED_SCHEMA, streaming: bool = False) -> DataFrame:
         """The records of all files. A stream goes on with the files that are added to the folder."""
-        reader = spark.readStream if streaming else spark.read
-        return reader.schema(schema).format(self.file_format).options(**self.options).load(self.path)
+        reader, path = (spark.readStream, self._stream_path(spark)) if streaming else (spark.read, self.path)
+        return reader.schema(schema).format(self.file_format).options(**self.options).load(path)
+
+    def _stream_path(self, spark: SparkSession) -> str:
+        # A file stream refuses the path of a single file, but takes a pattern that matches only that file.
+        parent, name = posixpath.split(self.path)
+        return posixpath.join(parent, f"{{{name}}}") if Folder(spark, parent or ".").has_file(name) else self.path
 
 
 @dataclass(frozen=True)

@@ -37,7 +37,7 @@ class Replay:
         tables: Sequence[CapturedTable],
         by: str,
         starts: Sequence | None = None,
-        deliveries: int = 3,
+        deliveries: int = 2,
     ):
         logs = {f"log-{at}": table.log.replay_log(spark, table.log_schema) for at, table in enumerate(tables)}
         records, position = stack(logs, "log"), F.col(by)
@@ -48,7 +48,7 @@ class Replay:
             starts = [low + (high - low + 1) * step // deliveries for step in steps]
 
         self._folder = Folder(spark, scratch_path(spark, "replay"))
-        self._logs = list(logs)
+        self._logs = logs
         self._waiting = list(range(len(starts) + 1))
         delivery = sum(((position >= start).cast("int") for start in starts), F.lit(0))
         records.withColumn("delivery", delivery).write.partitionBy("log", "delivery").parquet(self._folder / "waiting")
@@ -62,9 +62,11 @@ class Replay:
         if not self._waiting:
             return False
         number = self._waiting.pop(0)
-        for log in self._logs:
-            if self._folder.has(waiting := f"waiting/log={log}/delivery={number}"):
-                self._folder.move(waiting, f"{log}/delivery-{number:05d}")
+        for name, log in self._logs.items():
+            waiting, delivered = f"waiting/log={name}/delivery={number}", f"{name}/delivery-{number:05d}"
+            if not self._folder.has(waiting):
+                log.limit(0).write.parquet(self._folder / waiting)
+            self._folder.move(waiting, delivered)
         return True
 
     def run(self, start_job: Callable[[], StreamingQuery]) -> None:

@@ -23,6 +23,10 @@ class Folder:
         """Whether a file or folder of this name exists."""
         return self._files.exists(self._at(name))
 
+    def has_file(self, name: str) -> bool:
+        """Whether a file, not a folder, of this name exists."""
+        return self._files.isFile(self._at(name))
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted full paths that match a pattern relative to this folder."""
         return sorted(status.getPath().toString() for status in self._files.globStatus(self._at(pattern)) or ())

@@ -118,9 +118,9 @@ class HoldingLookup(StreamingLookup):
 
     def _frontier(self, facts: DataFrame, dim_changes: DataFrame) -> int | None:
         # A stream's furthest row is never before the frontier, so it is always still among the held ones.
-        sides = {"facts": facts, "changes": dim_changes}
-        positions = stack({name: rows.select(position_of(self._by).alias("at")) for name, rows in sides.items()}, "side")
-        reached = [at for _, at in positions.groupBy("side").agg(F.max("at")).collect()]
+        position = position_of(self._by).alias("at")
+        sides = {"facts": facts.select(position), "changes": dim_changes.select(position)}
+        reached = [at for _, at in stack(sides, "side").groupBy("side").agg(F.max("at")).collect()]
         frontiers = [min(reached)] if len(reached) == len(sides) else []
         if reached and self._max_lead is not None:
             frontiers.append(max(reached) - self._max_lead)

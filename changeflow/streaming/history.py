@@ -38,8 +38,8 @@ class StoredHistory:
         if self._ranges.exists(before=tag):
             rows = rows.unionByName(materialize(self._affected_ranges(changes, tag)))
         once = rows.groupBy(changes.columns).agg(F.min("_known_end").alias("_known_end"))
-        known_end = F.col("_known_end")
-        revised = close_ranges(once, self._keys, like=rows).where(known_end.isNull() | (F.col("valid_to_seq") < known_end))
+        is_news = F.col("_known_end").isNull() | (F.col("valid_to_seq") < F.col("_known_end"))
+        revised = close_ranges(once, self._keys, like=rows).where(is_news)
         self._ranges.merge(revised.drop("_known_end"), tag)
 
     def read(self) -> DataFrame:
@@ -53,4 +53,5 @@ class StoredHistory:
         earliest = changes.groupBy(self._keys).agg(F.min("seq").alias("_earliest"))
         touched = spread_join(stored, earliest, HotKeys.measure(stored, self._keys), ["seq"], "inner")
         end = F.col("valid_to_seq")
-        return touched.where(end.isNull() | (end > F.col("_earliest"))).select(*changes.columns, end.alias("_known_end"))
+        reaching = touched.where(end.isNull() | (end > F.col("_earliest")))
+        return reaching.select(*changes.columns, end.alias("_known_end"))

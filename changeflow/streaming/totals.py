@@ -70,12 +70,13 @@ class RunningTotals:
                 lost_latest.alias("_lost_latest"),
             )
         )
-        found = self._last_times(totals.where("_lost_latest").select(self._group), changes, tag)
-        last_time = F.when(F.col("_lost_latest"), F.col("_time")).otherwise(F.col("last_time"))
-        totals = totals.join(found, self._group, "left").withColumn("last_time", last_time)
+        if not (groups := totals.where("_lost_latest").select(self._group)).isEmpty():
+            last_time = F.when(F.col("_lost_latest"), F.col("_time")).otherwise(F.col("last_time"))
+            totals = totals.join(self._last_times(groups, changes, tag), self._group, "left")
+            totals = totals.withColumn("last_time", last_time).drop("_time")
         in_parallel(
             self._spark,
-            partial(self._totals.merge, totals.drop("_lost_latest", "_time"), tag),
+            partial(self._totals.merge, totals.drop("_lost_latest"), tag),
             partial(self._facts.merge, changes, tag),
         )
 

@@ -19,47 +19,47 @@ from changeflow.streaming.batches import follow_together
 class EnrichedView:
     """The current facts with their current dimension rows, revised by a change on either side.
 
-    A stored row is superseded by a newer change of its fact or, for the same change, by a newer
-    dimension row. Changes may therefore come in any order, and a batch writes only the rows that
-    it affects.
+    A batch writes only the rows that it affects: its own facts joined to the stored dimension, and
+    the stored facts joined to its own dimension changes. A stored row is superseded by a newer change
+    of its fact or, for the same change, by a newer dimension row, so changes may come in any order.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], link: Link):
         self._spark = spark
         self._link = link
-        self._rows = KeyedTable(spark, f"{path}/rows", keys, order=["seq", "dim_seq"])
+        self._facts = KeyedTable(spark, f"{path}/facts", keys)
         self._dimension = KeyedTable(spark, f"{path}/dimension", link.on)
+        self._joined = KeyedTable(spark, f"{path}/joined", keys, order=["seq", "dim_seq"])
 
     def start_from(self, facts: DataFrame, dimension: DataFrame) -> None:
         """Fill a new view from the changes of two snapshots. An existing view is left alone."""
+        if self._joined.exists():
+            return
         facts, dimension = bare_changes(facts), bare_changes(dimension)
-        self._dimension.start_from(dimension)
-        if not self._rows.exists():
-            self._rows.start_from(enrich_current(facts, dimension, self._link))
+        in_parallel(self._spark, partial(self._facts.start_from, facts), partial(self._dimension.start_from, dimension))
+        self._joined.start_from(enrich_current(facts, dimension, self._link))
 
     def follow(
         self, facts: DataFrame, dim_changes: DataFrame, checkpoint: str, interval: str | None = None
     ) -> StreamingQuery:
-        """Keep a started view up to date from both streams of changes."""
-        streams = {"facts": bare_changes(require_keys(facts, self._rows.keys)), "dim_changes": bare_changes(dim_changes)}
-        return follow_together(streams, self.merge, checkpoint, interval)
+        """Keep a started view up to date from both streams of changes. Facts without a key are ignored."""
+        keyed_facts = require_keys(facts, self._facts.keys)
+        streams = {"facts": bare_changes(keyed_facts), "dim_changes": bare_changes(dim_changes)}
+        return follow_together(streams, self._merge, checkpoint, interval)
 
-    def merge(self, tag: str, facts: DataFrame, dim_changes: DataFrame) -> None:
-        """Apply one batch of both sides' changes."""
+    def read(self) -> DataFrame:
+        """The current facts, with `dim_hit` and their nested dimension row."""
+        return self._joined.rows()
+
+    def _merge(self, tag: str, facts: DataFrame, dim_changes: DataFrame) -> None:
         known = self._dimension.stored_changes(of=keys_named_by(facts, self._link), before=tag)
         written = enrich_current(facts, self._dimension.fold(dim_changes.unionByName(known)), self._link)
-
-        stored = self._rows.stored_changes(before=tag).where(~F.col("is_delete"))
-        stored = stored.select(*facts.columns, F.col("dim_seq").alias("_had"))
-        had, found = F.col("_had"), F.col("dim_seq")
+        stored = self._facts.stored_changes(before=tag).where(~F.col("is_delete"))
         revised = enrich_current(stored, self._dimension.fold(dim_changes), self._link)
-        revised = revised.where(found.isNotNull() & (had.isNull() | (found > had))).drop("_had")
+        affected = written.unionByName(revised.where(F.col("dim_seq").isNotNull()))
         in_parallel(
             self._spark,
-            partial(self._rows.merge, written.unionByName(revised), tag),
+            partial(self._joined.merge, affected, tag, fold_first=False),
+            partial(self._facts.merge, facts, tag),
             partial(self._dimension.merge, dim_changes, tag),
         )
-
-    def read(self) -> DataFrame:
-        """The current facts, with `dim_hit` and their nested dimension row."""
-        return self._rows.rows()

@@ -1,12 +1,23 @@
-"""What the tests share: comparing results, and the shop's tables in DuckDB."""
+"""What the tests share: building inputs, comparing results, and the shop's tables in DuckDB."""
 
+import json
 import os
 from collections import Counter
-from datetime import UTC, datetime
+from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from changeflow.operators.skew import MIN_SLICE_ROWS
+from changeflow.sources.logs import FEED_SCHEMA
+from changeflow.spec import TableSpec
 
 SHOP_TABLES = ("user_info", "user_backup", "recharge_info", "user_feed", "recharge_feed", "t_provider", "provider_log")
 
@@ -16,6 +27,54 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def tiny_slices(spark: SparkSession, rows: int = 3):
+    """Treat keys with only a few rows as hot."""
+    spark.conf.set(MIN_SLICE_ROWS, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.unset(MIN_SLICE_ROWS)
+
+
+def minute(number: float) -> datetime:
+    """A time that many minutes into March 2026."""
+    return datetime(2026, 3, 1, tzinfo=UTC) + timedelta(minutes=number)
+
+
+def envelope(op: str, before: dict | None = None, after: dict | None = None) -> str:
+    """A change's payload."""
+    return json.dumps({"before": before, "after": after, "op": op})
+
+
+def feed_row(spec: TableSpec, seq: int, payload: str | None, arrived: float | None = None) -> tuple:
+    """A record of a table's raw feed. It arrives in the minute of its `seq` unless told otherwise."""
+    return seq, spec.database, spec.name, minute(seq if arrived is None else arrived), payload
+
+
+def arrow_table(rows: list[tuple], schema: StructType | str) -> pa.Table:
+    """Rows as an Arrow table with a Spark schema."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
+    """Rows as a DataFrame, without starting Python workers."""
+    return spark.createDataFrame(arrow_table(rows, schema))
+
+
+def feed_of(spark: SparkSession, spec: TableSpec, payloads: list[str | None]) -> DataFrame:
+    """A raw feed whose `seq` is each payload's index."""
+    return frame(spark, [feed_row(spec, seq, payload) for seq, payload in enumerate(payloads)], FEED_SCHEMA)
+
+
+def add_file(folder: Path, rows: list[tuple], schema: StructType | str = FEED_SCHEMA) -> str:
+    """Add a Parquet file to a folder, as a capture would, and return the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, schema), folder / f"{uuid4().hex}.parquet")
+    return str(folder)
+
+
 def plain(value):
     """A hashable value that compares alike from Spark and DuckDB: tuples, and times as naive UTC."""
     if isinstance(value, dict):
@@ -27,9 +86,9 @@ def plain(value):
     return value
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
+def rows_of(rows: DataFrame) -> list[tuple]:
     """A frame's rows as plain tuples, in their order."""
-    return [plain(row) for row in frame.toArrow().to_pylist()]
+    return [plain(row) for row in rows.toArrow().to_pylist()]
 
 
 def assert_rows(actual: DataFrame | list, expected: DataFrame | list) -> None:
