@@ -3,18 +3,16 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import SparkSession
 
 from changeflow.config import Config, ConfigError, build
-from changeflow.jobs.enrichment import backfill_enrichment, follow_enrichment
+from changeflow.jobs.enrichment import backfill_enrichment, finish_enrichment, follow_enrichment
 from changeflow.jobs.replication import backfill_replication, follow_replication
 from changeflow.jobs.snapshot import take_snapshot
 from changeflow.plans.catalog import all_queries
 from changeflow.session import build_session
 from changeflow.sources.database import Database
-from changeflow.streaming.enrich import StreamingLookup
 
 
 def enrich(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -24,10 +22,13 @@ def enrich(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job, target, quarantine = config.enrichment(), config.target("enrich"), settings["quarantine"]
     if arguments.backfill:
         backfill_enrichment(spark, job, target, quarantine)
-        return
-    lookup_type = partial(StreamingLookup, by=settings.get("order", "seq"))
-    query = follow_enrichment(spark, job, target, quarantine, settings["checkpoint"], arguments.interval, lookup_type)
-    query.awaitTermination()
+    elif arguments.finish:
+        if "hold" not in settings:
+            raise ConfigError("[enrich] holds nothing back without the setting hold")
+        finish_enrichment(spark, job, target, settings["checkpoint"], config.lookup_type())
+    else:
+        checkpoint, timing = settings["checkpoint"], config.lookup_type()
+        follow_enrichment(spark, job, target, quarantine, checkpoint, arguments.interval, timing).awaitTermination()
 
 
 def replicate(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -35,12 +36,12 @@ def replicate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     config = Config(spark, arguments.config)
     settings = config.section("replicate")
     source, target = config.table(settings["source"]), config.target("replicate")
-    select, ordered_input = settings.get("select", ["*"]), settings.get("ordered_input", False)
+    select = settings.get("select", ["*"])
     if arguments.backfill:
         backfill_replication(spark, source, target, select)
-        return
-    query = follow_replication(spark, source, target, settings["checkpoint"], arguments.interval, select, ordered_input)
-    query.awaitTermination()
+    else:
+        checkpoint, ordered = settings["checkpoint"], settings.get("ordered_input", False)
+        follow_replication(spark, source, target, checkpoint, arguments.interval, select, ordered).awaitTermination()
 
 
 def snapshot(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -86,6 +87,8 @@ def _parser() -> argparse.ArgumentParser:
         mode = command.add_mutually_exclusive_group()
         mode.add_argument("--backfill", action="store_true", help="rebuild the whole feed in one batch run")
         mode.add_argument("--interval", help="keep following the logs, with a batch every so often: '30 seconds'")
+        if job is enrich:
+            mode.add_argument("--finish", action="store_true", help="publish the held facts once the logs have ended")
     add(snapshot).add_argument("config", help="the TOML file that describes the job")
 
     listing = "\n".join(f"  {name}\n      {_summary(run)}" for name, run in all_queries().items())

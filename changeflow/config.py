@@ -6,17 +6,22 @@
 import os
 import re
 import tomllib
+from collections.abc import Callable
+from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from changeflow.functions.rows import ORDERS
 from changeflow.jobs.enrichment import Enrichment
 from changeflow.jobs.snapshot import DatabaseSnapshot
 from changeflow.sinks.targets import FolderTarget, Target, TopicTarget
 from changeflow.sources.captured import CapturedTable, Snapshot
 from changeflow.sources.logs import LogFolder, LogTopic
 from changeflow.spec import Link, TableSpec
+from changeflow.streaming.enrich import HoldingLookup, StreamingLookup
 
 _VARIABLE = re.compile(r"\$\{(\w+)\}")
 _CAPTURE_SETTINGS = ("log", "snapshot", "typed")
@@ -81,6 +86,18 @@ class Config:
         tables = {role: self.table(settings[role]) for role in ("facts", "dimension")}
         return build(Enrichment, {**tables, "link": build(Link, settings["link"]), "fields": settings["fields"]})
 
+    def lookup_type(self) -> Callable[..., StreamingLookup]:
+        """When `[enrich]` publishes a streamed fact: at once, or as its `hold` setting says."""
+        settings = self.section("enrich")
+        order = settings.get("order", "seq")
+        if order not in ORDERS:
+            raise ConfigError(f"[enrich] order must be one of {ORDERS}")
+        if "hold" not in settings:
+            return partial(StreamingLookup, by=order)
+        seconds = settings["hold"].get("patience_seconds")
+        patience = None if seconds is None else timedelta(seconds=seconds)
+        return partial(HoldingLookup, by=order, patience=patience, max_lead=settings["hold"].get("max_lead"))
+
     def _snapshot(self, settings: dict | None, spec: TableSpec) -> Snapshot | None:
         if settings is None:
             return None

@@ -74,12 +74,11 @@ def read_time(value: Column, zone: str = "UTC") -> Column:
     Anything else is null, as are impossible dates and years outside 1 to 9999.
     """
     text = value.try_cast("string")
-    from_number = _time_in_range(value.try_cast("bigint"))
-    if zone == "UTC":
-        from_text = F.concat(text, F.lit("Z")).try_cast(TimestampType())
-    else:
-        from_text = _time_in_range(F.unix_millis(F.concat(text, F.lit(f" {zone}")).try_cast(TimestampType())))
-    return F.when(_is_number(F.schema_of_variant(value)), from_number).when(text.rlike(_TIME_TEXT), from_text)
+    millis = F.coalesce(
+        F.when(_is_number(F.schema_of_variant(value)), value.try_cast("bigint")),
+        F.when(text.rlike(_TIME_TEXT), F.unix_millis(F.concat(text, F.lit(f" {zone}")).try_cast(TimestampType()))),
+    )
+    return F.when(millis.between(_EARLIEST_MS, _LATEST_MS), F.timestamp_millis(millis))
 
 
 def read_text(value: Column) -> Column:
@@ -108,9 +107,5 @@ def read_value(value: Column, data_type: DataType, *, is_id: bool = False, zone:
     return value.try_cast(data_type)
 
 
-def _time_in_range(millis: Column) -> Column:
-    return F.when(millis.between(_EARLIEST_MS, _LATEST_MS), F.timestamp_millis(millis))
-
-
 def _is_number(kind: Column) -> Column:
     return kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from changeflow.spec import CHANGE_COLUMNS
 
+# The columns by which changes can be ordered.
+ORDERS = ("seq", "arrived_at")
+
 
 def row_columns(changes: DataFrame) -> list[str]:
     """The columns of a frame of changes that belong to the changed row."""
@@ -27,8 +30,8 @@ def bare_changes(changes: DataFrame) -> DataFrame:
 
 def position_of(by: str) -> Column:
     """The order of changes as an integer: `seq` for log order, `arrived_at` for order of delivery."""
-    if by not in ("seq", "arrived_at"):
-        raise ValueError(f"changes are ordered by seq or arrived_at, not by {by}")
+    if by not in ORDERS:
+        raise ValueError(f"changes are ordered by one of {ORDERS}, not by {by}")
     return F.col("seq") if by == "seq" else F.unix_micros("arrived_at")
 
 

@@ -22,7 +22,9 @@ def load_messages(
 
     Equal messages stay separate rows, since nothing in a message tells a repeat from a second fact.
     """
-    table.replace(from_append_records(feed.replay_log(spark, _APPEND_SCHEMA), schema).select(columns))
+    rows = from_append_records(feed.replay_log(spark, _APPEND_SCHEMA), schema).select(columns)
+    # Rebalancing gives each folder few files, and still splits a large folder over several tasks.
+    table.replace(rows.hint("rebalance", *table.partition_by))
 
 
 def follow_replica(

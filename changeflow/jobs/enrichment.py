@@ -22,6 +22,7 @@ from changeflow.operators.records import to_append_records, to_upsert_records
 from changeflow.operators.rejects import screen_changes, split_rejects
 from changeflow.sinks.targets import Target
 from changeflow.sources.captured import CapturedTable
+from changeflow.sources.logs import spread_if_small
 from changeflow.spec import Link, TableSpec
 from changeflow.storage import VersionedTable, materialize, scratch_scope
 from changeflow.streaming.batches import begin_run, follow_together
@@ -77,7 +78,8 @@ def backfill_enrichment(spark: SparkSession, job: Enrichment, target: Target, qu
     """
 
     def screen(table: CapturedTable) -> DataFrame:
-        return materialize(drop_repeats(screen_changes(table.records(spark).drop("arrived_at"), table.spec)))
+        records = spread_if_small(table.records(spark)).drop("arrived_at")
+        return materialize(drop_repeats(screen_changes(records, table.spec)))
 
     def publish(facts: DataFrame, dim_changes: DataFrame) -> None:
         enriched = enrich_as_of(job.facts.after_snapshot(facts), job.dimension.after_snapshot(dim_changes), job.link)
@@ -130,9 +132,13 @@ def follow_enrichment(
         emit(enrich_current(job.facts.snapshot_changes(spark), dimension, job.link), f"{checkpoint}/snapshot")
         lookup.dimension.start_from(dimension)
 
+    def set_aside(rejects: DataFrame, tag: str) -> None:
+        if not (rejected.exists() and rejects.isEmpty()):
+            rejected.append(rejects, tag)
+
     def process(tag: str, facts: DataFrame, dim_changes: DataFrame) -> None:
         facts, dim_changes, rejects = _set_rejects_aside(job, facts, dim_changes)
-        in_parallel(spark, partial(lookup.process, tag, facts, dim_changes), partial(rejected.append, rejects, tag))
+        in_parallel(spark, partial(lookup.process, tag, facts, dim_changes), partial(set_aside, rejects, tag))
 
     tables = {"facts": job.facts, "dim_changes": job.dimension}
     streams = {name: screen_changes(table.records(spark, streaming=True), table.spec) for name, table in tables.items()}

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from changeflow.concurrency import in_parallel
 from changeflow.functions.rows import stack
-from changeflow.operators.decode import drop_repeats
 from changeflow.operators.rejects import screen_records, try_repair
 from changeflow.sources.captured import CapturedTable, snapshot_then_log
-from changeflow.sources.logs import FEED_SCHEMA
+from changeflow.sources.logs import FEED_SCHEMA, spread_if_small
 from changeflow.spec import TableSpec
 from changeflow.storage import VersionedTable, materialize, scratch_scope
 
@@ -32,10 +31,14 @@ def write_whole_feed(spark: SparkSession, tables: Sequence[CapturedTable], targe
 
 
 def screen_feeds(spark: SparkSession, feeds: Mapping[str, CapturedTable]) -> DataFrame:
-    """The retained records of named feeds, untouched, with the `reason` why each is rejected, if it is."""
-    columns = [*FEED_SCHEMA.names, F.col("reject_reason").alias("reason")]
-    screened = {name: screen_records(table.retained_records(spark), table.spec) for name, table in feeds.items()}
-    return stack({name: records.select(columns) for name, records in screened.items()}, "feed")
+    """Each retained record of named feeds once, untouched, with the `reason` why it is rejected, if it is."""
+
+    def screen(table: CapturedTable) -> DataFrame:
+        screened = screen_records(spread_if_small(table.retained_records(spark)), table.spec)
+        # Unlike `drop_repeats`, this lets a later filter on the reason run before the shuffle.
+        return screened.select(*FEED_SCHEMA.names, F.col("reject_reason").alias("reason")).distinct()
+
+    return stack({name: screen(table) for name, table in feeds.items()}, "feed")
 
 
 def quarantine_feeds(
@@ -44,7 +47,7 @@ def quarantine_feeds(
     """Write each record of the feeds once: to `accepted`, or with its reason to `quarantine`."""
     is_good = F.col("reason").isNull()
     with scratch_scope(spark):
-        records = materialize(drop_repeats(screen_feeds(spark, feeds), "feed"))
+        records = materialize(screen_feeds(spark, feeds))
         in_parallel(
             spark,
             partial(accepted.replace, records.where(is_good).drop("reason")),

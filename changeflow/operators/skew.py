@@ -85,6 +85,8 @@ def spread_join(
     keys' lookup rows are repeated. The salt is deterministic, so a retried task places rows alike.
     """
     keys = list(hot_keys.keys)
+    # Hot keys are known by their hash, which differs between an int and a bigint of the same value.
+    lookup = lookup.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
     if not hot_keys:
         return rows.join(lookup, keys, how)
     slices = hot_keys.slice_count().cast("bigint")

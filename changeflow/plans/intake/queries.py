@@ -14,6 +14,8 @@ from changeflow.operators.decode import drop_repeats
 from changeflow.operators.ordering import order_by_coordinates
 from changeflow.plans import shop
 from changeflow.plans.shop import PAYER, RECHARGES, USERS
+from changeflow.sources.captured import CapturedTable
+from changeflow.sources.logs import spread_if_small
 from changeflow.sources.replay import Replay
 from changeflow.storage import VersionedTable, scratch_path
 from changeflow.streaming.landing import land_feeds, read_landed
@@ -52,27 +54,27 @@ def order_by_log_position(spark: SparkSession, data_dir: str) -> DataFrame:
 def unwrap_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One op and one row image per change of both feeds, found without knowing the tables' schemas."""
     images = {
-        name: decode.describe_images(decode.unwrap_changes(table.retained_records(spark)))
+        name: drop_repeats(decode.describe_images(decode.unwrap_changes(_retained(spark, table))))
         for name, table in shop.feeds(data_dir).items()
     }
-    return drop_repeats(stack(images, "feed"), "feed")
+    return stack(images, "feed")
 
 
 def decode_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw user feed as typed full-row upserts and key-only tombstones."""
-    changes = decode.decode_dimension(shop.users(data_dir).retained_records(spark), USERS)
+    changes = decode.decode_dimension(_retained(spark, shop.users(data_dir)), USERS)
     return drop_repeats(changes).select("seq", "user_id", "op", "is_delete", *USERS.attributes)
 
 
 def decode_recharge_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw recharge change, whatever its op, as a typed fact with a key-only nested user."""
-    facts = decode.decode_facts(shop.recharges(data_dir).retained_records(spark), RECHARGES, USERS, PAYER)
+    facts = decode.decode_facts(_retained(spark, shop.recharges(data_dir)), RECHARGES, USERS, PAYER)
     return drop_repeats(facts).select("seq", "op", *shop.MESSAGE_FIELDS)
 
 
 def conform_recharge_rows(spark: SparkSession, data_dir: str, zone: str = SOURCE_ZONE) -> DataFrame:
     """Loosely typed recharge rows cleaned to the table's schema, with the fields that were lost."""
-    images = decode.unwrap_changes(shop.recharges(data_dir).retained_records(spark))
+    images = decode.unwrap_changes(_retained(spark, shop.recharges(data_dir)))
     renames = {"id": "recharge_id"}
     rows = decode.conform_table(
         images.where(is_object(F.col("image"))), replace(RECHARGES, zone=zone), renames=renames, report_losses=True
@@ -92,7 +94,7 @@ def replay_quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the rejects that were only quoted twice or wrapped; gives the recovered changes."""
     feeds, work = shop.feeds(data_dir), scratch_path(spark, "recovery")
     quarantine, recovered = VersionedTable(spark, f"{work}/quarantine"), VersionedTable(spark, f"{work}/recovered")
-    quarantine.replace(drop_repeats(screen_feeds(spark, feeds).where(F.col("reason").isNotNull()), "feed"))
+    quarantine.replace(screen_feeds(spark, feeds).where(F.col("reason").isNotNull()))
     replay_quarantine({name: table.spec for name, table in feeds.items()}, quarantine, recovered)
     changes = {
         name: decode.valid_records(recovered.read().where(F.col("feed") == name), table.spec)
@@ -103,5 +105,9 @@ def replay_quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_typed_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw user feed as a typed changelog of inserts, both halves of updates, and deletes."""
-    log = drop_repeats(typed_log(shop.users(data_dir).retained_records(spark), USERS))
+    log = drop_repeats(typed_log(_retained(spark, shop.users(data_dir)), USERS))
     return typed_changelog(log, USERS.keys).select("seq", "row_kind", *USERS.columns)
+
+
+def _retained(spark: SparkSession, table: CapturedTable) -> DataFrame:
+    return spread_if_small(table.retained_records(spark))

@@ -10,6 +10,7 @@ from changeflow.operators.decode import drop_repeats, valid_records
 from changeflow.plans import shop
 from changeflow.plans.shop import PROVIDERS
 from changeflow.sources.captured import CapturedTable
+from changeflow.sources.logs import spread_if_small
 from changeflow.sources.replay import Replay
 from changeflow.storage import VersionedTable, scratch_path
 from changeflow.streaming.volume import VolumeCounts
@@ -37,7 +38,7 @@ def source_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every delivered row, per feed and day, to show that none was dropped without reason."""
     accounts = {
-        name: quality.account_for_rows(table.log.replay_log(spark), table.spec, table.snapshot.cut)
+        name: quality.account_for_rows(spread_if_small(table.log.replay_log(spark)), table.spec, table.snapshot.cut)
         for name, table in shop.feeds(data_dir).items()
     }
     return stack(accounts, "feed")
@@ -82,7 +83,7 @@ def hot_user_keys(spark: SparkSession, data_dir: str, min_share: float = 0.0045)
 
 
 def _valid(spark: SparkSession, table: CapturedTable, streaming: bool = False) -> DataFrame:
-    records = valid_records(table.retained_records(spark, streaming), table.spec)
+    records = valid_records(spread_if_small(table.retained_records(spark, streaming)), table.spec)
     return records.withColumn("committed_at", commit_time(F.col("envelope")))
 
 

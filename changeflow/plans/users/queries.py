@@ -16,6 +16,7 @@ from changeflow.plans import shop
 from changeflow.plans.shop import USERS
 from changeflow.sinks.keyed_table import KeyedTable
 from changeflow.sinks.targets import FolderTarget
+from changeflow.sources.logs import spread_if_small
 from changeflow.sources.replay import Replay
 from changeflow.storage import materialize, scratch_path, scratch_scope
 from changeflow.streaming.publish import maintain_state
@@ -64,7 +65,7 @@ def user_net_changes(
 ) -> DataFrame:
     """At most one net change per user between two log positions, for incremental exports."""
     users = shop.users(data_dir)
-    changes = users.after_snapshot(drop_repeats(decode_changes(users.records(spark), USERS)))
+    changes = users.after_snapshot(drop_repeats(decode_changes(spread_if_small(users.records(spark)), USERS)))
     return state.net_changes(changes, USERS.keys, start, end)
 
 
@@ -78,7 +79,7 @@ def erase_deleted_users(spark: SparkSession, data_dir: str) -> DataFrame:
     users, target = shop.users(data_dir), scratch_path(spark, "erased_history")
     # The scope also removes the decoded copy of the history, which still holds the attributes.
     with scratch_scope(spark):
-        retained = materialize(drop_repeats(bare_changes(decode_dimension(users.retained_records(spark), USERS))))
+        retained = materialize(bare_changes(_retained_changes(spark, data_dir)))
         rewritten = history.erase_deleted(retained, USERS.keys, users.snapshot_changes(spark))
         rewritten.write.parquet(target)
     return spark.read.schema(rewritten.schema).parquet(target)
@@ -97,6 +98,10 @@ def user_field_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user changes that arrived after a newer change of the same user, and how late they were."""
-    changes = decode_changes(shop.users(data_dir).retained_records(spark), USERS)
-    stored = materialize(drop_repeats(changes.select("seq", "user_id", "is_delete", "arrived_at")))
-    return overtaken_changes(stored, USERS.keys)
+    changes = _retained_changes(spark, data_dir).select("seq", "user_id", "is_delete", "arrived_at")
+    return overtaken_changes(materialize(changes), USERS.keys)
+
+
+def _retained_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole retained log's valid changes, once each, whether or not the snapshot holds them."""
+    return drop_repeats(decode_dimension(spread_if_small(shop.users(data_dir).retained_records(spark)), USERS))

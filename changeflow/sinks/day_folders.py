@@ -18,7 +18,7 @@ class DayFolders:
     def __init__(self, spark: SparkSession, path: str, identity: Sequence[str], divide_by: Sequence[str] = ()):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._identity = list(identity)
+        self._identity = [*identity, "arrival_date"]
         self._partition_by = [*divide_by, "arrival_date"]
 
     def unseen(self, rows: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ class DayFolders:
         folders = self._folder.glob(f"{outer_levels}arrival_date={{{days}}}") if days else []
         if not folders:
             return rows
-        reader = self._spark.read.schema(rows.select(self._identity).schema).option("recursiveFileLookup", "true")
+        reader = self._spark.read.schema(rows.select(self._identity).schema).option("basePath", self._folder.path)
         return rows.join(reader.parquet(*folders), self._identity, "left_anti").select(rows.columns)
 
     def insert(self, unseen: DataFrame) -> None:

@@ -10,7 +10,7 @@ from changeflow.functions.envelope import READ
 from changeflow.functions.messages import to_message
 from changeflow.operators.changelog import typed_log
 from changeflow.operators.decode import apply_defaults, decode_changes, drop_repeats
-from changeflow.sources.logs import FEED_SCHEMA, LogSource, select_tables, typed_log_schema
+from changeflow.sources.logs import FEED_SCHEMA, LogSource, LogTopic, select_tables, spread_if_small, typed_log_schema
 from changeflow.spec import TableSpec
 from changeflow.storage import materialize
 
@@ -32,6 +32,10 @@ class CapturedTable:
     snapshot: Snapshot | None = None
     typed: bool = False
 
+    def __post_init__(self):
+        if isinstance(self.log, LogTopic) and self.snapshot and self.snapshot.cut >= 0:
+            raise ValueError("a topic's positions are not the database's, so its snapshot needs the cut -1")
+
     @property
     def log_schema(self) -> StructType:
         """The declared schema of the log's records."""
@@ -79,7 +83,7 @@ class CapturedTable:
 
     def stored_changes(self, spark: SparkSession) -> DataFrame:
         """The same changes without repeats, with the log parsed now so that they are cheap to read again."""
-        logged = decode_changes(self.records(spark).drop("arrived_at"), self.spec)
+        logged = decode_changes(spread_if_small(self.records(spark)).drop("arrived_at"), self.spec)
         return self.after_snapshot(materialize(drop_repeats(logged)))
 
 

@@ -4,6 +4,7 @@ import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ FEED_SCHEMA = StructType([*_LOG_FIELDS, StructField("payload", StringType())])
 # Room for this many partitions is left between the positions of two consecutive topic offsets.
 _MAX_PARTITIONS = 1 << 16
 
+# By default Spark gives no task less than this many bytes of a file.
+_MIN_SPLIT = 4 << 20
+
 
 def typed_log_schema(spec: TableSpec) -> StructType:
     """The schema of a log whose capture has already typed the row images."""
@@ -53,21 +57,21 @@ class LogFolder:
 
     def replay_log(self, spark: SparkSession, schema: StructType = FEED_SCHEMA, streaming: bool = False) -> DataFrame:
         """The records of all files. A stream goes on with the files that are added to the folder."""
-        reader, path = (spark.readStream, self._stream_path(spark)) if streaming else (spark.read, self.path)
-        return reader.schema(schema).format(self.file_format).options(**self.options).load(path)
-
-    def _stream_path(self, spark: SparkSession) -> str:
+        if not streaming:
+            return spark.read.load(self.path, self.file_format, schema, **self.options)
         # A file stream refuses the path of a single file, but takes a pattern that matches only that file.
         parent, name = posixpath.split(self.path)
-        return posixpath.join(parent, f"{{{name}}}") if Folder(spark, parent or ".").has_file(name) else self.path
+        path = posixpath.join(parent, f"{{{name}}}") if Folder(spark, self.path).is_file() else self.path
+        return spark.readStream.load(path, self.file_format, schema, **self.options)
 
 
 @dataclass(frozen=True)
 class LogTopic:
     """A raw log in a Kafka topic that is keyed by primary key. Needs Spark's Kafka connector.
 
-    `seq` is made from partition and offset, so it orders the changes of one key, but not those of two
-    topics: join topics by arrival. Records that do not name their table belong to `database.table`.
+    `seq` is made from partition and offset. It orders the changes of one key, but cannot be compared
+    with another topic's or with the database's positions. So join topics by arrival, and give a
+    snapshot the cut -1. Records that do not name their table belong to `database.table`.
     """
 
     servers: str
@@ -100,3 +104,16 @@ class LogTopic:
 def select_tables(log: DataFrame, databases: Sequence[str], tables: Sequence[str]) -> DataFrame:
     """Keep the records of the named databases and tables. Names match exactly, and at the file scan."""
     return log.where(F.col("db_name").isin(list(databases)) & F.col("table_name").isin(list(tables)))
+
+
+def spread_if_small(records: DataFrame) -> DataFrame:
+    """Spread a log by `seq` if its files are too small to occupy every core; else leave it alone.
+
+    Parsing costs far more than reading. Where `drop_repeats` follows, this shuffle takes the place of
+    that one, so a small log is shuffled before it is parsed, and a large one after, when it is narrow.
+    """
+    spark, files = records.sparkSession, [] if records.isStreaming else records.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 0 < len(files) < cores and sum(Folder(spark, unquote(file)).size() for file in files) < cores * _MIN_SPLIT:
+        return records.repartition(cores, "seq")
+    return records

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.functions.rows import position_of, stack
 from changeflow.sources.captured import CapturedTable
-from changeflow.sources.logs import LogFolder
+from changeflow.sources.logs import LogFolder, spread_if_small
 from changeflow.storage import scratch_path
 from changeflow.storage.files import Folder
 
@@ -40,10 +40,10 @@ class Replay:
         deliveries: int = 2,
     ):
         logs = {f"log-{at}": table.log.replay_log(spark, table.log_schema) for at, table in enumerate(tables)}
-        records, position = stack(logs, "log"), F.col(by)
+        position = F.col(by)
         if starts is None:
             position = position_of(by)
-            low, high = records.agg(F.min(position), F.max(position)).first()
+            low, high = stack(logs, "log").agg(F.min(position), F.max(position)).first()
             steps = range(1, deliveries) if low is not None else ()
             starts = [low + (high - low + 1) * step // deliveries for step in steps]
 
@@ -51,6 +51,7 @@ class Replay:
         self._logs = logs
         self._waiting = list(range(len(starts) + 1))
         delivery = sum(((position >= start).cast("int") for start in starts), F.lit(0))
+        records = stack({name: spread_if_small(log) for name, log in logs.items()}, "log")
         records.withColumn("delivery", delivery).write.partitionBy("log", "delivery").parquet(self._folder / "waiting")
         self.tables = [
             replace(table, log=LogFolder(self._folder.create(log), options={"recursiveFileLookup": "true"}))

@@ -23,16 +23,16 @@ class Folder:
         """Whether a file or folder of this name exists."""
         return self._files.exists(self._at(name))
 
-    def has_file(self, name: str) -> bool:
-        """Whether a file, not a folder, of this name exists."""
-        return self._files.isFile(self._at(name))
+    def is_file(self) -> bool:
+        """Whether the path turns out to name a single file."""
+        return self._files.isFile(self._at(""))
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted full paths that match a pattern relative to this folder."""
         return sorted(status.getPath().toString() for status in self._files.globStatus(self._at(pattern)) or ())
 
-    def size(self, name: str) -> int:
-        """The number of bytes below a subfolder."""
+    def size(self, name: str = "") -> int:
+        """The number of bytes below a subfolder, or below the folder itself."""
         return self._files.getContentSummary(self._at(name)).getLength()
 
     def read_text(self, name: str) -> str:

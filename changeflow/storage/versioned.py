@@ -46,9 +46,9 @@ class VersionedTable:
         partition_by: Sequence[str] = (),
         retention: timedelta = timedelta(hours=6),
     ):
+        self.partition_by = list(partition_by)
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._partition_by = list(partition_by)
         self._retention = retention
         self._replaced_at: dict[str, float] = {}
         self._last_written: str | None = None
@@ -97,9 +97,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, tag: str | None, beneath: str | None) -> None:
         commit = _Commit(_next_part(next(self._newest_first(), None)), tag, beneath, rows.schema.jsonValue())
-        if self._partition_by:
-            rows = rows.hint("rebalance", *self._partition_by)
-        rows.write.mode("append").partitionBy(*self._partition_by).parquet(self._folder.create(commit.part))
+        rows.write.mode("append").partitionBy(*self.partition_by).parquet(self._folder.create(commit.part))
         self._folder.write_text(f"{commit.part}/{_MARKER}", json.dumps(asdict(commit)))
         self._last_written = commit.part
 

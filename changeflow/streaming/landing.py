@@ -10,7 +10,6 @@ from changeflow.functions.times import utc_date
 from changeflow.operators.decode import drop_repeats
 from changeflow.sinks.day_folders import DayFolders
 from changeflow.sources.logs import select_tables
-from changeflow.storage import materialize
 from changeflow.streaming.batches import follow
 
 _LANDED_SCHEMA = "feed string, seq bigint, table_name string, arrival_date date, payload string"
@@ -29,7 +28,7 @@ def land_feeds(
     landed = DayFolders(records.sparkSession, target, identity=["feed", "seq"], divide_by=["table_name"])
 
     def land(batch: DataFrame, _tag: str) -> None:
-        landed.insert(landed.unseen(materialize(drop_repeats(batch, "feed"))))
+        landed.insert(landed.unseen(drop_repeats(batch, "feed", "arrival_date")))
 
     day = utc_date("arrived_at").alias("arrival_date")
     return follow(records.select("feed", "seq", "table_name", day, "payload"), land, checkpoint, interval)

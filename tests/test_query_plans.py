@@ -1,11 +1,13 @@
 """Properties of the physical plans that decide how the queries scale."""
 
+import os
 import re
 
 import pytest
 
 from changeflow.plans.catalog import all_queries
-from tests.support import data_dir
+from changeflow.plans.shop import USERS
+from tests.support import add_file, data_dir, feed_row
 
 
 @pytest.fixture
@@ -48,6 +50,15 @@ def test_the_current_table_takes_one_shuffle_after_a_partial_fold(plan_of):
     assert "partial_max_by" in plan
 
 
+@pytest.mark.parametrize("files, is_small", [(1, True), (os.cpu_count(), False)])
+def test_repeats_take_one_shuffle_and_only_a_small_log_is_shuffled_raw(spark, tmp_path, capsys, files, is_small):
+    for seq in range(files):
+        add_file(tmp_path / "user_feed.parquet", [feed_row(USERS, seq, "{}")])
+    all_queries()["decode_user_changes"](spark, str(tmp_path)).explain()
+    after_shuffle, _ = capsys.readouterr().out.split("hashpartitioning")
+    assert ("parseJson" in after_shuffle) == is_small
+
+
 def test_without_hot_keys_an_as_of_lookup_is_one_shuffle_and_no_join(plan_of):
     plan = plan_of("enrichment_drift")
     assert plan.count("hashpartitioning") == 1

@@ -78,7 +78,7 @@ def test_no_task_of_a_scan_gets_the_whole_hot_key(skewed):
 
 
 def test_a_spread_join_equals_a_plain_one_and_is_balanced(spark, skewed):
-    lookup = spark.range(1, 5000, 2).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))
+    lookup = spark.range(1, 5000, 2).select(F.col("id").cast("int").alias("key"), (F.col("id") * 2).alias("double"))
     joined = spread_join(skewed, lookup, HotKeys.measure(skewed, ["key"]), ["seq"])
     assert_rows(joined, skewed.join(lookup, "key", "left"))
     assert largest_task_share(joined) < 1 / 4

@@ -7,7 +7,9 @@ from uuid import uuid4
 import pytest
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
+from changeflow.plans.shop import USERS
 from changeflow.sinks.targets import FolderTarget, Mirrored, TopicTarget
+from changeflow.sources.captured import CapturedTable, Snapshot
 from changeflow.sources.logs import LogTopic
 from tests.support import assert_rows, frame, minute, rows_of
 
@@ -78,3 +80,8 @@ def test_a_topic_reads_as_a_feed(spark, connector):
     feed = LogTopic(SERVERS, "changes", "shop", "users", connector=connector).replay_log(spark)
     expected = [("other", "stray", STRAY), ("shop", "users", "{}"), ("shop", "users", "{")]
     assert rows_of(feed.dropDuplicates(["seq"]).orderBy("seq").select("db_name", "table_name", "payload")) == expected
+
+
+def test_a_database_position_is_refused_as_the_cut_of_a_topic():
+    with pytest.raises(ValueError, match="cut -1"):
+        CapturedTable(USERS, LogTopic(SERVERS, "changes", "shop", "users"), Snapshot("somewhere", cut=100))
