@@ -1,5 +1,6 @@
 """Finding the keys that are too large for one task, and joining without being held up by them."""
 
+import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -50,30 +51,34 @@ class HotKeys:
 
     def is_hot(self) -> Column:
         """Whether a row belongs to a hot key."""
-        return F.xxhash64(*self.keys).isin(list(self.cuts))
+        keys, hashes = ", ".join(f"`{key}`" for key in self.keys), ", ".join(f"{key}L" for key in self.cuts)
+        return F.expr(f"xxhash64({keys}) IN ({hashes})")
 
     def slice_count(self) -> Column:
         """The number of slices of a row's key; 1 unless it is hot."""
-        counts = self._lookup({key: str(len(cuts) + 1) for key, cuts in self.cuts.items()})
+        counts = self._of_key([len(cuts) + 1 for cuts in self.cuts.values()], "int")
         return F.when(self.is_hot(), counts).otherwise(1)
 
     def slice_of(self, order: Sequence[str]) -> Column:
         """A row's slice within its key, from 0. It never falls as `order` rises."""
-        cuts = self._lookup({key: _array_literal(cuts) for key, cuts in self.cuts.items()})
-        position = F.array(*order).cast("array<bigint>")
-        # A binary search: take each stride, longest first, if the cut it lands on is not past the row.
         strides = [1 << bit for bit in reversed(range(max(map(len, self.cuts.values())).bit_length()))]
-        cuts_passed = F.aggregate(
-            F.lit(strides),
-            F.lit(0),
-            lambda at, stride: F.when(F.get(cuts, at + stride - 1) <= position, at + stride).otherwise(at),
-        )
-        return F.when(self.is_hot(), cuts_passed).otherwise(0)
 
-    def _lookup(self, literals: Mapping[int, str]) -> Column:
-        # One SQL literal, because building thousands of values as columns takes a JVM call for each.
-        entries = ", ".join(f"{key}L, {literal}" for key, literal in literals.items())
-        return F.expr(f"map({entries})")[F.xxhash64(*self.keys)]
+        def cuts_passed(cuts: Column, position: Column) -> Column:
+            # A binary search: take each stride, longest first, if the cut it lands on is not past the row.
+            return F.aggregate(
+                F.lit(strides),
+                F.lit(0),
+                lambda at, stride: F.when(F.get(cuts, at + stride - 1) <= position, at + stride).otherwise(at),
+            )
+
+        own_cuts = self._of_key(list(self.cuts.values()), "array<array<bigint>>")
+        # Passed as a lambda's arguments, both are computed once per row instead of once per stride.
+        found = F.zip_with(F.array(own_cuts), F.array(F.array(*order).cast("array<bigint>")), cuts_passed)[0]
+        return F.when(self.is_hot(), found).otherwise(0)
+
+    def _of_key(self, values: list, value_type: str) -> Column:
+        by_hash = F.map_from_arrays(_constant_array(list(self.cuts), "bigint"), _constant_array(values, value_type))
+        return by_hash[F.xxhash64(*self.keys)]
 
 
 def spread_join(
@@ -95,7 +100,6 @@ def spread_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _array_literal(value: int | Sequence) -> str:
-    if isinstance(value, int):
-        return f"{value}L"
-    return f"array({', '.join(map(_array_literal, value))})"
+def _constant_array(values: list, element_type: str) -> Column:
+    # The optimizer folds this to one literal, where `lit` would build an expression for each of thousands.
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

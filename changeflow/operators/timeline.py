@@ -134,21 +134,17 @@ class Timeline:
             .groupBy(*keys, "_slice")
             .agg(F.struct(*(run.total(position).alias(name) for name, run in columns.items())).alias("_total"))
         )
-        # Slices without a value of their own still need a carry, so every slice gets a row.
-        slices = (
-            totals.groupBy(*keys)
-            .agg(F.map_from_entries(F.collect_list(F.struct("_slice", "_total"))).alias("_totals"))
-            .withColumn("_slice", F.explode(F.sequence(F.lit(0), self._hot_keys.slice_count() - 1)))
-            .select(*keys, "_slice", F.col("_totals")[F.col("_slice")].alias("_total"))
-        )
-        return slices.select(
-            *keys,
-            "_slice",
-            *(
-                run.fold(F.col("_total")[name]).over(run.window(keys, ["_slice"], inclusive=False)).alias(name)
-                for name, run in columns.items()
-            ),
-        )
+        # Slices without a value still need a carry, so each total also stands in for the empty slices near it.
+        along = Window.partitionBy(*keys).orderBy("_slice")
+        first = F.when(F.lag("_slice").over(along).isNull(), 0).otherwise(F.col("_slice"))
+        last = F.coalesce(F.lead("_slice").over(along), self._hot_keys.slice_count()) - 1
+        spans = totals.withColumn("_span", F.sequence(first, last)).withColumnRenamed("_slice", "_own")
+        total = F.when(F.col("_slice") == F.col("_own"), F.col("_total"))
+        carries = [
+            run.fold(total[name]).over(run.window(keys, ["_slice"], inclusive=False)).alias(name)
+            for name, run in columns.items()
+        ]
+        return spans.withColumn("_slice", F.explode("_span")).select(*keys, "_slice", *carries)
 
 
 def _last_met(value: Column) -> Column:
