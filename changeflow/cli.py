@@ -8,10 +8,12 @@ from pyspark.sql import SparkSession
 
 from changeflow.config import Config, ConfigError, build
 from changeflow.jobs.enrichment import backfill_enrichment, finish_enrichment, follow_enrichment
+from changeflow.jobs.mirror import follow_table
 from changeflow.jobs.replication import backfill_replication, follow_replication
 from changeflow.jobs.snapshot import take_snapshot
 from changeflow.plans.catalog import all_queries
 from changeflow.session import build_session
+from changeflow.sinks.keyed_table import KeyedTable
 from changeflow.sources.database import Database
 
 
@@ -44,6 +46,15 @@ def replicate(spark: SparkSession, arguments: argparse.Namespace) -> None:
         follow_replication(spark, source, target, checkpoint, arguments.interval, select, ordered).awaitTermination()
 
 
+def mirror(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Keep a queryable copy of a table up to date from its snapshot and its log."""
+    config = Config(spark, arguments.config)
+    settings = config.section("mirror")
+    source = config.table(settings["source"])
+    table = KeyedTable(spark, settings["path"], source.spec.keys)
+    follow_table(spark, source, table, settings["checkpoint"], arguments.interval).awaitTermination()
+
+
 def snapshot(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Copy live tables over JDBC, and record the log position from which to follow them."""
     config = Config(spark, arguments.config)
@@ -55,7 +66,10 @@ def snapshot(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run one of the shop's queries, and show or store its result."""
-    result = all_queries()[arguments.name](spark, arguments.data_dir)
+    run = all_queries()[arguments.name]
+    if arguments.target and "target" not in inspect.signature(run).parameters:
+        raise ConfigError(f"{arguments.name} takes no target; use --output to store its result")
+    result = run(spark, arguments.data_dir, **({"target": arguments.target} if arguments.target else {}))
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -69,7 +83,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         arguments.run(build_session(f"changeflow {arguments.command}"), arguments)
     except ConfigError as error:
-        parser.exit(2, f"{arguments.config}: {error}\n")
+        parser.exit(2, f"{parser.prog} {arguments.command}: {error}\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -81,12 +95,13 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    for job in (enrich, replicate):
+    for job in (enrich, replicate, mirror):
         command = add(job, epilog="Without an option, handles what is new since the last run and stops.")
         command.add_argument("config", help="the TOML file that describes the job")
         mode = command.add_mutually_exclusive_group()
-        mode.add_argument("--backfill", action="store_true", help="rebuild the whole feed in one batch run")
         mode.add_argument("--interval", help="keep following the logs, with a batch every so often: '30 seconds'")
+        if job is not mirror:
+            mode.add_argument("--backfill", action="store_true", help="rebuild the whole feed in one batch run")
         if job is enrich:
             mode.add_argument("--finish", action="store_true", help="publish the held facts once the logs have ended")
     add(snapshot).add_argument("config", help="the TOML file that describes the job")
@@ -95,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add(query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
     command.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")
     command.add_argument("data_dir", help="the folder that holds the shop's tables")
+    command.add_argument("--target", help="where a query that writes tables keeps them")
     command.add_argument("--output", help="a new folder for the result as Parquet")
     return parser
 

@@ -59,6 +59,20 @@ class Enrichment:
         """All changes of the facts and of the dimension, parsed once and without repeats."""
         return in_parallel(spark, *(partial(table.stored_changes, spark) for table in (self.facts, self.dimension)))
 
+    def stored_logs(self, spark: SparkSession) -> list[DataFrame]:
+        """The same without the snapshots."""
+        return in_parallel(spark, *(partial(table.stored_log, spark) for table in (self.facts, self.dimension)))
+
+    def enrich_snapshot(self, spark: SparkSession) -> DataFrame:
+        """The snapshot's facts with their rows. Both snapshots share one position, so a plain join will do."""
+        return enrich_current(self.facts.snapshot_changes(spark), self.dimension.snapshot_changes(spark), self.link)
+
+    def enrich_all(self, logged_facts: DataFrame, logged_changes: DataFrame) -> DataFrame:
+        """The snapshot's facts and the logged ones, each with the dimension row that held at its position."""
+        spark = logged_facts.sparkSession
+        later = enrich_as_of(logged_facts, self.dimension.after_snapshot(logged_changes), self.link)
+        return self.enrich_snapshot(spark).unionByName(later)
+
     def to_records(self, enriched: DataFrame) -> DataFrame:
         """Enriched facts as append records."""
         return to_append_records(enriched, self.fields, ["seq", *self.facts.spec.keys, "op", "dim_hit"])
@@ -82,8 +96,7 @@ def backfill_enrichment(spark: SparkSession, job: Enrichment, target: Target, qu
         return materialize(drop_repeats(screen_changes(records, table.spec)))
 
     def publish(facts: DataFrame, dim_changes: DataFrame) -> None:
-        enriched = enrich_as_of(job.facts.after_snapshot(facts), job.dimension.after_snapshot(dim_changes), job.link)
-        target.rebuild(job.to_records(enriched))
+        target.rebuild(job.to_records(job.enrich_all(facts, dim_changes)))
 
     with scratch_scope(spark):
         screened = in_parallel(spark, partial(screen, job.facts), partial(screen, job.dimension))
@@ -100,8 +113,8 @@ def backfill_keyed_enrichment(spark: SparkSession, job: Enrichment, target: Targ
     """
     keys = job.facts.spec.keys
     with scratch_scope(spark):
-        facts, dim_changes = job.stored_changes(spark)
-        enriched = enrich_as_of(require_keys(facts, keys), dim_changes, job.link)
+        facts, dim_changes = job.stored_logs(spark)
+        enriched = job.enrich_all(require_keys(facts, keys), dim_changes)
         target.rebuild(to_upsert_records(enriched, keys, job.fields, naming=camel_case))
 
 
@@ -128,9 +141,8 @@ def follow_enrichment(
     rejected = VersionedTable(spark, quarantine)
 
     if not lookup.dimension.exists():
-        dimension = bare_changes(job.dimension.snapshot_changes(spark))
-        emit(enrich_current(job.facts.snapshot_changes(spark), dimension, job.link), f"{checkpoint}/snapshot")
-        lookup.dimension.start_from(dimension)
+        emit(job.enrich_snapshot(spark), f"{checkpoint}/snapshot")
+        lookup.dimension.start_from(bare_changes(job.dimension.snapshot_changes(spark)))
 
     def set_aside(rejects: DataFrame, tag: str) -> None:
         if not (rejected.exists() and rejects.isEmpty()):

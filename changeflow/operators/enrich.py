@@ -117,7 +117,7 @@ def find_orphans(facts: DataFrame, dim_changes: DataFrame, link: Link, *measures
     `reason` is `deleted`, with the delete's position as `deleted_seq`, or `unknown`. Facts are
     aggregated before the join, so both of its sides have one row per key.
     """
-    latest = latest_changes(dim_changes, link.on)
+    latest = latest_changes(dim_changes.select("seq", "is_delete", *link.on), link.on)
     lookup = latest.select(*_keys_as_foreign(facts, link), "is_delete", F.col("seq").alias("deleted_seq"))
     named = facts.groupBy(*link.foreign_keys).agg(*measures)
     orphans = named.join(lookup, list(link.foreign_keys), "left").where(~F.col("is_delete").eqNullSafe(False))

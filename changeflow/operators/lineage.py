@@ -12,9 +12,6 @@ from changeflow.operators.skew import HotKeys, spread_join
 from changeflow.operators.timeline import Timeline, first_after
 from changeflow.storage import materialize
 
-# Each pass stores its result, so several jumps per pass trade a little joining for far fewer passes.
-_JUMPS_PER_PASS = 3
-
 
 def key_lineage(log: DataFrame, key: str) -> DataFrame:
     """For every key change in a typed log, where the row ended up.
@@ -23,7 +20,7 @@ def key_lineage(log: DataFrame, key: str) -> DataFrame:
     with the log. Ids may be used again. Gives `seq`, `old_id`, `new_id`, `final_id`, the number of
     `hops` and whether the row `is_deleted`.
 
-    Chains are resolved by pointer jumping: every pass multiplies the distance covered, so the number
+    Chains are resolved by pointer jumping: every pass doubles the distance covered, so the number
     of passes grows with the logarithm of the longest chain, and only open chains are rewritten.
     """
     is_open = F.col("next_seq").isNotNull()
@@ -61,15 +58,14 @@ def _first_steps(log: DataFrame, key: str) -> DataFrame:
 
 def _jump(pending: DataFrame, steps: DataFrame) -> DataFrame:
     """Extend open chains by what is known so far of the chains that they run into."""
-    ends = ("final_id", "is_deleted", "next_seq")
-    lookup = steps.select(F.col("seq").alias("_at"), F.struct("hops", *ends).alias("_rest"))
-    at = F.coalesce("next_seq", "seq")
-    hot_keys = HotKeys.measure(pending.withColumn("_at", at), ["_at"])
-    is_open, rest = F.col("next_seq").isNotNull(), F.col("_rest")
-    extended = {name: F.when(is_open, rest[name]).otherwise(F.col(name)) for name in ends}
-    extended["hops"] = F.col("hops") + F.when(is_open, rest["hops"]).otherwise(0)
-    for _ in range(_JUMPS_PER_PASS):
-        # A chain that has just ended looks itself up, so that ended chains do not pile up on a null key.
-        joined = spread_join(pending.withColumn("_at", at), lookup, hot_keys, ["seq"])
-        pending = joined.withColumns(extended).drop("_at", "_rest")
-    return pending
+    rest = F.struct("final_id", "hops", "is_deleted", "next_seq").alias("rest")
+    lookup = steps.select(F.col("seq").alias("next_seq"), rest)
+    return spread_join(pending, lookup, HotKeys.measure(pending, ["next_seq"]), ["seq"]).select(
+        "seq",
+        "old_id",
+        "new_id",
+        "rest.final_id",
+        (F.col("hops") + F.col("rest.hops")).alias("hops"),
+        "rest.is_deleted",
+        "rest.next_seq",
+    )

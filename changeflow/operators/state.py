@@ -14,11 +14,13 @@ from changeflow.functions.rows import attribute_columns
 
 
 def latest_changes(changes: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = ("seq",)) -> DataFrame:
-    """Each key's last change by `order`, taken whole. Tombstones are kept."""
+    """Each key's last change by `order`, taken whole. Tombstones are kept.
+
+    Spark does not prune columns through the fold, so select those that you need before it.
+    """
     rank = order[0] if len(order) == 1 else F.struct(*order)
-    # One aggregate per column rather than one struct, so that unused columns are never decoded.
-    others = [F.max_by(name, rank).alias(name) for name in changes.columns if name not in keys]
-    return changes.groupBy(*keys).agg(*others).select(changes.columns)
+    last = F.max_by(F.struct(*(name for name in changes.columns if name not in keys)), rank)
+    return changes.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*").select(changes.columns)
 
 
 def live_rows(latest: DataFrame, keys: Sequence[str]) -> DataFrame:

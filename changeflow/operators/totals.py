@@ -20,6 +20,7 @@ def overcount(changes: DataFrame, keys: Sequence[str], by: Sequence[str], amount
 
     An append feed emits updates and deletes as new facts, so its consumers compute the former.
     """
+    changes = changes.select("seq", "is_delete", *dict.fromkeys([*keys, *by, amount]))
     current = latest_state(require_keys(changes, keys), keys)
     sides = {"appended": changes.select(*by, amount), "current": current.select(*by, amount)}
     measures = []

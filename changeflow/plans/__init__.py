@@ -1,6 +1,9 @@
 """Ready-made queries for a top-up shop's users, recharges and providers.
 
 Each query takes `(spark, data_dir)`, where `data_dir` holds the shop's tables as `NAME.parquet`, and
-returns a DataFrame. Those that write a table or run a stream do so in scratch space and return what
-they wrote. Beside the queries of each area lies SQL that states their results independently.
+returns a DataFrame. Those that write a table return what they wrote, and keep it if given a `target`
+folder. Those named `_stream` or `_resume` replay the retained logs through a streaming job in scratch
+space, restarting it for each delivery; to follow live logs, start that job on them directly.
+
+Beside the queries of each area lies SQL that states their results independently.
 """

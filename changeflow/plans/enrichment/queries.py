@@ -1,5 +1,6 @@
 """Attaching users to recharges, in batch and on streams."""
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
@@ -33,12 +34,12 @@ _USER = tuple(f"user_info.{name}" for name in USERS.attributes)
 _MESSAGE_IDENTITY = ("seq", "id")
 
 
-def recharge_enrichment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def recharge_enrichment_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild the feed of enriched messages in one batch: each recharge with its user at that position."""
-    work = scratch_path(spark, "enrichment")
-    target = FolderTarget(spark, f"{work}/messages")
-    backfill_enrichment(spark, shop.enrichment(data_dir), target, f"{work}/quarantine")
-    return target.read().select("seq", _recharge_id(), "op", "dim_hit", "message")
+    folder = target or scratch_path(spark, "enrichment")
+    feed = FolderTarget(spark, f"{folder}/messages")
+    backfill_enrichment(spark, shop.enrichment(data_dir), feed, f"{folder}/quarantine")
+    return feed.read().select("seq", _recharge_id(), "op", "dim_hit", "message")
 
 
 def recharge_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,10 +116,11 @@ def enrich_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched.select("seq", _recharge_id(), "op", "user_id", "dim_hit", *_USER, *_PAYMENT)
 
 
-def enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_as_of(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """A typed table of recharge changes, each with the nested user row that held at its log position."""
-    enriched = enrich.enrich_as_of(*shop.enrichment(data_dir).stored_changes(spark), PAYER)
-    table = VersionedTable(spark, scratch_path(spark, "enriched_recharges"))
+    job = shop.enrichment(data_dir)
+    enriched = job.enrich_all(*job.stored_logs(spark))
+    table = VersionedTable(spark, target or scratch_path(spark, "enriched_recharges"))
     table.replace(enriched.select("seq", _recharge_id(), "op", _user_seq(), "dim_hit", "user_info", *_PAYMENT))
     return table.read()
 
@@ -166,11 +168,11 @@ def enrichment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drifted.select("seq", _recharge_id(), "user_id", "drift", "changed_fields")
 
 
-def enriched_upsert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_upsert_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Enriched recharges keyed by their id, with tombstones, so that consumers count each payment once."""
-    target = FolderTarget(spark, scratch_path(spark, "enriched_upserts"))
-    backfill_keyed_enrichment(spark, shop.enrichment(data_dir), target)
-    return target.read()
+    feed = FolderTarget(spark, target or scratch_path(spark, "enriched_upserts"))
+    backfill_keyed_enrichment(spark, shop.enrichment(data_dir), feed)
+    return feed.read()
 
 
 def enriched_view_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +196,9 @@ def _change_streams(spark: SparkSession, job: Enrichment) -> tuple[DataFrame, Da
     return recharges, decode_dimension(job.dimension.records(spark, streaming=True), USERS)
 
 
-def _stream_by_arrival(spark: SparkSession, data_dir: str, lookup_type, columns: list[Column | str]):
+def _stream_by_arrival(
+    spark: SparkSession, data_dir: str, lookup_type: Callable[..., StreamingLookup], columns: list[Column | str]
+) -> tuple[FolderTarget, StreamingLookup]:
     """Load the user snapshot, stream both feeds through a lookup, and publish `columns` of its result."""
     work = scratch_path(spark, "by_arrival")
     target = FolderTarget(spark, f"{work}/enriched")

@@ -24,9 +24,9 @@ from changeflow.streaming.landing import land_feeds, read_landed
 SOURCE_ZONE = "+08:00"
 
 
-def snapshot_then_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_then_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Both snapshots and the logs above their cut as one raw feed, with no gap or overlap."""
-    feed = VersionedTable(spark, scratch_path(spark, "whole_feed"))
+    feed = VersionedTable(spark, target or scratch_path(spark, "whole_feed"))
     write_whole_feed(spark, list(shop.feeds(data_dir).values()), feed)
     return feed.read()
 
@@ -82,17 +82,17 @@ def conform_recharge_rows(spark: SparkSession, data_dir: str, zone: str = SOURCE
     return drop_repeats(rows.select("seq", *(renames.get(name, name) for name in RECHARGES.columns), "lost_fields"))
 
 
-def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Split both feeds into good records and a quarantine; gives the quarantined ones with their reason."""
-    work = scratch_path(spark, "screening")
+    work = target or scratch_path(spark, "screening")
     quarantine = VersionedTable(spark, f"{work}/quarantine")
     quarantine_feeds(spark, shop.feeds(data_dir), VersionedTable(spark, f"{work}/accepted"), quarantine)
     return quarantine.read().select("feed", "seq", "reason", "payload")
 
 
-def replay_quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_quarantined_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Recover the rejects that were only quoted twice or wrapped; gives the recovered changes."""
-    feeds, work = shop.feeds(data_dir), scratch_path(spark, "recovery")
+    feeds, work = shop.feeds(data_dir), target or scratch_path(spark, "recovery")
     quarantine, recovered = VersionedTable(spark, f"{work}/quarantine"), VersionedTable(spark, f"{work}/recovered")
     quarantine.replace(screen_feeds(spark, feeds).where(F.col("reason").isNotNull()))
     replay_quarantine({name: table.spec for name, table in feeds.items()}, quarantine, recovered)

@@ -62,11 +62,11 @@ def capture_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.lag_quantiles(changes, ["log_name"])
 
 
-def changed_users_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def changed_users_estimate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """About how many distinct users each feed touches per day, per week and in all, to size joins."""
     logs = {name: _valid(spark, table) for name, table in shop.feeds(data_dir).items()}
     changes = _once_per_log(logs, "feed", "arrived_at", "user_id")
-    sketches = VersionedTable(spark, scratch_path(spark, "user_sketches"))
+    sketches = VersionedTable(spark, target or scratch_path(spark, "user_sketches"))
     sketches.replace(traffic.daily_key_sketches(changes, "user_id", ["feed"]))
     return traffic.estimate_keys(sketches.read(), ["feed"], users_day=1, users_7_days=7, users_to_date=None)
 

@@ -36,18 +36,18 @@ _KEYS = PROVIDERS.keys
 _RECORD = ("seq", "msg_key", "msg_value")
 
 
-def provider_replication_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_replication_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the whole retained log as numbered upserts and tombstones, in order per key."""
-    target = FolderTarget(spark, scratch_path(spark, "provider_feed"))
-    backfill_replication(spark, shop.providers(data_dir), target, numbered=True)
-    return target.read().select(*_RECORD, "record_no")
+    feed = FolderTarget(spark, target or scratch_path(spark, "provider_feed"))
+    backfill_replication(spark, shop.providers(data_dir), feed, numbered=True)
+    return feed.read().select(*_RECORD, "record_no")
 
 
-def provider_replication_with_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_replication_with_snapshot(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the dump and then the log above it, so that providers the log never touches appear too."""
-    target = FolderTarget(spark, scratch_path(spark, "provider_feed"))
-    backfill_replication(spark, shop.dumped_providers(data_dir), target)
-    return target.read().select(*_RECORD, "from_snapshot")
+    feed = FolderTarget(spark, target or scratch_path(spark, "provider_feed"))
+    backfill_replication(spark, shop.dumped_providers(data_dir), feed)
+    return feed.read().select(*_RECORD, "from_snapshot")
 
 
 def provider_replication_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,10 +90,10 @@ def provider_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
-def provider_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_daily_snapshots(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """An end-of-day copy of the provider table for every day of the log, in a folder per day."""
     log = _log(spark, data_dir)
-    table = VersionedTable(spark, scratch_path(spark, "provider_days"), partition_by=["snapshot_date"])
+    table = VersionedTable(spark, target or scratch_path(spark, "provider_days"), partition_by=["snapshot_date"])
     table.replace(daily_snapshots(keyed_changes(log, _KEYS), _KEYS, log.select(utc_date("committed_at").alias("day"))))
     return table.read()
 
@@ -115,11 +115,11 @@ def filtered_provider_replication(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def compact_upsert_feed(
-    spark: SparkSession, data_dir: str, tombstone_retention: timedelta = timedelta(days=7)
+    spark: SparkSession, data_dir: str, target: str | None = None, tombstone_retention: timedelta = timedelta(days=7)
 ) -> DataFrame:
     """The provider feed compacted to its last record per key, so that new consumers load it quickly."""
     records = to_upsert_records(keyed_changes(_log(spark, data_dir), _KEYS), _KEYS, side_columns=["committed_at"])
-    table = VersionedTable(spark, scratch_path(spark, "compacted_feed"))
+    table = VersionedTable(spark, target or scratch_path(spark, "compacted_feed"))
     table.replace(compact_records(records, tombstone_retention))
     return table.read().select("msg_key", "msg_value", "seq")
 
@@ -127,13 +127,14 @@ def compact_upsert_feed(
 def merge_provider_shards(
     spark: SparkSession,
     data_dir: str,
+    target: str | None = None,
     databases: Sequence[str] = ("catalog", "catalog_east", "catalog_west"),
     keys: Sequence[str] = _KEYS,
 ) -> DataFrame:
     """One current table of the providers of several databases, with the ids that collide flagged."""
     providers = shop.providers(data_dir)
     log = select_tables(providers.log.replay_log(spark, providers.log_schema), databases, [PROVIDERS.name])
-    table = VersionedTable(spark, scratch_path(spark, "merged_providers"))
+    table = VersionedTable(spark, target or scratch_path(spark, "merged_providers"))
     table.replace(merge_shards(keyed_changes(log, keys, carry=["db_name"]), keys))
     return table.read()
 

@@ -22,11 +22,14 @@ from changeflow.streaming.totals import RunningTotals
 
 
 def recharge_table_merge(
-    spark: SparkSession, data_dir: str, second_from: datetime = datetime(2026, 4, 1, tzinfo=UTC)
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    second_from: datetime = datetime(2026, 4, 1, tzinfo=UTC),
 ) -> DataFrame:
     """Store the recharge snapshot, merge the feed into it in two increments, and give the table."""
     recharges = shop.recharges(data_dir)
-    table = KeyedTable(spark, scratch_path(spark, "recharges"), RECHARGES.keys)
+    table = KeyedTable(spark, target or scratch_path(spark, "recharges"), RECHARGES.keys)
     table.start_from(bare_changes(recharges.snapshot_changes(spark)))
     changes, is_early = decode_dimension(recharges.records(spark), RECHARGES), F.col("arrived_at") < second_from
     for increment in (changes.where(is_early), changes.where(~is_early)):
@@ -36,14 +39,14 @@ def recharge_table_merge(
 
 def recharge_range_checksums(spark: SparkSession, data_dir: str, range_size: int = 1000) -> DataFrame:
     """Counts and checksums per id range of the current recharges, for comparing distant copies."""
-    current = _current(shop.recharges(data_dir).changes(spark))
+    current = _current(shop.recharges(data_dir).changes(spark), *RECHARGES.attributes)
     return range_checksums(current.select(RECHARGES.columns), "id", range_size)
 
 
 def orphan_recharges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payers that current recharges name but the user table does not hold."""
     return find_orphans(
-        _current(shop.recharges(data_dir).changes(spark)),
+        _current(shop.recharges(data_dir).changes(spark), "user_id", "price"),
         shop.users(data_dir).changes(spark),
         PAYER,
         F.count("*").alias("recharge_count"),
@@ -73,7 +76,7 @@ def recharge_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_recharge_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net payments by day, payment method and the payer's status when the recharge was last written."""
     recharges, users = shop.enrichment(data_dir).stored_changes(spark)
-    current = _current(recharges).withColumnRenamed("last_seq", "seq")
+    current = _current(recharges, "user_id", "price", "action_time", "pay_method").withColumnRenamed("last_seq", "seq")
     statuses = users.select("seq", "is_delete", "user_id", "status")
     user_status = F.col("user_info.status").alias("user_status")
     return (
@@ -87,5 +90,6 @@ def daily_recharge_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _current(changes: DataFrame) -> DataFrame:
-    return latest_state(require_keys(changes, RECHARGES.keys), RECHARGES.keys)
+def _current(changes: DataFrame, *columns: str) -> DataFrame:
+    keyed = require_keys(changes, RECHARGES.keys).select("seq", "is_delete", *RECHARGES.keys, *columns)
+    return latest_state(keyed, RECHARGES.keys)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.rows import bare_changes
+from changeflow.jobs.mirror import follow_table
 from changeflow.jobs.replication import backfill_replication
 from changeflow.operators import history, state
 from changeflow.operators.compare import diff_snapshots
@@ -19,7 +20,6 @@ from changeflow.sinks.targets import FolderTarget
 from changeflow.sources.logs import spread_if_small
 from changeflow.sources.replay import Replay
 from changeflow.storage import materialize, scratch_path, scratch_scope
-from changeflow.streaming.publish import maintain_state
 
 
 def user_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,19 +31,16 @@ def user_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored user table up to date from the stream; gives its rows and its tombstones."""
     work = scratch_path(spark, "user_state")
     replay = Replay(spark, [shop.users(data_dir)], by="arrived_at")
-    users = replay.tables[0]
     table = KeyedTable(spark, f"{work}/users", USERS.keys)
-    table.start_from(bare_changes(users.snapshot_changes(spark)))
-    changes = decode_dimension(users.records(spark, streaming=True), USERS)
-    replay.run(partial(maintain_state, changes, table, f"{work}/checkpoint"))
+    replay.run(partial(follow_table, spark, replay.tables[0], table, f"{work}/checkpoint"))
     return table.read().select("user_id", "is_delete", *USERS.attributes, F.col("seq").alias("last_seq"))
 
 
-def user_replication_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_replication_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replicate the users as keyed upserts and tombstones, from their snapshot and their raw JSON feed."""
-    target = FolderTarget(spark, scratch_path(spark, "user_upserts"))
-    backfill_replication(spark, shop.users(data_dir), target)
-    return target.read()
+    feed = FolderTarget(spark, target or scratch_path(spark, "user_upserts"))
+    backfill_replication(spark, shop.users(data_dir), feed)
+    return feed.read()
 
 
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +71,9 @@ def user_soft_delete_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.soft_delete_table(shop.users(data_dir).stored_changes(spark), USERS.keys)
 
 
-def erase_deleted_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def erase_deleted_users(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rewrite the retained user history into a new table in which deleted users keep only their key."""
-    users, target = shop.users(data_dir), scratch_path(spark, "erased_history")
+    users, target = shop.users(data_dir), target or scratch_path(spark, "erased_history")
     # The scope also removes the decoded copy of the history, which still holds the attributes.
     with scratch_scope(spark):
         retained = materialize(bare_changes(_retained_changes(spark, data_dir)))

@@ -81,10 +81,14 @@ class CapturedTable:
         """The snapshot and a raw log's valid changes, repeats included. For jobs that read them once."""
         return self.after_snapshot(decode_changes(self.records(spark), self.spec))
 
+    def stored_log(self, spark: SparkSession) -> DataFrame:
+        """A raw log's valid changes above the cut, once each. They are parsed now, and so cheap to read again."""
+        records = spread_if_small(self.records(spark)).drop("arrived_at")
+        return materialize(drop_repeats(decode_changes(records, self.spec)))
+
     def stored_changes(self, spark: SparkSession) -> DataFrame:
-        """The same changes without repeats, with the log parsed now so that they are cheap to read again."""
-        logged = decode_changes(spread_if_small(self.records(spark)).drop("arrived_at"), self.spec)
-        return self.after_snapshot(materialize(drop_repeats(logged)))
+        """The snapshot and the stored log. For jobs that read the changes more than once."""
+        return self.after_snapshot(self.stored_log(spark))
 
 
 def snapshot_as_feed(rows: DataFrame, cut: int) -> DataFrame:
