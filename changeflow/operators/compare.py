@@ -56,6 +56,12 @@ def reconcile(source: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Dat
     return disagreeing.select(*keys, finding.alias("finding"), *values)
 
 
+def fingerprint(rows: DataFrame) -> tuple:
+    """The columns, the count and a sum of 64-bit hashes of some rows, to tell without a shuffle if two differ."""
+    row_hash = F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns))
+    return rows.dtypes, *rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))).first()
+
+
 def range_checksums(table: DataFrame, key: str, range_size: int) -> DataFrame:
     """Row counts and checksums per range of an integer key, for comparing copies without moving rows.
 

@@ -96,10 +96,8 @@ def replay_quarantined_records(spark: SparkSession, data_dir: str, target: str |
     quarantine, recovered = VersionedTable(spark, f"{work}/quarantine"), VersionedTable(spark, f"{work}/recovered")
     quarantine.replace(screen_feeds(spark, feeds).where(F.col("reason").isNotNull()))
     replay_quarantine({name: table.spec for name, table in feeds.items()}, quarantine, recovered)
-    changes = {
-        name: decode.valid_records(recovered.read().where(F.col("feed") == name), table.spec)
-        for name, table in feeds.items()
-    }
+    records = drop_repeats(recovered.read(), "feed")
+    changes = {name: decode.valid_records(records.where(F.col("feed") == name), feeds[name].spec) for name in feeds}
     return stack({name: rows.select("seq", "repair", "op", "user_id") for name, rows in changes.items()}, "feed")
 
 

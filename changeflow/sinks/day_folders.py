@@ -1,5 +1,6 @@
 """An insert-only table in folders by day of arrival, which holds each change once."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,5 +34,6 @@ class DayFolders:
 
     def insert(self, unseen: DataFrame) -> None:
         """Add rows from `unseen`. If this fails halfway, the same batch can safely be offered again."""
-        rows = unseen.hint("rebalance", *self._partition_by)
-        rows.write.mode("append").partitionBy(*self._partition_by).parquet(self._folder.path)
+        writer = unseen.hint("rebalance", *self._partition_by).write.mode("append").partitionBy(*self._partition_by)
+        # Under the default attempt id, a write would also commit the files that a killed one left behind.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(self._folder.path)

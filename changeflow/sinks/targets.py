@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from changeflow.operators.compare import fingerprint
 from changeflow.storage import VersionedTable, materialize
 
 # The producer waits for every in-sync replica and retries five times, without reordering a key's records.
@@ -39,8 +40,9 @@ class FolderTarget:
         self._table.append(_in_file_order(records), tag)
 
     def rebuild(self, records: DataFrame) -> None:
-        """Replace the feed, so that a rerun leaves each record in it once."""
-        self._table.replace(_in_file_order(records))
+        """Replace the feed, so that each record is in it once. A rerun that changes nothing writes nothing."""
+        if not (self._table.exists() and fingerprint(self._table.read()) == fingerprint(records)):
+            self._table.replace(_in_file_order(records))
 
     def read(self, identity: Sequence[str] = ()) -> DataFrame:
         """The feed's records. Given the columns that identify one, a redelivered record comes once."""

@@ -67,8 +67,10 @@ class VersionedTable:
         return reader.parquet(*(self._folder / commit.part for commit in commits)).select(schema.names)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add rows to the table."""
+        """Add rows, which must have the table's columns."""
         head = self._head()
+        if head and {(f.name, f.dataType.simpleString()) for f in StructType.fromJson(head.schema)} != set(rows.dtypes):
+            raise ValueError(f"{self._folder.path} holds other columns than {rows.schema.simpleString()}")
         if not _repeats(head, tag):
             self._write(rows, tag, beneath=head.part if head else None)
 

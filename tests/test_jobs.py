@@ -71,6 +71,17 @@ def test_a_backfill_writes_exact_messages_once_and_they_can_be_loaded(spark, job
     assert_rows(loaded.select("dim_hit", "login_time", "action_date"), expected)
 
 
+def test_a_rerun_writes_only_if_a_message_has_changed(spark, job, target, tmp_path):
+    backfill = partial(backfill_enrichment, spark, job, target, str(tmp_path / "quarantine"))
+    deliver(job.facts, pay(12))
+    backfill()
+    backfill()
+    assert spark.read.parquet(str(tmp_path / "target")).count() == 3
+    deliver(job.dimension, rename(11, "came late"))
+    backfill()
+    assert_rows(target.read().selectExpr("id", "message LIKE '%came late%'"), [(1, False), (2, False), (12, True)])
+
+
 def test_a_resumed_enrichment_needs_only_its_checkpoint(spark, job, target, tmp_path, run_with_crashes):
     folders = str(tmp_path / "quarantine"), str(tmp_path / "checkpoint")
     deliver(job.dimension, rename(12, "bea"))

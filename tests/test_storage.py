@@ -65,6 +65,13 @@ def test_a_tagged_write_happens_once_and_can_be_looked_behind(spark, tmp_path):
     assert_rows(table.read(before="third"), [(1,), (2,)])
 
 
+def test_rows_of_another_table_cannot_be_appended(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path)
+    table.append(numbers(spark, 1))
+    with pytest.raises(ValueError, match="other columns"):
+        table.append(frame(spark, [("1",)], "id string"))
+
+
 def test_a_failed_write_is_never_seen(spark, tmp_path):
     table = VersionedTable(spark, tmp_path)
     with pytest.raises(FileNotFoundError):

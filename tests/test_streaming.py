@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from changeflow.operators.enrich import enrich_as_of, enrich_with_wait
 from changeflow.plans.shop import RECHARGES, USERS
+from changeflow.sinks.day_folders import DayFolders
 from changeflow.sinks.keyed_table import KeyedTable
 from changeflow.sinks.targets import FolderTarget
 from changeflow.sources.logs import FEED_SCHEMA
@@ -201,6 +202,15 @@ def test_a_change_is_counted_once_however_late_its_copy(spark, checkpoint, tmp_p
     assert_rows(counts.read(), [("one", hour, *(tally[hour, op] for op in "cudX")) for hour in hours])
 
 
+def test_files_that_a_killed_write_left_behind_are_not_landed(spark, tmp_path):
+    # This is where a task's finished files wait until its job commits them.
+    add_file(tmp_path / "_temporary/0/task_1_0001_m_000000/arrival_date=2026-03-01", [(1,)], "seq bigint")
+    folders = DayFolders(spark, str(tmp_path), identity=["seq"])
+    rows = frame(spark, [(1, minute(0).date())], "seq bigint, arrival_date date")
+    folders.insert(folders.unseen(rows))
+    assert_rows(spark.read.parquet(str(tmp_path)), rows)
+
+
 def test_records_are_landed_once_even_if_the_checkpoint_is_lost(spark, tmp_path):
     inbox, target = Inbox(spark, tmp_path / "feed", FEED_SCHEMA), tmp_path / "landed"
     first = [feed_row(USERS, 1, None), feed_row(USERS, 1, None), feed_row(RECHARGES, 2, "other table")]
