@@ -3,10 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changeflow.operators.state import latest_changes, live_rows
 from changeflow.storage import VersionedTable
 
+_MAX_BROADCAST_KEYS = 2_000_000
+
 
 class KeyedTable:
     """Each key's latest change by `order`, tombstones included, so a late change cannot revive a key.
@@ -28,29 +31,31 @@ class KeyedTable:
         self.keys = list(keys)
         self._order = order
         self._max_parts = max_parts
-        self._parts = VersionedTable(spark, path)
+        self._table = VersionedTable(spark, path)
 
     def exists(self, before: str | None = None) -> bool:
         """Whether anything has been merged, leaving out a latest merge with the tag `before`."""
-        return self._parts.exists(before)
+        return self._table.exists(before)
 
     def start_from(self, changes: DataFrame) -> None:
         """Fill a new table with one change per key, such as a snapshot. An existing table is left alone."""
         if not self.exists():
-            self._parts.append(changes)
+            self._table.append(changes)
 
     def merge(self, changes: DataFrame, tag: str | None = None, fold_first: bool = True) -> None:
         """Apply changes atomically, unless the batch named `tag` is already applied.
 
         Changes that seldom share a key can skip `fold_first` and its shuffle, since readers fold anyway.
         """
-        sizes = self._parts.part_sizes()
-        if len(sizes) < self._max_parts:
-            self._parts.append(self.fold(changes) if fold_first else changes, tag)
+        parts = self._table.live_parts()
+        if len(parts) < self._max_parts:
+            self._table.append(self.fold(changes) if fold_first or not parts else changes, tag)
             return
+        # The oldest parts stay as long as each is larger than all that came after it.
+        sizes = [self._table.size_of(part) for part in parts]
         kept = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(sizes) - 1)
-        newer = self._parts.read(skip_parts=kept)
-        self._parts.replace(self.fold(newer.unionByName(changes)), tag, keep_parts=kept)
+        newer = self._table.read_parts(parts[kept:])
+        self._table.replace(self.fold(newer.unionByName(changes)), tag, keep_parts=kept)
 
     def fold(self, changes: DataFrame) -> DataFrame:
         """The change that counts for each key."""
@@ -61,12 +66,26 @@ class KeyedTable:
 
         If Spark finds the keys small enough to broadcast, the table is scanned but not shuffled.
         """
-        changes = self._parts.read(before)
+        changes = self._table.read(before)
         return changes if of is None else changes.join(of.select(self.keys).distinct(), self.keys, "left_semi")
 
     def read(self) -> DataFrame:
-        """Every key's latest change, tombstones included."""
-        return self.fold(self.stored_changes())
+        """Every key's latest change, tombstones included.
+
+        The oldest part has one change per key. If the others are small, only their keys are folded,
+        and the rest of the table is read without a shuffle.
+        """
+        parts = self._table.live_parts()
+        changes = self._table.read_parts(parts)
+        if len(parts) == 1:
+            return changes
+        first_size, *later_sizes = map(self._table.size_of, parts)
+        later = self._table.read_parts(parts[1:])
+        if sum(later_sizes) > first_size / 4 or later.count() > _MAX_BROADCAST_KEYS:
+            return self.fold(changes)
+        touched = F.broadcast(later.select(self.keys))
+        folded = self.fold(changes.join(touched, self.keys, "left_semi"))
+        return changes.join(touched, self.keys, "left_anti").unionByName(folded).select(changes.columns)
 
     def rows(self) -> DataFrame:
         """The current rows, with the position of their last change as `last_seq`."""

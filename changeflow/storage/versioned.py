@@ -16,14 +16,18 @@ _MARKER = "_COMMIT"
 
 
 @dataclass(frozen=True)
-class _Commit:
-    """A part's marker: who wrote it, the live part beneath it, and the schema of its rows."""
+class Part:
+    """One complete write, as its marker file describes it. `beneath` names the live part before it."""
 
-    part: str
+    name: str
     tag: str | None
     beneath: str | None
     schema: dict
 
+    def is_tagged(self, tag: str | None) -> bool:
+        """Whether this is the write of the batch named `tag`."""
+        return tag is not None and self.tag == tag
+
 
 class VersionedTable:
     """A folder of numbered Parquet parts with a single writer and any number of readers.
@@ -57,85 +61,85 @@ class VersionedTable:
         """Whether any write is complete, leaving out a latest one with the tag `before`."""
         return self._head(before) is not None
 
-    def read(self, before: str | None = None, skip_parts: int = 0) -> DataFrame:
-        """The current rows, leaving out a latest write with the tag `before` and the oldest `skip_parts`."""
-        commits = self._live(before)[skip_parts:]
-        if not commits:
-            raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
-        schema = StructType.fromJson(commits[-1].schema)
-        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
-        return reader.parquet(*(self._folder / commit.part for commit in commits)).select(schema.names)
+    def read(self, before: str | None = None) -> DataFrame:
+        """The current rows, leaving out a latest write with the tag `before`."""
+        return self.read_parts(self.live_parts(before))
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows, which must have the table's columns."""
         head = self._head()
-        if head and {(f.name, f.dataType.simpleString()) for f in StructType.fromJson(head.schema)} != set(rows.dtypes):
+        if head is None:
+            self._write(rows, tag, beneath=None)
+        elif {(f.name, f.dataType.simpleString()) for f in StructType.fromJson(head.schema)} != set(rows.dtypes):
             raise ValueError(f"{self._folder.path} holds other columns than {rows.schema.simpleString()}")
-        if not _repeats(head, tag):
-            self._write(rows, tag, beneath=head.part if head else None)
+        elif not head.is_tagged(tag):
+            self._write(rows, tag, beneath=head.name)
 
     def replace(self, rows: DataFrame, tag: str | None = None, keep_parts: int = 0) -> None:
         """Make `rows` the table's content, on top of its oldest `keep_parts` parts."""
-        commits = self._live()
-        if commits and _repeats(commits[-1], tag):
+        parts = self.live_parts()
+        if parts and parts[-1].is_tagged(tag):
             return
         self._expire()
-        self._write(rows, tag, beneath=commits[keep_parts - 1].part if keep_parts else None)
-        for commit in commits[keep_parts:]:
-            if self._folder.created(commit.part):
-                self._replaced_at[commit.part] = time.monotonic()
+        self._write(rows, tag, beneath=parts[keep_parts - 1].name if keep_parts else None)
+        for part in parts[keep_parts:]:
+            if self._folder.created(part.name):
+                self._replaced_at[part.name] = time.monotonic()
+
+    def live_parts(self, before: str | None = None) -> list[Part]:
+        """The parts that make up the table right now, oldest first."""
+        parts = [head] if (head := self._head(before)) else []
+        while parts and parts[-1].beneath:
+            parts.append(self._load(parts[-1].beneath))
+        return parts[::-1]
+
+    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows of some parts."""
+        if not parts:
+            raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
+        schema = StructType.fromJson(parts[0].schema)
+        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
+        return reader.parquet(*(self._folder / part.name for part in parts)).select(schema.names)
 
-    def part_sizes(self) -> list[int]:
-        """The bytes in each live part, oldest first."""
-        return [self._folder.size(commit.part) for commit in self._live()]
+    def size_of(self, part: Part) -> int:
+        """The bytes in a part."""
+        return self._folder.size(part.name)
 
     def unused_parts(self) -> list[str]:
         """Paths of replaced and failed writes that neither a new reader nor a replayed batch needs."""
-        head = self._head()
-        if head is None:
+        live = self.live_parts()
+        if not live:
             return []
-        needed = {commit.part for commit in self._live() + self._live(before=head.tag)}
-        return [self._folder / part for part in sorted(set(self._newest_first()) - needed) if part < head.part]
+        unneeded = set(self._newest_first()) - {part.name for part in live + self.live_parts(before=live[-1].tag)}
+        return [self._folder / name for name in sorted(unneeded) if name < live[-1].name]
 
     def _write(self, rows: DataFrame, tag: str | None, beneath: str | None) -> None:
-        commit = _Commit(_next_part(next(self._newest_first(), None)), tag, beneath, rows.schema.jsonValue())
-        rows.write.mode("append").partitionBy(*self.partition_by).parquet(self._folder.create(commit.part))
-        self._folder.write_text(f"{commit.part}/{_MARKER}", json.dumps(asdict(commit)))
-        self._last_written = commit.part
+        part = Part(_name_after(next(self._newest_first(), None)), tag, beneath, rows.schema.jsonValue())
+        rows.write.mode("append").partitionBy(*self.partition_by).parquet(self._folder.create(part.name))
+        self._folder.write_text(f"{part.name}/{_MARKER}", json.dumps(asdict(part)))
+        self._last_written = part.name
 
     def _expire(self) -> None:
-        for part, replaced_at in list(self._replaced_at.items()):
+        for name, replaced_at in list(self._replaced_at.items()):
             if time.monotonic() - replaced_at >= self._retention.total_seconds():
-                self._folder.discard(part)
-                del self._replaced_at[part]
+                self._folder.discard(name)
+                del self._replaced_at[name]
 
     def _newest_first(self) -> Iterator[str]:
         # The writer seldom looks past its own last part, which spares it listing an ever longer folder.
-        if self._last_written and not self._folder.has(_next_part(self._last_written)):
+        if self._last_written and not self._folder.has(_name_after(self._last_written)):
             yield self._last_written
         for path in reversed(self._folder.glob(f"{_PART_PREFIX}*")):
             yield path.rsplit("/", 1)[1]
 
-    def _commit(self, part: str) -> _Commit:
-        return _Commit(**json.loads(self._folder.read_text(f"{part}/{_MARKER}")))
-
-    def _head(self, before: str | None = None) -> _Commit | None:
-        for part in self._newest_first():
-            if self._folder.has(f"{part}/{_MARKER}") and not _repeats(commit := self._commit(part), before):
-                return commit
-        return None
+    def _load(self, name: str) -> Part:
+        return Part(**json.loads(self._folder.read_text(f"{name}/{_MARKER}")))
 
-    def _live(self, before: str | None = None) -> list[_Commit]:
-        commits = [head] if (head := self._head(before)) else []
-        while commits and commits[-1].beneath:
-            commits.append(self._commit(commits[-1].beneath))
-        return commits[::-1]
+    def _head(self, before: str | None = None) -> Part | None:
+        complete = (self._load(name) for name in self._newest_first() if self._folder.has(f"{name}/{_MARKER}"))
+        return next((part for part in complete if not part.is_tagged(before)), None)
 
 
-def _next_part(part: str | None) -> str:
-    number = int(part.removeprefix(_PART_PREFIX)) + 1 if part else 1
+def _name_after(name: str | None) -> str:
+    number = int(name.removeprefix(_PART_PREFIX)) + 1 if name else 1
     return f"{_PART_PREFIX}{number:09d}"
-
-
-def _repeats(commit: _Commit | None, tag: str | None) -> bool:
-    return commit is not None and tag is not None and commit.tag == tag

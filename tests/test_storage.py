@@ -119,6 +119,17 @@ def test_merges_in_any_order_give_the_latest_state_and_keep_few_parts(spark, tmp
     assert "table_version=000000001" in parts, "small merges must not rewrite the large first part"
 
 
+def test_a_large_table_with_a_small_merge_is_read_without_folding_all_of_it(spark, tmp_path, capsys):
+    snapshot = [(0, False, key, f"name {key}") for key in range(5000)]
+    changes = [(1, True, 0, None), (3, False, 1, "newer"), (2, False, 1, "older"), (4, False, -1, "new key")]
+    table = KeyedTable(spark, tmp_path, ["id"])
+    table.start_from(frame(spark, snapshot, CHANGES))
+    table.merge(frame(spark, changes, CHANGES).coalesce(1), fold_first=False)
+    assert_rows(table.read(), [changes[0], changes[1], changes[3], *snapshot[2:]])
+    table.read().explain()
+    assert "LeftAnti" in capsys.readouterr().out
+
+
 def test_a_failed_merge_leaves_the_earlier_version_readable(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["id"])
     table.start_from(frame(spark, [(1, False, 1, "a")], CHANGES))
