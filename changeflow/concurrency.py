@@ -11,10 +11,15 @@ from pyspark.sql import SparkSession
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run actions at once and return their results, so that a batch takes as long as its slowest write.
 
-    All of them end before the first failure is raised. They stay in the caller's job group and
-    scratch scope, so stopping a stream cancels them.
+    All of them end before the first failure is raised. They share the caller's session and scratch
+    scope, and also its job group, so that stopping a stream cancels them.
     """
+
+    def in_session(action: Callable[[], object]) -> object:
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inherit(in_session), action) for action in actions]
     return [action.result() for action in running]

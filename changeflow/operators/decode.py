@@ -27,33 +27,33 @@ def parse_payloads(feed: DataFrame) -> DataFrame:
 
 
 def unwrap_changes(feed: DataFrame) -> DataFrame:
-    """Add `envelope`, `op`, `image` and `image_from` to every record, without knowing its schema.
+    """Add `envelope`, `op`, `row_image` and `image_from` to every record, without knowing its schema.
 
     The image is the non-null `after`, else the non-null `before`, else the root value, so bare rows
     and envelopes come out alike. The op plays no part in the choice.
     """
-    envelope, after = F.col("envelope"), F.col("image")
+    envelope, after = F.col("envelope"), F.col("row_image")
     before = part(envelope, "before")
     origin = F.when(is_present(after), "after").when(is_present(before), "before").otherwise("root")
     chosen = F.col("image_from")
     image = F.when(chosen == "after", after).when(chosen == "before", before).otherwise(part(envelope))
     return (
         parse_payloads(feed)
-        .withColumn("image", part(envelope, "after"))
+        .withColumn("row_image", part(envelope, "after"))
         .withColumn("image_from", origin)
-        .withColumn("image", image)
-        .transform(computed_once, "image_from", "image")
+        .withColumn("row_image", image)
+        .transform(computed_once, "image_from", "row_image")
     )
 
 
 def describe_images(unwrapped: DataFrame) -> DataFrame:
     """For every record that is a JSON object, its image as text and the image's sorted field names."""
-    names = F.sort_array(F.map_keys(members(F.col("image"))))
-    return unwrapped.where((F.col("image_from") != "root") | is_object(F.col("image"))).select(
+    names = F.sort_array(F.map_keys(members(F.col("row_image"))))
+    return unwrapped.where((F.col("image_from") != "root") | is_object(F.col("row_image"))).select(
         "seq",
         "op",
         "image_from",
-        F.to_json("image").alias("image"),
+        F.to_json("row_image").alias("image"),
         F.coalesce(names, F.array()).alias("field_names"),
     )
 
@@ -65,21 +65,16 @@ def read_column(value: Column, spec: TableSpec, name: str) -> Column:
 
 
 def conform_table(
-    images: DataFrame,
-    spec: TableSpec,
-    *,
-    image: str = "image",
-    renames: Mapping[str, str] | None = None,
-    report_losses: bool = False,
+    images: DataFrame, spec: TableSpec, *, renames: Mapping[str, str] | None = None, report_losses: bool = False
 ) -> DataFrame:
-    """Add the table's typed columns, read from the loosely typed variant column `image`.
+    """Add the table's typed columns, read from the loosely typed variant column `row_image`.
 
     Extra fields are ignored, missing ones are null, and a bad value never drops its row. With
     `report_losses`, `lost_fields` names the fields that had a value which could not be kept.
     """
     names = {name: (renames or {}).get(name, name) for name in spec.columns}
     raw = {name: f"_json_{name}" for name in names}
-    rows = images.withColumns({raw[name]: member(F.col(image), name) for name in names})
+    rows = images.withColumns({raw[name]: member(F.col("row_image"), name) for name in names})
     rows = rows.withColumns({names[name]: read_column(F.col(raw[name]), spec, name) for name in names})
     if report_losses:
         lost = {name: is_present(F.col(raw[name])) & F.col(names[name]).isNull() for name in names}

@@ -16,15 +16,15 @@ def field_census(records: DataFrame, spec: TableSpec) -> DataFrame:
     first, so only one image per shape is taken apart.
     """
     shapes = (
-        drop_repeats(records.select("seq", "image"))
-        .groupBy(F.schema_of_variant("image"))
+        drop_repeats(records.select("seq", "row_image"))
+        .groupBy(F.schema_of_variant("row_image"))
         .agg(
-            F.first("image").alias("image"),
+            F.first("row_image").alias("row_image"),
             F.count("*").alias("change_count"),
             F.min("seq").alias("first_seq"),
             F.max("seq").alias("last_seq"),
         )
-        .withColumn("fields", members(F.col("image")))
+        .withColumn("fields", members(F.col("row_image")))
     )
     absent = F.array_except(F.lit(spec.columns), F.map_keys("fields"))
     missing = F.map_from_arrays(absent, F.array_repeat(F.lit(None).cast("variant"), F.size(absent)))

@@ -18,7 +18,7 @@ def screen_records(feed: DataFrame, spec: TableSpec) -> DataFrame:
     The reason is the first that fits: `empty` (null, blank or JSON's null), `malformed`,
     `missing_key` (a required identifier is absent or null) or `bad_key` (it is no identifier).
     """
-    payload, image = F.col("payload"), F.col("image")
+    payload, image = F.col("payload"), F.col("row_image")
     is_blank = payload.isNull() | (F.btrim(payload, F.lit(_JSON_WHITE_SPACE)) == "")
     reason = (
         F.when(has_keys(spec.required), None)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from changeflow.functions.rows import bare_changes
 from changeflow.functions.times import millis_between
 from changeflow.jobs.enrichment import (
-    Enrichment,
     backfill_enrichment,
     backfill_keyed_enrichment,
     finish_enrichment,
@@ -24,7 +23,7 @@ from changeflow.operators.state import latest_changes
 from changeflow.plans import shop
 from changeflow.plans.shop import PAYER, RECHARGES, USERS
 from changeflow.sinks.targets import FolderTarget, Mirrored, TopicTarget
-from changeflow.sources.replay import Replay
+from changeflow.sources.replay import Replay, feed_running
 from changeflow.storage import VersionedTable, scratch_path
 from changeflow.streaming.enrich import HoldingLookup, StreamingLookup, enrich_stream
 from changeflow.streaming.view import EnrichedView
@@ -46,8 +45,9 @@ def recharge_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the same messages from the snapshots and then both feeds, streamed in log order."""
     work = scratch_path(spark, "enrichment")
     target = FolderTarget(spark, f"{work}/messages")
-    replay, job = _replayed(spark, data_dir, by="seq")
-    replay.run(partial(follow_enrichment, spark, job, target, f"{work}/quarantine", f"{work}/checkpoint"))
+    with _replay(spark, data_dir, by="seq") as replay:
+        job = shop.enrichment_of(*replay.tables)
+        replay.run(partial(follow_enrichment, spark, job, target, f"{work}/quarantine", f"{work}/checkpoint"))
     return target.read(_MESSAGE_IDENTITY).select("seq", _recharge_id(), "op", "dim_hit", "message")
 
 
@@ -55,10 +55,11 @@ def recharge_enrichment_resume(spark: SparkSession, data_dir: str, stop_after: i
     """Run the enrichment up to a position, resume it for the rest, then run it with nothing new."""
     work = scratch_path(spark, "enrichment")
     target = FolderTarget(spark, f"{work}/messages")
-    replay, job = _replayed(spark, data_dir, by="seq", starts=[stop_after + 1])
-    start = partial(follow_enrichment, spark, job, target, f"{work}/quarantine", f"{work}/checkpoint")
-    replay.run(start)
-    start().awaitTermination()
+    with _replay(spark, data_dir, by="seq", starts=[stop_after + 1]) as replay:
+        job = shop.enrichment_of(*replay.tables)
+        start = partial(follow_enrichment, spark, job, target, f"{work}/quarantine", f"{work}/checkpoint")
+        replay.run(start)
+        start().awaitTermination()
     return target.read().select("seq", _recharge_id(), "run_no", "dim_hit", "message")
 
 
@@ -72,23 +73,20 @@ def recharge_enrichment_live_sources(
     """
     work = scratch_path(spark, "enrichment")
     archive = FolderTarget(spark, f"{work}/messages")
-    job = shop.enrichment(data_dir)
-    recharges = Replay(spark, [job.facts], by="arrived_at", deliveries=3)
-    users = Replay(spark, [job.dimension], by="arrived_at", deliveries=2)
-    query = follow_enrichment(
-        spark,
-        replace(job, facts=recharges.tables[0], dimension=users.tables[0]),
-        Mirrored([broker, archive]) if broker else archive,
-        f"{work}/quarantine",
-        f"{work}/checkpoint",
-        interval="100 milliseconds",
-        lookup_type=partial(StreamingLookup, by="arrived_at"),
-    )
-    try:
-        while any([recharges.deliver(), users.deliver()]):
-            query.processAllAvailable()
-    finally:
-        query.stop()
+    with (
+        Replay(spark, [shop.recharges(data_dir)], by="arrived_at", deliveries=3) as recharges,
+        Replay(spark, [shop.users(data_dir)], by="arrived_at", deliveries=2) as users,
+    ):
+        query = follow_enrichment(
+            spark,
+            shop.enrichment_of(*recharges.tables, *users.tables),
+            Mirrored([broker, archive]) if broker else archive,
+            f"{work}/quarantine",
+            f"{work}/checkpoint",
+            interval="100 milliseconds",
+            lookup_type=partial(StreamingLookup, by="arrived_at"),
+        )
+        feed_running(query, recharges, users)
     return archive.read(_MESSAGE_IDENTITY).select("seq", _recharge_id(), "op", "dim_hit", "message")
 
 
@@ -98,13 +96,14 @@ def recharge_enrichment_aligned_stream(spark: SparkSession, data_dir: str) -> Da
     Each feed comes in log order at its own pace. A recharge is held until the user feed has passed it.
     """
     work = scratch_path(spark, "enrichment")
-    target, checkpoint = FolderTarget(spark, f"{work}/messages"), f"{work}/checkpoint"
-    job = shop.enrichment(data_dir)
-    recharges = Replay(spark, [job.facts], by="seq", deliveries=1)
-    users = Replay(spark, [job.dimension], by="seq", deliveries=2)
-    job = replace(job, facts=recharges.tables[0], dimension=users.tables[0])
-    recharges.deliver()
-    users.run(partial(follow_enrichment, spark, job, target, f"{work}/quarantine", checkpoint, None, HoldingLookup))
+    target, quarantine, checkpoint = FolderTarget(spark, f"{work}/messages"), f"{work}/quarantine", f"{work}/checkpoint"
+    with (
+        Replay(spark, [shop.recharges(data_dir)], by="seq", starts=[]) as recharges,
+        Replay(spark, [shop.users(data_dir)], by="seq", deliveries=2) as users,
+    ):
+        job = shop.enrichment_of(*recharges.tables, *users.tables)
+        recharges.deliver()
+        users.run(partial(follow_enrichment, spark, job, target, quarantine, checkpoint, lookup_type=HoldingLookup))
     finish_enrichment(spark, job, target, checkpoint)
     return target.read(_MESSAGE_IDENTITY).select("seq", _recharge_id(), "op", "dim_hit", "message")
 
@@ -148,9 +147,9 @@ def enrich_fixed_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched messages for the whole retained recharge feed, from the user snapshot alone."""
     work = scratch_path(spark, "fixed_users")
     target = FolderTarget(spark, f"{work}/messages")
-    replay = Replay(spark, [replace(shop.recharges(data_dir), snapshot=None)], by="arrived_at")
-    job = replace(shop.enrichment(data_dir), facts=replay.tables[0])
-    replay.run(partial(follow_with_fixed_dimension, spark, job, target, f"{work}/checkpoint"))
+    with Replay(spark, [replace(shop.recharges(data_dir), snapshot=None)], by="arrived_at") as replay:
+        job = shop.enrichment_of(*replay.tables, shop.users(data_dir))
+        replay.run(partial(follow_with_fixed_dimension, spark, job, target, f"{work}/checkpoint"))
     return target.read(["seq"]).select("seq", "dim_hit", "message")
 
 
@@ -178,22 +177,20 @@ def enriched_upsert_feed(spark: SparkSession, data_dir: str, target: str | None
 def enriched_view_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current recharges joined to the current users, revised by changes on either side."""
     work = scratch_path(spark, "enriched_view")
-    replay, job = _replayed(spark, data_dir, by="arrived_at")
     view = EnrichedView(spark, f"{work}/view", RECHARGES.keys, PAYER)
-    view.start_from(job.facts.snapshot_changes(spark), job.dimension.snapshot_changes(spark))
-    replay.run(partial(view.follow, *_change_streams(spark, job), f"{work}/checkpoint"))
+    view.start_from(shop.recharges(data_dir).snapshot_changes(spark), shop.users(data_dir).snapshot_changes(spark))
+    with _replay(spark, data_dir, by="arrived_at") as replay:
+        replay.run(partial(view.follow, *_change_streams(spark, replay), f"{work}/checkpoint"))
     return view.read().select("id", "user_id", *_PAYMENT, "dim_hit", *_USER)
 
 
-def _replayed(spark: SparkSession, data_dir: str, **order) -> tuple[Replay, Enrichment]:
-    job = shop.enrichment(data_dir)
-    replay = Replay(spark, [job.facts, job.dimension], **order)
-    return replay, replace(job, facts=replay.tables[0], dimension=replay.tables[1])
+def _replay(spark: SparkSession, data_dir: str, **order) -> Replay:
+    return Replay(spark, [shop.recharges(data_dir), shop.users(data_dir)], **order)
 
 
-def _change_streams(spark: SparkSession, job: Enrichment) -> tuple[DataFrame, DataFrame]:
-    recharges = decode_changes(job.facts.records(spark, streaming=True), RECHARGES)
-    return recharges, decode_dimension(job.dimension.records(spark, streaming=True), USERS)
+def _change_streams(spark: SparkSession, replay: Replay) -> tuple[DataFrame, DataFrame]:
+    recharges, users = (table.records(spark, streaming=True) for table in replay.tables)
+    return decode_changes(recharges, RECHARGES), decode_dimension(users, USERS)
 
 
 def _stream_by_arrival(
@@ -206,11 +203,12 @@ def _stream_by_arrival(
     def emit(enriched: DataFrame, tag: str | None) -> None:
         target.publish(enriched.select(columns), tag)
 
-    replay, job = _replayed(spark, data_dir, by="arrived_at")
     lookup = lookup_type(spark, PAYER, emit, f"{work}/checkpoint", by="arrived_at")
-    lookup.dimension.start_from(bare_changes(job.dimension.snapshot_changes(spark)))
-    recharges, users = _change_streams(spark, job)
-    replay.run(partial(enrich_stream, recharges.select("seq", "arrived_at", "id", "user_id", "price"), users, lookup))
+    lookup.dimension.start_from(bare_changes(shop.users(data_dir).snapshot_changes(spark)))
+    with _replay(spark, data_dir, by="arrived_at") as replay:
+        recharges, users = _change_streams(spark, replay)
+        prices = recharges.select("seq", "arrived_at", "id", "user_id", "price")
+        replay.run(partial(enrich_stream, prices, users, lookup))
     return target, lookup
 
 

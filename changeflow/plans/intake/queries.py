@@ -39,9 +39,9 @@ def land_feeds_by_table_stream(
 ) -> DataFrame:
     """Stream both raw logs and land each record of the named tables once, by table and day of arrival."""
     feeds, work = shop.feeds(data_dir), scratch_path(spark, "landing")
-    replay = Replay(spark, list(feeds.values()), by="arrived_at")
-    streams = {name: table.log.replay_log(spark, streaming=True) for name, table in zip(feeds, replay.tables)}
-    replay.run(lambda: land_feeds(streams, database, tables, f"{work}/landed", f"{work}/checkpoint"))
+    with Replay(spark, list(feeds.values()), by="arrived_at") as replay:
+        streams = {name: table.log.replay_log(spark, streaming=True) for name, table in zip(feeds, replay.tables)}
+        replay.run(lambda: land_feeds(streams, database, tables, f"{work}/landed", f"{work}/checkpoint"))
     return read_landed(spark, f"{work}/landed")
 
 
@@ -77,7 +77,7 @@ def conform_recharge_rows(spark: SparkSession, data_dir: str, zone: str = SOURCE
     images = decode.unwrap_changes(_retained(spark, shop.recharges(data_dir)))
     renames = {"id": "recharge_id"}
     rows = decode.conform_table(
-        images.where(is_object(F.col("image"))), replace(RECHARGES, zone=zone), renames=renames, report_losses=True
+        images.where(is_object(F.col("row_image"))), replace(RECHARGES, zone=zone), renames=renames, report_losses=True
     )
     return drop_repeats(rows.select("seq", *(renames.get(name, name) for name in RECHARGES.columns), "lost_fields"))
 

@@ -47,10 +47,10 @@ def feed_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count changes per feed, hour and op as they stream in, to spot bulk edits and mass deletes."""
     feeds, work = shop.feeds(data_dir), scratch_path(spark, "volume")
-    replay = Replay(spark, list(feeds.values()), by="arrived_at")
-    streams = {name: _valid(spark, table, streaming=True) for name, table in zip(feeds, replay.tables)}
     counts = VolumeCounts(spark, f"{work}/volume")
-    replay.run(lambda: counts.follow(streams, f"{work}/checkpoint"))
+    with Replay(spark, list(feeds.values()), by="arrived_at") as replay:
+        streams = {name: _valid(spark, table, streaming=True) for name, table in zip(feeds, replay.tables)}
+        replay.run(lambda: counts.follow(streams, f"{work}/checkpoint"))
     return counts.read()
 
 

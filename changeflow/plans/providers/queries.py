@@ -54,8 +54,9 @@ def provider_replication_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """Stream the log from its start, in log order, into a keyed feed of upserts and tombstones."""
     work = scratch_path(spark, "replication")
     target = FolderTarget(spark, f"{work}/feed")
-    replay = Replay(spark, [shop.providers(data_dir)], by="seq")
-    replay.run(partial(follow_replication, spark, replay.tables[0], target, f"{work}/checkpoint", ordered_input=True))
+    with Replay(spark, [shop.providers(data_dir)], by="seq") as replay:
+        (providers,) = replay.tables
+        replay.run(partial(follow_replication, spark, providers, target, f"{work}/checkpoint", ordered_input=True))
     return target.read(["seq", "msg_key"]).select(*_RECORD)
 
 
@@ -67,10 +68,10 @@ def provider_replication_resume(
     """Replicate in runs as changes arrive, never publishing an older row on top of a newer one."""
     work = scratch_path(spark, "replication")
     target = FolderTarget(spark, f"{work}/feed")
-    replay = Replay(spark, [shop.providers(data_dir)], by="arrived_at", starts=restarts)
-    start = partial(follow_replication, spark, replay.tables[0], target, f"{work}/checkpoint")
-    replay.run(start)
-    start().awaitTermination()
+    with Replay(spark, [shop.providers(data_dir)], by="arrived_at", starts=restarts) as replay:
+        start = partial(follow_replication, spark, replay.tables[0], target, f"{work}/checkpoint")
+        replay.run(start)
+        start().awaitTermination()
     return target.read().select(*_RECORD, "run_no")
 
 
@@ -83,10 +84,10 @@ def provider_dump_catch_up(spark: SparkSession, data_dir: str, position: int = 4
 def provider_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a versioned provider history from the stream, splicing late changes into closed ranges."""
     work = scratch_path(spark, "provider_history")
-    replay = Replay(spark, [shop.providers(data_dir)], by="arrived_at")
     history = StoredHistory(spark, f"{work}/history", _KEYS)
-    changes = keyed_changes(replay.tables[0].records(spark, streaming=True), _KEYS)
-    replay.run(partial(history.follow, changes, f"{work}/checkpoint"))
+    with Replay(spark, [shop.providers(data_dir)], by="arrived_at") as replay:
+        changes = keyed_changes(replay.tables[0].records(spark, streaming=True), _KEYS)
+        replay.run(partial(history.follow, changes, f"{work}/checkpoint"))
     return history.read()
 
 

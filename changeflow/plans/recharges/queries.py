@@ -63,13 +63,13 @@ def recharge_overcount_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def recharge_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep per-user payment totals up to date from the stream, taking back what changes undo."""
     work = scratch_path(spark, "recharge_totals")
-    replay = Replay(spark, [shop.recharges(data_dir)], by="arrived_at")
-    recharges = replay.tables[0]
     totals = RunningTotals(spark, f"{work}/totals", RECHARGES.keys, group="user_id", amount="price", time="action_time")
-    totals.start_from(recharges.snapshot_changes(spark))
-    changes = decode_changes(recharges.records(spark, streaming=True), RECHARGES)
-    replay.run(partial(totals.follow, changes, f"{work}/checkpoint"))
-    names = {"row_count": "recharge_count", "total": "total_price", "last_time": "last_action_time"}
+    with Replay(spark, [shop.recharges(data_dir)], by="arrived_at") as replay:
+        recharges = replay.tables[0]
+        totals.start_from(recharges.snapshot_changes(spark))
+        changes = decode_changes(recharges.records(spark, streaming=True), RECHARGES)
+        replay.run(partial(totals.follow, changes, f"{work}/checkpoint"))
+        names = {"row_count": "recharge_count", "total": "total_price", "last_time": "last_action_time"}
     return totals.read().withColumnsRenamed(names)
 
 

@@ -112,4 +112,9 @@ def feeds(data_dir: str) -> dict[str, CapturedTable]:
 
 def enrichment(data_dir: str) -> Enrichment:
     """Recharges, enriched with their payers."""
-    return Enrichment(recharges(data_dir), users(data_dir), PAYER, MESSAGE_FIELDS)
+    return enrichment_of(recharges(data_dir), users(data_dir))
+
+
+def enrichment_of(facts: CapturedTable, payers: CapturedTable) -> Enrichment:
+    """The same for recharges and users that are captured elsewhere."""
+    return Enrichment(facts, payers, PAYER, MESSAGE_FIELDS)

@@ -30,9 +30,9 @@ def user_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored user table up to date from the stream; gives its rows and its tombstones."""
     work = scratch_path(spark, "user_state")
-    replay = Replay(spark, [shop.users(data_dir)], by="arrived_at")
     table = KeyedTable(spark, f"{work}/users", USERS.keys)
-    replay.run(partial(follow_table, spark, replay.tables[0], table, f"{work}/checkpoint"))
+    with Replay(spark, [shop.users(data_dir)], by="arrived_at") as replay:
+        replay.run(partial(follow_table, spark, replay.tables[0], table, f"{work}/checkpoint"))
     return table.read().select("user_id", "is_delete", *USERS.attributes, F.col("seq").alias("last_seq"))
 
 

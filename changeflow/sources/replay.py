@@ -22,6 +22,8 @@ from changeflow.storage.files import Folder
 class Replay:
     """The logs of some tables, all raw or all typed alike, cut into the same deliveries.
 
+    Use it in a `with` block, at whose end the copy of the logs is removed.
+
     Args:
         by: `seq` to replay in log order, or `arrived_at` to replay in order of delivery.
         starts: The values of that column at which the second and each later delivery begin.
@@ -47,7 +49,8 @@ class Replay:
             steps = range(1, deliveries) if low is not None else ()
             starts = [low + (high - low + 1) * step // deliveries for step in steps]
 
-        self._folder = Folder(spark, scratch_path(spark, "replay"))
+        self._scratch = Folder(spark, scratch_path(spark, "replay"))
+        self._folder = Folder(spark, self._scratch.create("logs"))
         self._logs = logs
         self._waiting = list(range(len(starts) + 1))
         delivery = sum(((position >= start).cast("int") for start in starts), F.lit(0))
@@ -58,6 +61,12 @@ class Replay:
             for log, table in zip(logs, tables)
         ]
 
+    def __enter__(self) -> "Replay":
+        return self
+
+    def __exit__(self, *_error) -> None:
+        self._scratch.discard("logs")
+
     def deliver(self) -> bool:
         """Hand over the next delivery of every log, which may be empty. False if none was left."""
         if not self._waiting:
@@ -74,3 +83,14 @@ class Replay:
         """After each delivery, start the job from its checkpoint and let it catch up and stop."""
         while self.deliver():
             start_job().awaitTermination()
+
+
+def feed_running(query: StreamingQuery, *replays: Replay) -> None:
+    """Hand a running stream every delivery of some replays, each at its own pace, and then stop it."""
+    try:
+        while any([replay.deliver() for replay in replays]):
+            query.processAllAvailable()
+        # A wait can be ended by a poll that began just before the last delivery, so wait for one more.
+        query.processAllAvailable()
+    finally:
+        query.stop()

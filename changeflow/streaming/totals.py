@@ -56,20 +56,7 @@ class RunningTotals:
         return require_keys(changes, identifiers).select("seq", "is_delete", *identifiers, *self._measured)
 
     def _merge(self, tag: str, changes: DataFrame) -> None:
-        movements = materialize(self._movements(changes, tag))
-        earlier = self._totals.fold(self._totals.stored_changes(of=movements, before=tag))
-        removed, added = F.col("removed_time"), F.col("added_time")
-        lost_latest = (removed >= F.col("last_time")) & (added.isNull() | (added < removed))
-        totals = materialize(
-            movements.join(earlier, self._group, "left").select(
-                self._group,
-                (F.zeroifnull("row_count") + F.col("count_change")).alias("row_count"),
-                (F.zeroifnull("total") + F.col("total_change")).alias("total"),
-                F.greatest("last_time", added).alias("last_time"),
-                (F.zeroifnull("revision") + 1).alias("revision"),
-                lost_latest.alias("_lost_latest"),
-            )
-        )
+        totals = materialize(self._moved_totals(materialize(self._movements(changes, tag)), tag))
         if not (groups := totals.where("_lost_latest").select(self._group)).isEmpty():
             last_time = F.when(F.col("_lost_latest"), F.col("_time")).otherwise(F.col("last_time"))
             totals = totals.join(self._last_times(groups, changes, tag), self._group, "left")
@@ -101,6 +88,19 @@ class RunningTotals:
             )
         )
 
+    def _moved_totals(self, movements: DataFrame, tag: str) -> DataFrame:
+        """The next revision of the groups' totals. Where `_lost_latest` holds, `last_time` may be too late."""
+        earlier = self._totals.fold(self._totals.stored_changes(of=movements, before=tag))
+        removed, added = F.col("removed_time"), F.col("added_time")
+        return movements.join(earlier, self._group, "left").select(
+            self._group,
+            (F.zeroifnull("row_count") + F.col("count_change")).alias("row_count"),
+            (F.zeroifnull("total") + F.col("total_change")).alias("total"),
+            F.greatest("last_time", added).alias("last_time"),
+            (F.zeroifnull("revision") + 1).alias("revision"),
+            ((removed >= F.col("last_time")) & (added.isNull() | (added < removed))).alias("_lost_latest"),
+        )
+
     def _last_times(self, groups: DataFrame, changes: DataFrame, tag: str) -> DataFrame:
         """The greatest time among the rows that `groups` have after the batch."""
         everything = self._facts.stored_changes(before=tag).unionByName(changes)

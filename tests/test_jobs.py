@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from changeflow.jobs.consumers import follow_replica
 from changeflow.jobs.enrichment import Enrichment, backfill_enrichment, follow_enrichment
@@ -19,6 +20,7 @@ from changeflow.sinks.keyed_table import KeyedTable
 from changeflow.sinks.targets import FolderTarget
 from changeflow.sources.captured import CapturedTable, Snapshot
 from changeflow.sources.logs import LogFolder
+from changeflow.spec import Link, TableSpec
 from changeflow.storage import VersionedTable
 from tests.support import add_file, assert_rows, envelope, feed_row, rows_of
 
@@ -102,6 +104,28 @@ def test_a_resumed_enrichment_needs_only_its_checkpoint(spark, job, target, tmp_
     assert_rows(VersionedTable(spark, folders[0]).read(), [("recharge_info", 13, "empty", None)])
 
 
+def test_both_jobs_work_on_other_tables_without_snapshots(spark, tmp_path):
+    def captured(name, columns, keys, required, seq, row):
+        spec = TableSpec("retail", name, StructType.fromDDL(columns), keys, required)
+        log = add_file(tmp_path / name, [feed_row(spec, seq, envelope("c", after=row))])
+        return CapturedTable(spec, LogFolder(log))
+
+    # The columns have everyday names that an operator might be tempted to use for itself.
+    item = {"shop": "north", "key": 4, "image": "a.png", "value": 1.5}
+    sale = {"receipt": "r1", "source": "north", "item_no": 4, "reason": "gift", "message": None}
+    stock = captured("stock", "shop string, key int, image string, value double", ["shop", "key"], [], 1, item)
+    columns = "receipt string, source string, item_no bigint, reason string, message string"
+    sales = captured("sales", columns, ["receipt"], ["source", "item_no"], 2, sale)
+    job = Enrichment(sales, stock, Link(["shop", "key"], "item", ["source", "item_no"]), ["reason", "message", "item"])
+    enriched, replicated = (FolderTarget(spark, str(tmp_path / name)) for name in ("enriched", "replicated"))
+
+    follow_enrichment(spark, job, enriched, f"{tmp_path}/quarantine", f"{tmp_path}/checkpoint").awaitTermination()
+    backfill_replication(spark, stock, replicated)
+    assert json.loads(enriched.read().first().message) == {"reason": "gift", "message": None, "item": item}
+    record = replicated.read().first()
+    assert (record.msg_key, json.loads(record.msg_value)) == ('{"shop":"north","key":4}', item)
+
+
 def test_an_enrichment_that_cannot_be_right_is_refused(job):
     with pytest.raises(ValueError, match="same log position"):
         replace(job, facts=replace(job.facts, snapshot=Snapshot("elsewhere", CUT + 1)))

@@ -5,38 +5,51 @@ from pathlib import Path
 from uuid import uuid4
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
+from pyspark.sql import datasource
 
-from changeflow.plans.shop import USERS
+from changeflow.jobs.replication import follow_replication
+from changeflow.plans.shop import PROVIDERS, USERS
 from changeflow.sinks.targets import FolderTarget, Mirrored, TopicTarget
 from changeflow.sources.captured import CapturedTable, Snapshot
 from changeflow.sources.logs import LogTopic
-from tests.support import assert_rows, frame, minute, rows_of
+from tests.support import assert_rows, envelope, frame, minute, rows_of
 
 SERVERS = "broker.invalid:9092"
 ARRIVAL = minute(0)
 STRAY = '{"source":{"db":"other","table":"stray"}}'
+LIVE = [envelope("c", after={"id": 1, "name": "a"}), STRAY, envelope("d", before={"id": 1})]
 
 
 @pytest.fixture(scope="module")
 def connector(spark):
     """The name of a data source with the Kafka connector's columns, for which a topic is a folder."""
 
-    class Producer(DataSourceWriter):
+    class Producer(datasource.DataSourceWriter):
         def __init__(self, options):
             self.options = dict(options)
 
         def write(self, rows):
             sent = [{**row.asDict(), "headers": {k: v and v.decode() for k, v in row.headers}} for row in rows]
             Path(self.options["topic"], f"{uuid4().hex}.json").write_text(json.dumps([self.options, sent]))
-            return WriterCommitMessage()
+            return datasource.WriterCommitMessage()
 
-    class Consumer(DataSourceReader):
+    class Consumer(datasource.DataSourceReader):
         def read(self, partition):
             for value, topic_partition, offset in [(b"{}", 1, 0), (None, 1, 1), (b"{", 1, 2), (STRAY.encode(), 0, 0)]:
                 yield value, topic_partition, offset, ARRIVAL
 
-    class StandIn(DataSource):
+    class Follower(datasource.SimpleDataSourceStreamReader):
+        def initialOffset(self):
+            return {"offset": 0}
+
+        def read(self, start):
+            end = {"offset": len(LIVE)}
+            return self.readBetweenOffsets(start, end), end
+
+        def readBetweenOffsets(self, start, end):
+            return iter([(LIVE[at].encode(), 0, at, ARRIVAL) for at in range(start["offset"], end["offset"])])
+
+    class StandIn(datasource.DataSource):
         def schema(self):
             return "value binary, partition int, offset bigint, timestamp timestamp"
 
@@ -44,6 +57,9 @@ def connector(spark):
             assert (self.options["subscribe"], self.options["startingOffsets"]) == ("changes", "earliest")
             return Consumer()
 
+        def simpleStreamReader(self, schema):
+            return Follower()
+
         def writer(self, schema, overwrite):
             return Producer(self.options)
 
@@ -82,6 +98,14 @@ def test_a_topic_reads_as_a_feed(spark, connector):
     assert rows_of(feed.dropDuplicates(["seq"]).orderBy("seq").select("db_name", "table_name", "payload")) == expected
 
 
+def test_a_table_is_replicated_from_one_topic_to_another(spark, connector, tmp_path):
+    log = LogTopic(SERVERS, "changes", PROVIDERS.database, PROVIDERS.name, connector=connector)
+    target = TopicTarget(SERVERS, str(tmp_path), connector=connector)
+    follow_replication(spark, CapturedTable(PROVIDERS, log), target, f"{tmp_path}/checkpoint").awaitTermination()
+    sent = [(message["key"], message["value"]) for _, messages in producers(tmp_path) for message in messages]
+    assert sent == [('{"id":1}', '{"id":1,"name":"a","description":null}'), ('{"id":1}', None)]
+
+
 def test_a_database_position_is_refused_as_the_cut_of_a_topic():
     with pytest.raises(ValueError, match="cut -1"):
         CapturedTable(USERS, LogTopic(SERVERS, "changes", "shop", "users"), Snapshot("somewhere", cut=100))
