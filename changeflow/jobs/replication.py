@@ -54,7 +54,7 @@ def follow_replication(
     Records carry the `run_no` of the run that published them.
     """
     run_no, progress = F.lit(begin_run(spark, checkpoint)), Folder(spark, checkpoint)
-    if not progress.has(_SNAPSHOT_DONE):
+    if source.snapshot and not progress.has(_SNAPSHOT_DONE):
         target.publish(_snapshot_records(spark, source, select).withColumn("run_no", run_no), progress / _SNAPSHOT_DONE)
         progress.write_text(_SNAPSHOT_DONE, "")
     records = _log_records(source.typed_records(spark, streaming=True), source, select).withColumn("run_no", run_no)

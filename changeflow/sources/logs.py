@@ -4,7 +4,6 @@ import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +27,6 @@ FEED_SCHEMA = StructType([*_LOG_FIELDS, StructField("payload", StringType())])
 # Room for this many partitions is left between the positions of two consecutive topic offsets.
 _MAX_PARTITIONS = 1 << 16
 
-# By default Spark gives no task less than this many bytes of a file.
-_MIN_SPLIT = 4 << 20
-
 
 def typed_log_schema(spec: TableSpec) -> StructType:
     """The schema of a log whose capture has already typed the row images."""
@@ -107,13 +103,12 @@ def select_tables(log: DataFrame, databases: Sequence[str], tables: Sequence[str
 
 
 def spread_if_small(records: DataFrame) -> DataFrame:
-    """Spread a log by `seq` if its files are too small to occupy every core; else leave it alone.
+    """Spread a log by `seq` if it is read by too few tasks to occupy every core; else leave it alone.
 
     Parsing costs far more than reading. Where `drop_repeats` follows, this shuffle takes the place of
     that one, so a small log is shuffled before it is parsed, and a large one after, when it is narrow.
     """
-    spark, files = records.sparkSession, [] if records.isStreaming else records.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if 0 < len(files) < cores and sum(Folder(spark, unquote(file)).size() for file in files) < cores * _MIN_SPLIT:
-        return records.repartition(cores, "seq")
-    return records
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.isStreaming or records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores, "seq")
