@@ -11,8 +11,17 @@ CHANGE_COLUMNS = ("seq", "op", "is_delete", "row_kind", "arrived_at", "committed
 
 # Further names that operators put beside a table's own columns.
 _WORKING_COLUMNS = (
-    *("db_name", "table_name", "payload", "envelope", "row_image", "image_from", "reject_reason"),
-    *("before_row", "after_row", "dim_seq", "dim_hit"),
+    "db_name",
+    "table_name",
+    "payload",
+    "envelope",
+    "row_image",
+    "image_from",
+    "reject_reason",
+    "before_row",
+    "after_row",
+    "dim_seq",
+    "dim_hit",
 )
 
 _PLAIN_NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)

@@ -25,7 +25,7 @@ def skewed(spark):
         spark.conf.set(name, value)
     key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 5000)
     with tiny_slices(spark, rows=100):
-        yield spark.range(90_000).select(key.alias("key"), F.col("id").alias("seq"))
+        yield spark.range(90_000, numPartitions=8).select(key.alias("key"), F.col("id").alias("seq"))
     for name in settings:
         spark.conf.unset(name)
 
