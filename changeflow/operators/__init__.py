@@ -8,4 +8,7 @@ They pass four shapes of data between them:
 - **changes**: `seq`, `is_delete` and the table's columns. The highest `seq` of a key counts.
 
 `seq` is a change's position in its log and the only true order. Rows equal in `seq` are copies.
+
+Operators that follow a key in order first count and sample their input to find hot keys. Where that
+input is costly to compute, `like` names a cheaper frame whose keys are spread alike.
 """

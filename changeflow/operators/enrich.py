@@ -30,14 +30,13 @@ def keys_named_by(facts: DataFrame, link: Link) -> DataFrame:
     return facts.select(*link.foreign_keys).toDF(*link.on)
 
 
-def enrich_current(facts: DataFrame, dimension: DataFrame, link: Link, like: DataFrame | None = None) -> DataFrame:
+def enrich_current(facts: DataFrame, dimension: DataFrame, link: Link) -> DataFrame:
     """Give every fact the same, current row of its key.
 
     `dimension` holds one change per key, such as a snapshot or the result of `latest_changes`.
-    `like` is a cheaper frame than `facts` in which to measure hot keys.
     """
     lookup = dimension.select(*_keys_as_foreign(facts, link), _change(dimension, link).alias("_found"))
-    hot_keys = HotKeys.measure(facts if like is None else like, link.foreign_keys)
+    hot_keys = HotKeys.measure(facts, link.foreign_keys)
     return _attach(spread_join(facts, lookup, hot_keys, link.spread_by), facts, dimension, link)
 
 
@@ -55,6 +54,7 @@ def enrich_as_of(
     A fact sees the changes of its key up to its own place in the order `by`, and those in `known`
     wherever it stands. The one with the highest `seq` decides, and a tombstone is a miss. Facts and
     changes are sorted together, so the cost is linear however many of both a key has.
+    `like` is a cheaper frame than `facts` in which to measure hot keys.
     """
     timeline = _interleave(facts, dim_changes, link, by, known, like)
     return _attach(_facts_of(timeline.scan(_found=max_so_far(F.col("_change")))), facts, dim_changes, link)

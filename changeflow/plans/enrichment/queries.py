@@ -138,7 +138,9 @@ def enrich_wait_for_user_stream(
     waited = millis_between("arrived_at", "released_at").alias("waited_ms")
     user = [F.when(F.col("dim_hit"), F.col("dim_seq")).alias("user_seq"), "user_info.username", "user_info.status"]
     columns = ["seq", "user_id", "price", "dim_hit", *user, waited]
-    target, lookup = _stream_by_arrival(spark, data_dir, partial(HoldingLookup, patience=patience), columns)
+    # Both feeds arrive on one clock, so either one's progress shows that time has passed for the other.
+    waiting = partial(HoldingLookup, patience=patience, max_lead=0)
+    target, lookup = _stream_by_arrival(spark, data_dir, waiting, columns)
     lookup.release_all()
     return target.read(["seq"])
 

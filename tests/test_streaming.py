@@ -118,6 +118,22 @@ def test_a_waiting_lookup_survives_crashes_and_uneven_paces(spark, users, facts,
     assert_rows(target.read(), enrich_with_wait(*whole, LINK, patience))
 
 
+def test_on_a_shared_clock_a_wait_ends_on_time_but_not_within_an_instant(spark, users, facts, target, checkpoint):
+    lookup = HoldingLookup(spark, LINK, target.publish, checkpoint, "arrived_at", timedelta(minutes=10), max_lead=0)
+
+    def released_after(inbox, rows):
+        inbox.deliver(rows)
+        enrich_stream(facts.stream, users.stream, lookup).awaitTermination()
+        return target.read().select("key", "user.name")
+
+    def payment(key, arrived):
+        return key, minute(arrived), False, key, key, 0
+
+    assert_rows(released_after(facts, [payment(1, 0), payment(2, 0), payment(3, 10)]), [])
+    assert_rows(released_after(users, [(1, minute(10), False, 1, "just in time")]), [])
+    assert_rows(released_after(facts, [payment(4, 21)]), [(1, "just in time"), (2, None), (3, None)])
+
+
 @pytest.mark.parametrize("max_lead, emitted", [(None, []), (10, [(1,)])])
 def test_a_silent_dimension_holds_facts_only_up_to_the_lead(spark, users, facts, target, checkpoint, max_lead, emitted):
     facts.deliver([(seq, minute(0), False, seq, 1, 0) for seq in (1, 10, 20)])
