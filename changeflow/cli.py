@@ -15,6 +15,9 @@ from changeflow.plans.catalog import all_queries
 from changeflow.session import build_session
 from changeflow.sinks.keyed_table import KeyedTable
 from changeflow.sources.database import Database
+from changeflow.sources.logs import LogFolder
+from changeflow.storage import VersionedTable
+from changeflow.streaming.landing import land_feeds
 
 
 def enrich(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -55,6 +58,14 @@ def mirror(spark: SparkSession, arguments: argparse.Namespace) -> None:
     follow_table(spark, source, table, settings["checkpoint"], arguments.interval).awaitTermination()
 
 
+def land(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Land each raw record of some tables once, in a folder per table and day of arrival."""
+    settings = Config(spark, arguments.config).section("land")
+    feeds = {name: build(LogFolder, log).replay_log(spark, streaming=True) for name, log in settings["feeds"].items()}
+    wanted = settings["database"], settings["tables"]
+    land_feeds(feeds, *wanted, settings["path"], settings["checkpoint"], arguments.interval).awaitTermination()
+
+
 def snapshot(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Copy live tables over JDBC, and record the log position from which to follow them."""
     config = Config(spark, arguments.config)
@@ -62,6 +73,14 @@ def snapshot(spark: SparkSession, arguments: argparse.Namespace) -> None:
     database, tables = build(Database, settings["database"]), [config.spec(name) for name in settings["tables"]]
     taken = take_snapshot(spark, database, tables, settings["target"], settings["chunks"])
     print(f"Follow the logs from above position {taken.cut}.")
+    if not taken.exact:
+        print("The tables changed while they were read, so the logs will repeat some changes that the copy holds.")
+
+
+def unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """List the replaced and failed parts of a stored table or feed, which are safe to expire."""
+    for path in VersionedTable(spark, arguments.path).unused_parts():
+        print(path)
 
 
 def query(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -95,16 +114,17 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    for job in (enrich, replicate, mirror):
+    for job in (enrich, replicate, mirror, land):
         command = add(job, epilog="Without an option, handles what is new since the last run and stops.")
         command.add_argument("config", help="the TOML file that describes the job")
         mode = command.add_mutually_exclusive_group()
         mode.add_argument("--interval", help="keep following the logs, with a batch every so often: '30 seconds'")
-        if job is not mirror:
+        if job in (enrich, replicate):
             mode.add_argument("--backfill", action="store_true", help="rebuild the whole feed in one batch run")
         if job is enrich:
             mode.add_argument("--finish", action="store_true", help="publish the held facts once the logs have ended")
     add(snapshot).add_argument("config", help="the TOML file that describes the job")
+    add(unused).add_argument("path", help="the folder of the table or feed")
 
     listing = "\n".join(f"  {name}\n      {_summary(run)}" for name, run in all_queries().items())
     command = add(query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)

@@ -94,9 +94,10 @@ def require_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def apply_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Replace nulls with the table's defaults."""
+    # Unlike `coalesce`, this leaves the columns nullable, which Arrow needs of the fields of a null struct.
     return rows.withColumns(
         {
-            name: F.coalesce(F.col(name), F.lit(value).cast(spec.schema[name].dataType))
+            name: F.when(F.isnull(name), F.lit(value).cast(spec.schema[name].dataType)).otherwise(F.col(name))
             for name, value in spec.defaults.items()
         }
     )

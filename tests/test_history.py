@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from changeflow.operators import history, state
 from changeflow.operators.compare import diff_snapshots, reconcile
+from changeflow.operators.decode import apply_defaults
 from changeflow.operators.ordering import overtaken_changes
+from changeflow.plans.shop import USERS
 from tests.support import assert_rows, frame, minute
 
 KEYS = ["id"]
@@ -46,6 +48,13 @@ def test_net_changes_skip_keys_that_end_as_they_began(changes):
     assert_rows(state.net_changes(changes, KEYS, 2, 5), [(1, "d", ("a",), None, 2), (2, "c", None, ("x",), 1)])
 
 
+def test_an_absent_row_with_a_defaulted_column_converts_to_arrow_in_a_utc_session(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "UTC")
+    created = frame(session, [(1, False, 1, None)], "seq bigint, is_delete boolean, user_id bigint, status int")
+    assert_rows(state.net_changes(apply_defaults(created, USERS), USERS.keys, 0, 1), [(1, "c", None, (0,), 1)])
+
+
 def test_a_repeated_row_opens_no_version_but_a_return_does(changes):
     of_first_key = [(1, 1, 1, 3, False, "a"), (1, 2, 3, 5, False, None), (1, 3, 8, None, True, None)]
     assert_rows(history.version_history(changes, KEYS), [*of_first_key, (2, 1, 4, 6, False, "x")])
