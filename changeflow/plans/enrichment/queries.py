@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.concurrency import in_parallel
 from changeflow.functions.rows import bare_changes
 from changeflow.functions.times import millis_between
 from changeflow.jobs.enrichment import (
@@ -24,7 +25,7 @@ from changeflow.plans import shop
 from changeflow.plans.shop import PAYER, RECHARGES, USERS
 from changeflow.sinks.targets import FolderTarget, Mirrored, TopicTarget
 from changeflow.sources.replay import Replay, feed_running
-from changeflow.storage import VersionedTable, scratch_path
+from changeflow.storage import VersionedTable, materialize, scratch_path
 from changeflow.streaming.enrich import HoldingLookup, StreamingLookup, enrich_stream
 from changeflow.streaming.view import EnrichedView
 
@@ -110,8 +111,12 @@ def recharge_enrichment_aligned_stream(spark: SparkSession, data_dir: str) -> Da
 
 def enrich_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recharge change with its user's current row, for when history does not matter."""
-    users = latest_changes(shop.users(data_dir).changes(spark), USERS.keys)
-    enriched = enrich.enrich_current(shop.recharges(data_dir).stored_changes(spark), users, PAYER)
+    latest = latest_changes(shop.users(data_dir).changes(spark), USERS.keys)
+    # Storing the users tells Spark their true size before it decides whether to shuffle the recharges.
+    recharges, users = in_parallel(
+        spark, partial(shop.recharges(data_dir).stored_changes, spark), partial(materialize, latest)
+    )
+    enriched = enrich.enrich_current(recharges, users, PAYER)
     return enriched.select("seq", _recharge_id(), "op", "user_id", "dim_hit", *_USER, *_PAYMENT)
 
 

@@ -24,7 +24,7 @@ class DayFolders:
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of `rows`, which have no repeats among themselves, that the table does not hold now."""
-        days = ",".join(str(day) for day, in rows.select("arrival_date").distinct().collect())
+        days = ",".join(str(row.arrival_date) for row in rows.select("arrival_date").distinct().collect())
         outer_levels = "*/" * (len(self._partition_by) - 1)
         folders = self._folder.glob(f"{outer_levels}arrival_date={{{days}}}") if days else []
         if not folders:

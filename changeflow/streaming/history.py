@@ -49,6 +49,7 @@ class StoredHistory:
         return upserts.select(*leading, *upserts.drop(*leading).columns).withColumnRenamed("seq", "valid_from_seq")
 
     def _affected_ranges(self, changes: DataFrame, tag: str | None) -> DataFrame:
+        # Superseded versions need not be folded away: whatever end they are given loses to the true one.
         stored = self._ranges.stored_changes(before=tag)
         earliest = changes.groupBy(self._keys).agg(F.min("seq").alias("_earliest"))
         touched = spread_join(stored, earliest, HotKeys.measure(stored, self._keys), ["seq"], "inner")
