@@ -5,25 +5,22 @@ each its place, and `assemble_sequences` joins them into the sequences that a tr
 """
 
 import math
-from array import array
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from changeflow.llm.encoding import ID_TYPE, BatchEncoder
 from changeflow.llm.support.arrays import list_array, runs, text_slices, whole_groups
 from changeflow.llm.support.frames import hot_keys, unpack_rows, use_every_core
 from changeflow.storage import materialize
 
-_ID_BYTES = 4
-_SLICE_BYTES = 4 << 20
-_CACHED_WORDS = 1_000_000
-_LONGEST_CACHED_WORD = 48
-_WHITE_SPACE_PROBE = " It's 12 words,\tor\nso:\r\n\x0bsplit\x0cin  every \u0301way . "
+_ENCODED_BYTES = 40 << 20
+_RETURNED_BYTES = 4 << 20
 _PIECES = pa.schema(
     [*((name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens")), ("ids", pa.binary())]
 )
@@ -47,20 +44,20 @@ def cut_documents(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = _encoder(definition), _as_bytes([end_id])
-        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], _SLICE_BYTES)):
-            pieces = []
-            for doc_id, text in zip(rows["id"].to_pylist(), rows["text"].to_pylist()):
-                ids = encode(text or b"") + end
-                tokens = len(ids) // _ID_BYTES
-                for start in range(0, tokens, window):
-                    piece = ids[start * _ID_BYTES : (start + window) * _ID_BYTES]
-                    pieces.append((doc_id, start, len(piece) // _ID_BYTES, tokens, piece))
-            yield pa.record_batch(list(zip(*pieces)), _PIECES)
-
-    texts = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-    return use_every_core(texts).mapInArrow(cut, schema)
+        encode, end, width = BatchEncoder(definition), np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
+        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], _ENCODED_BYTES)):
+            encoded = encode(rows["text"])
+            for part in text_slices(encoded, _RETURNED_BYTES):
+                pieces = []
+                for doc_id, ids in zip(rows["id"][part].to_pylist(), encoded[part].to_pylist()):
+                    ids += end
+                    for at in range(0, len(ids), window * width):
+                        piece = ids[at : at + window * width]
+                        pieces.append((doc_id, at // width, len(piece) // width, len(ids) // width, piece))
+                yield pa.record_batch(list(zip(*pieces)), _PIECES)
+
+    texts = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
+    return use_every_core(texts).mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
 def pack_pieces(pieces: DataFrame, window: int, *, shard_pieces: int = 16_384) -> DataFrame:
@@ -79,7 +76,8 @@ def pack_pieces(pieces: DataFrame, window: int, *, shard_pieces: int = 16_384) -
     shards = max(math.ceil(stored.count() / shard_pieces), 1)
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("length", "descending"), *((name, "ascending") for name in ("doc_id", "start", "piece"))])
+        ties = [(name, "ascending") for name in ("doc_id", "start", "piece")]
+        shard = shard.sort_by([("length", "descending"), *ties])
         windows, offsets = best_fit(shard["length"].to_pylist(), window)
         sequence_ids = np.array(windows) * shards + shard["shard"].to_numpy()
         return pa.table({"piece": shard["piece"], "sequence_id": sequence_ids, "offset": offsets})
@@ -170,40 +168,3 @@ class _OpenWindows:
         while node:
             self._counts[node] += change
             node >>= 1
-
-
-class _WordCache(dict):
-    """The ids of recently seen words. Looking up a new word encodes it."""
-
-    def __init__(self, encode: Callable[[bytes], bytes]):
-        self._encode = encode
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
-        if len(word) <= _LONGEST_CACHED_WORD:
-            if len(self) == _CACHED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-
-def _encoder(definition: str) -> Callable[[bytes], bytes]:
-    """From UTF-8 text to ids. A tokenizer that drops white space sees each distinct word only once."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def whole(text: bytes) -> bytes:
-        return _as_bytes(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
-
-    ids_of_word = _WordCache(whole).__getitem__
-
-    def by_words(text: bytes) -> bytes:
-        return b"".join(map(ids_of_word, text.split()))
-
-    probe = _WHITE_SPACE_PROBE.encode()
-    return by_words if by_words(probe) == whole(probe) else whole
-
-
-def _as_bytes(ids: list[int]) -> bytes:
-    return array("I", ids).tobytes()
