@@ -35,14 +35,15 @@ class Training:
 
     The model is fitted to whole labelled texts, taken in the order of a hash of their ids up to
     `max_documents` and `max_characters`. It may use the `max_features` features that go most clearly
-    with the toxic label, by a G statistic of at least `min_evidence`. `sparsity` is the L1 penalty.
+    with the toxic label, by a G statistic of at least `min_evidence`. `sparsity` is the L1 penalty;
+    at the default, one wrongly labelled document cannot pay for a feature of its own.
     """
 
     max_documents: int = 20_000
     max_characters: int = 200_000_000
     max_features: int = 4_000
-    min_evidence: float = 10.8
-    sparsity: float = 0.3
+    min_evidence: float = 7.9
+    sparsity: float = 0.7
 
 
 @dataclass(frozen=True)
@@ -101,7 +102,9 @@ def train_toxicity_model(
         bags = _bags(examples, features)
 
     owners = np.searchsorted(draws, bags["draw"].to_numpy())
-    weights, base_rate = _fit(bags["features"].combine_chunks(), owners, toxic, len(features), training.sparsity)
+    # Short affixes cost more, so that of features that explain the same labels the most specific is kept.
+    penalties = training.sparsity * np.array([1 + ("-" in name) / len(name) for name in features])
+    weights, base_rate = _fit(bags["features"].combine_chunks(), owners, toxic, penalties)
     return ToxicityModel({name: weight for name, weight in zip(features, weights.tolist()) if weight > 0}, base_rate)
 
 
@@ -212,7 +215,7 @@ def _bags(examples: DataFrame, features: list[str]) -> pa.Table:
 
 
 def _fit(
-    sentences: pa.ListArray, owners: np.ndarray, toxic: np.ndarray, feature_count: int, sparsity: float
+    sentences: pa.ListArray, owners: np.ndarray, toxic: np.ndarray, penalties: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """Maximise the noisy-or likelihood of the labels by projected Adam; return weights and base rate.
 
@@ -220,14 +223,14 @@ def _fit(
     """
     holders, _ = spread_out(sentences.value_lengths().to_numpy())
     features = sentences.flatten().to_numpy()
-    parameters = np.append(np.full(feature_count, 1.0), -3.0)
+    parameters = np.append(np.ones(len(penalties)), -3.0)
     mean, variance = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _FITTING_STEPS + 1):
         evidence, leak = np.bincount(holders, parameters[features], len(owners)), np.exp(parameters[-1])
         hazards = leak + np.bincount(owners, _hazard(evidence), len(toxic))
         by_document = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
         by_sentence = by_document[owners] / (1 + np.exp(-_BIAS - evidence))
-        by_feature = np.bincount(features, by_sentence[holders], feature_count) + sparsity
+        by_feature = np.bincount(features, by_sentence[holders], len(penalties)) + penalties
         gradient = np.append(by_feature, leak * by_document.sum() - 0.5)
 
         mean += 0.1 * (gradient - mean)
