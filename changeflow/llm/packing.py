@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from changeflow.llm.encoding import ID_TYPE, BatchEncoder
 from changeflow.llm.support.arrays import list_array, runs, text_slices, whole_groups
-from changeflow.llm.support.frames import hot_keys, unpack_rows, use_every_core
+from changeflow.llm.support.frames import broadcast_if_small, hot_keys, unpack_rows, use_every_core
 from changeflow.storage import materialize
 
 _ENCODED_BYTES = 40 << 20
@@ -87,7 +87,8 @@ def pack_pieces(pieces: DataFrame, window: int, *, shard_pieces: int = 16_384) -
     shard = F.pmod(F.xxhash64("key", salt), F.lit(shards)).alias("shard")
     lengths = stored.join(repeated, "key", "left").select(shard, "piece", "row.doc_id", "row.start", "row.length")
     places = lengths.groupBy("shard").applyInArrow(pack_shard, "piece bigint, sequence_id bigint, offset bigint")
-    return unpack_rows(stored.join(places, "piece"), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+    placed = stored.join(broadcast_if_small(materialize(places)), "piece")
+    return unpack_rows(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
 def assemble_sequences(packed: DataFrame, window: int, pad_id: int) -> DataFrame:
