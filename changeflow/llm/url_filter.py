@@ -76,7 +76,7 @@ def hyperlinks(pages: DataFrame, *, url_col: str = "url", html_col: str = "html"
     Anchors in comments or scripts do not count, nor do those marked nofollow, sponsored or ugc.
     """
     anchors = F.regexp_extract_all(html_col, F.lit(_ANCHOR_ATTRIBUTES), 1)
-    endorsed = F.filter(anchors, lambda anchor: anchor.contains("//") & ~anchor.rlike(_NOT_ENDORSED))
+    endorsed = F.filter(anchors, lambda anchor: anchor.rlike(_LINKED_HOST) & ~anchor.rlike(_NOT_ENDORSED))
     targets = F.transform(endorsed, lambda anchor: _ascii_lower(F.regexp_extract(anchor, _LINKED_HOST, 1)))
     return pages.select(url_host(F.col(url_col)).alias("source"), F.explode(F.array_distinct(targets)).alias("target"))
 
