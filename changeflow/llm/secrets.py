@@ -74,8 +74,10 @@ class SecretModel:
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """How much likelier a token is as a random string than as an ordinary one, in nats."""
-        ratios = constant(self.ratios, "array<double>")
-        return F.aggregate(_transitions(token), F.lit(0.0), lambda total, step: total + F.get(ratios, step))
+        return bind(
+            constant(self.ratios, "array<double>"),
+            lambda ratios: F.aggregate(_transitions(token), F.lit(0.0), lambda total, step: total + ratios[step]),
+        )
 
     def is_secret(self, token: Column) -> Column:
         """Whether a token passes both thresholds."""
@@ -173,35 +175,41 @@ def redact_secrets(
 
 
 def _spans(text: Column, model: SecretModel) -> Column:
-    found = [_matches(text, pattern, rank, lambda _: F.lit(True)) for rank, pattern in enumerate(PATTERNS)]
-    found.append(_matches(text, CANDIDATES, len(PATTERNS), model.is_secret))
-    return F.transform(
-        F.sort_array(F.concat(*found)),
-        lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
-    )
+    scans = [_scan(text, pattern, lambda _: F.lit(True)) for pattern in PATTERNS]
+    scans.append(_scan(text, CANDIDATES, model.is_secret))
+
+    def located(scan: Column, rank: Column) -> Column:
+        def span(end: Column, length: Column) -> Column:
+            return F.when(length.isNotNull(), _struct(start=end - length, rank=rank, kind=scan["kind"], end=end))
+
+        spans = F.zip_with(running(scan["strides"], operator.add), scan["lengths"], span)
+        return F.when(scan.isNotNull(), F.array_compact(spans)).otherwise(F.array())
 
+    ordered = F.sort_array(F.flatten(F.transform(F.array(*scans), located)))
+    return F.transform(ordered, lambda span: _struct(kind=span["kind"], start=span["start"], end=span["end"]))
 
-def _matches(text: Column, pattern: Pattern, rank: int, accept: Callable[[Column], Column]) -> Column:
-    """The accepted spans of one pattern. Positions are only worked out for the few texts that have any."""
+
+def _scan(text: Column, pattern: Pattern, accept: Callable[[Column], Column]) -> Column:
+    """For a pattern's matches, the `lengths` of the accepted secrets and the `strides` from end to end.
+
+    It is null if none is accepted, so positions are only worked out for the few texts that need them.
+    """
 
     def accepted_length(match: Column) -> Column:
         secret = F.regexp_extract(match, pattern.regex, pattern.group) if pattern.group else match
         return F.when((F.length(secret) >= pattern.min_length) & accept(secret), F.length(secret))
 
-    def span(end: Column, length: Column) -> Column:
-        fields = {"start": end - length, "rank": F.lit(rank), "kind": F.lit(pattern.kind), "end": end}
-        return F.when(length.isNotNull(), F.struct(*(value.alias(name) for name, value in fields.items())))
+    def measured(matches: Column) -> Column:
+        lengths, gaps = F.transform(matches, accepted_length), F.slice(F.split(text, pattern.regex), 1, F.size(matches))
+        strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
+        scan = _struct(kind=F.lit(pattern.kind), lengths=lengths, strides=strides)
+        return F.when(F.array_max(lengths).isNotNull(), scan)
 
-    def locate(matches: Column, lengths: Column) -> Column:
-        gaps = F.slice(F.split(text, pattern.regex), 1, F.size(matches))
-        ends = running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), operator.add)
-        spans = F.filter(F.zip_with(ends, lengths, span), lambda found: found.isNotNull())
-        return F.when(F.array_max(lengths).isNotNull(), spans).otherwise(F.array())
+    return bind(F.regexp_extract_all(text, F.lit(pattern.regex), 0), measured)
 
-    return bind(
-        F.regexp_extract_all(text, F.lit(pattern.regex), 0),
-        lambda matches: bind(F.transform(matches, accepted_length), lambda lengths: locate(matches, lengths)),
-    )
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _masked(text: Column, spans: Column, marker: str) -> Column:
