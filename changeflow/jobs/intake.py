@@ -18,16 +18,14 @@ from changeflow.storage import VersionedTable, materialize, scratch_scope
 def write_whole_feed(spark: SparkSession, tables: Sequence[CapturedTable], target: VersionedTable) -> None:
     """Write the tables' snapshots and the logs above their cuts as one raw feed.
 
-    The snapshots are published as the first part and the logs, in `seq` order, as the second. A reader
-    that goes by file name or by file age therefore meets them in that order.
+    All of it appears in one step. By file name, the snapshots come first and then the logs in `seq` order.
     """
     feeds = {
         table.spec.name: snapshot_then_log(table.snapshot_rows(spark), table.records(spark), table.snapshot.cut)
         for table in tables
     }
     feed = stack(feeds, "table_name")
-    target.replace(feed.where(F.col("from_snapshot")))
-    target.append(feed.where(~F.col("from_snapshot")).orderBy("seq"))
+    target.replace(feed.where("from_snapshot").union(feed.where("NOT from_snapshot").orderBy("seq")))
 
 
 def screen_feeds(spark: SparkSession, feeds: Mapping[str, CapturedTable]) -> DataFrame:
@@ -58,7 +56,7 @@ def quarantine_feeds(
 def replay_quarantine(specs: Mapping[str, TableSpec], quarantine: VersionedTable, recovered: VersionedTable) -> None:
     """Move the rejects of the named feeds that can be repaired to `recovered`, under their own `seq`.
 
-    They are appended there before they leave the quarantine, so a failure can repeat but not lose one.
+    Those not yet there are appended before any leave the quarantine, so a rerun neither repeats nor loses one.
     """
     rejects = quarantine.read()
     tried = {name: try_repair(rejects.where(F.col("feed") == name).drop("feed"), spec) for name, spec in specs.items()}
@@ -66,6 +64,8 @@ def replay_quarantine(specs: Mapping[str, TableSpec], quarantine: VersionedTable
     with scratch_scope(rejects.sparkSession):
         records = materialize(stack(tried, "feed"))
         repaired = records.where(is_repaired).withColumn("payload", F.col("repaired_payload"))
+        if recovered.exists():
+            repaired = repaired.join(recovered.read(), ["feed", "seq"], "left_anti")
         recovered.append(repaired.select("feed", *FEED_SCHEMA.names, "repair"))
         untried = rejects.where(~F.col("feed").isin(list(specs)))
         quarantine.replace(untried.unionByName(records.where(~is_repaired).select(rejects.columns)))

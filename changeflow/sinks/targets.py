@@ -40,9 +40,8 @@ class FolderTarget:
         self._table.append(_in_file_order(records), tag)
 
     def rebuild(self, records: DataFrame) -> None:
-        """Replace the feed, so that each record is in it once. A rerun that changes nothing writes nothing."""
-        if not (self._table.exists() and fingerprint(self._table.read()) == fingerprint(records)):
-            self._table.replace(_in_file_order(records))
+        """Replace the feed, so that each record is in it once. A rerun that changes nothing publishes nothing."""
+        self._table.replace(_in_file_order(records), unless=lambda new: fingerprint(new) == fingerprint(self.read()))
 
     def read(self, identity: Sequence[str] = ()) -> DataFrame:
         """The feed's records. Given the columns that identify one, a redelivered record comes once."""

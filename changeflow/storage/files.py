@@ -1,5 +1,6 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
+import time
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,17 @@ class Folder:
         """The sorted full paths that match a pattern relative to this folder."""
         return sorted(status.getPath().toString() for status in self._files.globStatus(self._at(pattern)) or ())
 
+    def last(self, pattern: str) -> str | None:
+        """The name of the last match of a pattern, without fetching the others."""
+        matches = self._files.globStatus(self._at(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def date_in_order(self, pattern: str) -> None:
+        """Give the matching files modification times that rise with their names, which is how a stream orders them."""
+        paths, now = self.glob(pattern), int(time.time())
+        for second, path in enumerate(paths, now - len(paths)):
+            self._files.setTimes(self._hadoop_path(path), 1000 * second, -1)
+
     def size(self, name: str) -> int:
         """The number of bytes below a subfolder."""
         return self._files.getContentSummary(self._at(name)).getLength()
@@ -59,6 +71,9 @@ class Folder:
             raise FileExistsError(self / destination)
         if not self._files.rename(self._at(source), self._at(destination)):
             raise OSError(f"could not move {self / source} to {self / destination}")
+        if self.created(source):
+            self._created.remove(source)
+            self._created.add(destination)
 
     def create(self, name: str) -> str:
         """Make a new, empty subfolder and return its path. Only such folders can be discarded."""

@@ -2,28 +2,36 @@
 
 import json
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from changeflow.storage.files import Folder
 
-_PART_PREFIX = "table_version="
+# Folder names end in a part's number. Spark's readers pass over those that start with an underscore.
+_VISIBLE, _REPLACED, _DRAFT = "table_version=", "_replaced-", "_draft-"
+_DIGITS = 9
 _MARKER = "_COMMIT"
 
 
 @dataclass(frozen=True)
-class Part:
-    """One complete write, as its marker file describes it. `beneath` names the live part before it."""
+class _Version:
+    """The table after one write, as that part's marker describes it. `live` holds ranges of part numbers."""
 
-    name: str
+    number: int
     tag: str | None
-    beneath: str | None
+    live: list[list[int]]
     schema: dict
 
+    @property
+    def parts(self) -> list[int]:
+        """The parts that make up this version, oldest first."""
+        return [part for first, last in self.live for part in range(first, last + 1)]
+
     def is_tagged(self, tag: str | None) -> bool:
         """Whether this is the write of the batch named `tag`."""
         return tag is not None and self.tag == tag
@@ -32,15 +40,16 @@ class Part:
 class VersionedTable:
     """A folder of numbered Parquet parts with a single writer and any number of readers.
 
-    Every write goes to a new part, which counts only once its marker file exists. A failed write
-    therefore leaves the table as it was, and nothing that is there is ever overwritten.
+    A write goes to a hidden draft, and one rename makes it the next part. Replaced parts are hidden
+    just before that, so any Parquet reader, batch or stream, finds only complete and current parts.
 
     A write may carry a tag, such as a micro-batch's. It is skipped if the latest write had the same
     tag, and `read(before=tag)` shows the table without it, so a replayed batch finds the same input
     and changes nothing.
 
-    Replaced parts stay for readers that still use them. Those that this object wrote itself are
-    removed after `retention`; `unused_parts` lists the others for the table's owner to expire.
+    Replaced parts that this object wrote itself are removed after `retention`; `unused_parts` lists
+    the others for the table's owner to expire. A job's own state, which it reads while it replaces it,
+    turns `hide_replaced` off so that no file moves; it must then be read through this class.
     """
 
     def __init__(
@@ -49,13 +58,17 @@ class VersionedTable:
         path: str,
         partition_by: Sequence[str] = (),
         retention: timedelta = timedelta(hours=6),
+        hide_replaced: bool = True,
+        write_options: Mapping[str, str] | None = None,
     ):
-        self.partition_by = list(partition_by)
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._partition_by = list(partition_by)
         self._retention = retention
-        self._replaced_at: dict[str, float] = {}
-        self._last_written: str | None = None
+        self._hide_replaced = hide_replaced
+        self._write_options = write_options or {}
+        self._replaced_at: dict[int, float] = {}
+        self._last_written: _Version | None = None
 
     def exists(self, before: str | None = None) -> bool:
         """Whether any write is complete, leaving out a latest one with the tag `before`."""
@@ -68,78 +81,127 @@ class VersionedTable:
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows, which must have the table's columns."""
         head = self._head()
-        if head is None:
-            self._write(rows, tag, beneath=None)
-        elif {(f.name, f.dataType.simpleString()) for f in StructType.fromJson(head.schema)} != set(rows.dtypes):
+        if head and {(f.name, f.dataType.simpleString()) for f in StructType.fromJson(head.schema)} != set(rows.dtypes):
             raise ValueError(f"{self._folder.path} holds other columns than {rows.schema.simpleString()}")
-        elif not head.is_tagged(tag):
-            self._write(rows, tag, beneath=head.name)
+        self.replace(rows, tag, keep_parts=len(head.parts) if head else 0)
 
-    def replace(self, rows: DataFrame, tag: str | None = None, keep_parts: int = 0) -> None:
-        """Make `rows` the table's content, on top of its oldest `keep_parts` parts."""
-        parts = self.live_parts()
-        if parts and parts[-1].is_tagged(tag):
+    def replace(
+        self,
+        rows: DataFrame,
+        tag: str | None = None,
+        keep_parts: int = 0,
+        unless: Callable[[DataFrame], bool] | None = None,
+    ) -> None:
+        """Make `rows` the table's content, on top of its oldest `keep_parts` parts.
+
+        If the table exists, `unless` is shown the written draft and can have it dropped instead.
+        """
+        head = self._head()
+        if head and head.is_tagged(tag):
             return
+        parts, number = (head.parts, head.number + 1) if head else ([], 1)
+        self._show(parts)
         self._expire()
-        self._write(rows, tag, beneath=parts[keep_parts - 1].name if keep_parts else None)
-        for part in parts[keep_parts:]:
-            if self._folder.created(part.name):
-                self._replaced_at[part.name] = time.monotonic()
-
-    def live_parts(self, before: str | None = None) -> list[Part]:
-        """The parts that make up the table right now, oldest first."""
-        parts = [head] if (head := self._head(before)) else []
-        while parts and parts[-1].beneath:
-            parts.append(self._load(parts[-1].beneath))
-        return parts[::-1]
-
-    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
-        """The rows of some parts."""
+        draft = self._write_draft(rows, number)
+        if head and unless and unless(self._spark.read.schema(rows.schema).parquet(self._folder / draft)):
+            self._folder.discard(draft)
+            return
+        version = _Version(number, tag, _as_ranges([*parts[:keep_parts], number]), rows.schema.jsonValue())
+        self._commit(draft, version, replaced=parts[keep_parts:])
+
+    def live_parts(self, before: str | None = None) -> list[int]:
+        """The parts that make up the table right now, oldest first. One marker lists them all."""
+        return head.parts if (head := self._head(before)) else []
+
+    def read_parts(self, parts: Sequence[int]) -> DataFrame:
+        """The rows of some parts of one version."""
         if not parts:
             raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
-        schema = StructType.fromJson(parts[0].schema)
+        schema = StructType.fromJson(self._load(parts[-1]).schema)
+        if self._is_hidden(parts[-1]):
+            newest = self._spark.read.schema(schema).parquet(self._folder / self._locate(parts[-1]))
+            return (newest.unionByName(self.read_parts(parts[:-1])) if parts[:-1] else newest).select(schema.names)
         reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
-        return reader.parquet(*(self._folder / part.name for part in parts)).select(schema.names)
+        return reader.parquet(*(self._folder / _name(_VISIBLE, part) for part in parts)).select(schema.names)
 
-    def size_of(self, part: Part) -> int:
+    def size_of(self, part: int) -> int:
         """The bytes in a part."""
-        return self._folder.size(part.name)
+        return self._folder.size(self._locate(part))
 
     def unused_parts(self) -> list[str]:
         """Paths of replaced and failed writes that neither a new reader nor a replayed batch needs."""
-        live = self.live_parts()
-        if not live:
+        if not (head := self._head()):
             return []
-        unneeded = set(self._newest_first()) - {part.name for part in live + self.live_parts(before=live[-1].tag)}
-        return [self._folder / name for name in sorted(unneeded) if name < live[-1].name]
-
-    def _write(self, rows: DataFrame, tag: str | None, beneath: str | None) -> None:
-        part = Part(_name_after(next(self._newest_first(), None)), tag, beneath, rows.schema.jsonValue())
-        rows.write.mode("append").partitionBy(*self.partition_by).parquet(self._folder.create(part.name))
-        self._folder.write_text(f"{part.name}/{_MARKER}", json.dumps(asdict(part)))
-        self._last_written = part.name
+        needed = {self._locate(part) for part in head.parts + self.live_parts(before=head.tag)}
+        names = (path.rsplit("/", 1)[1] for path in self._folder.glob(f"{{{_VISIBLE},{_REPLACED},{_DRAFT}}}*"))
+        return [self._folder / name for name in names if name not in needed and _number(name) <= head.number]
+
+    def _write_draft(self, rows: DataFrame, number: int) -> str:
+        draft = _name(f"{_DRAFT}{uuid4().hex}-", number)
+        # Rebalancing gives each folder few files, and still splits a large folder over several tasks.
+        laid_out = rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
+        writer = laid_out.write.mode("append").options(**self._write_options).partitionBy(*self._partition_by)
+        writer.parquet(self._folder.create(draft))
+        return draft
+
+    def _commit(self, draft: str, version: _Version, replaced: Sequence[int]) -> None:
+        self._folder.write_text(f"{draft}/{_MARKER}", json.dumps(asdict(version)))
+        try:
+            # Parts are hidden newest first, so a visible part vouches for all older ones of its version.
+            for part in reversed(replaced if self._hide_replaced else ()):
+                self._folder.move(_name(_VISIBLE, part), _name(_REPLACED, part))
+            self._folder.move(draft, _name(_VISIBLE, version.number))
+        except Exception:
+            self._show(self.live_parts())
+            raise
+        self._last_written = version
+        self._replaced_at |= {part: time.monotonic() for part in replaced if self._folder.created(self._locate(part))}
+
+    def _show(self, parts: Sequence[int]) -> None:
+        """Bring back live parts that a replacement had hidden before it broke off."""
+        if parts and self._is_hidden(parts[-1]):
+            for part in filter(self._is_hidden, parts):
+                self._folder.move(_name(_REPLACED, part), _name(_VISIBLE, part))
 
     def _expire(self) -> None:
-        for name, replaced_at in list(self._replaced_at.items()):
+        for part, replaced_at in list(self._replaced_at.items()):
             if time.monotonic() - replaced_at >= self._retention.total_seconds():
-                self._folder.discard(name)
-                del self._replaced_at[name]
+                self._folder.discard(self._locate(part))
+                del self._replaced_at[part]
 
-    def _newest_first(self) -> Iterator[str]:
+    def _head(self, before: str | None = None) -> _Version | None:
         # The writer seldom looks past its own last part, which spares it listing an ever longer folder.
-        if self._last_written and not self._folder.has(_name_after(self._last_written)):
-            yield self._last_written
-        for path in reversed(self._folder.glob(f"{_PART_PREFIX}*")):
-            yield path.rsplit("/", 1)[1]
+        head = self._last_written
+        if head is None or self._folder.has(self._locate(head.number + 1)):
+            newest = [_number(name) for prefix in (_VISIBLE, _REPLACED) if (name := self._folder.last(f"{prefix}*"))]
+            head = self._load(max(newest)) if newest else None
+        if head and head.is_tagged(before):
+            return self._load(head.number - 1) if head.number > 1 else None
+        return head
+
+    def _load(self, part: int) -> _Version:
+        return _Version(**json.loads(self._folder.read_text(f"{self._locate(part)}/{_MARKER}")))
+
+    def _locate(self, part: int) -> str:
+        return _name(_REPLACED if self._is_hidden(part) else _VISIBLE, part)
+
+    def _is_hidden(self, part: int) -> bool:
+        return self._hide_replaced and self._folder.has(_name(_REPLACED, part))
+
+
+def _name(prefix: str, part: int) -> str:
+    return f"{prefix}{part:0{_DIGITS}d}"
 
-    def _load(self, name: str) -> Part:
-        return Part(**json.loads(self._folder.read_text(f"{name}/{_MARKER}")))
 
-    def _head(self, before: str | None = None) -> Part | None:
-        complete = (self._load(name) for name in self._newest_first() if self._folder.has(f"{name}/{_MARKER}"))
-        return next((part for part in complete if not part.is_tagged(before)), None)
+def _number(name: str) -> int:
+    return int(name[-_DIGITS:])
 
 
-def _name_after(name: str | None) -> str:
-    number = int(name.removeprefix(_PART_PREFIX)) + 1 if name else 1
-    return f"{_PART_PREFIX}{number:09d}"
+def _as_ranges(parts: Sequence[int]) -> list[list[int]]:
+    ranges: list[list[int]] = []
+    for part in parts:
+        if ranges and ranges[-1][1] == part - 1:
+            ranges[-1][1] = part
+        else:
+            ranges.append([part, part])
+    return ranges

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from changeflow.session import build_session
 from changeflow.storage.files import Folder
-from tests.support import tiny_slices
+from tests.support import is_commit, tiny_slices
 
 
 @pytest.fixture(scope="session")
@@ -42,18 +42,18 @@ def run_with_crashes(monkeypatch):
 
     Writes that run beside that one crash just before they commit, so their files are left behind.
     """
-    write_text, permit = Folder.write_text, threading.Semaphore(0)
+    move, permit = Folder.move, threading.Semaphore(0)
 
-    def write_and_crash(folder, name, text):
-        if not name.endswith("_COMMIT"):
-            return write_text(folder, name, text)
+    def commit_and_crash(folder, source, destination):
+        if not is_commit(source, destination):
+            return move(folder, source, destination)
         if permit.acquire(blocking=False):
-            write_text(folder, name, text)
+            move(folder, source, destination)
         raise InjectedFailure()
 
     def run(start_job):
         with monkeypatch.context() as patch:
-            patch.setattr(Folder, "write_text", write_and_crash)
+            patch.setattr(Folder, "move", commit_and_crash)
             for crashes in range(20):
                 permit.acquire(blocking=False)
                 permit.release()

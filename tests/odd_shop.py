@@ -5,13 +5,19 @@ import random
 from datetime import timedelta
 from pathlib import Path
 
+from pyspark.sql.types import LongType, StructField, StructType
+
 from changeflow.plans.shop import PROVIDERS, RECHARGES, SNAPSHOT_CUT, USERS
 from changeflow.sources.logs import FEED_SCHEMA, typed_log_schema
 from tests.support import add_file, minute
 
+_CHUNK_COLUMNS = ("chunk_id", "first_user_id", "last_user_id", "low_seq", "high_seq")
+
 SCHEMAS = {
     "user_info": USERS.schema,
     "user_backup": USERS.schema,
+    "user_chunks": StructType([StructField(name, LongType()) for name in _CHUNK_COLUMNS]),
+    "user_chunk_rows": StructType([*USERS.schema, StructField("chunk_id", LongType())]),
     "recharge_info": RECHARGES.schema,
     "user_feed": FEED_SCHEMA,
     "recharge_feed": FEED_SCHEMA,
@@ -64,6 +70,11 @@ def write_odd_shop(folder: Path, seed: int = 1) -> str:
         "t_provider": [draw.provider(key) for key in draw.sample(range(60), 40)],
         "provider_log": log(draw.provider_change),
     }
+    ranges = [(-(2**63), 1), (35, 2**63 - 1), (7, 7), (9, 8), *((low, low + low % 9) for low in range(4, 25, 2))]
+    lows = [draw.choice(_EDGES[:9]) for _ in ranges]
+    tables["user_chunks"] = [(at, *ranges[at], low, low + at % 2 * SNAPSHOT_CUT // 4) for at, low in enumerate(lows)]
+    read = [(*draw.stored_user(key), at) for at in range(len(ranges) + 1) for key in draw.sample(_USER_IDS, 30)]
+    tables["user_chunk_rows"] = read + read[::3]
     for name, rows in tables.items():
         add_file(folder / f"{name}.parquet", rows, SCHEMAS[name])
     return str(folder)
@@ -109,6 +120,8 @@ class _Draw(random.Random):
             "file": self.mostly(self.choice(["log.999999", "a.b.1000000"]), "log", "log.1x", None),
             "pos": self.mostly(self.randrange(20), "4", None),
             "row": self.randrange(2),
+            "db": spec.database if seq % 23 else None,
+            "table": spec.name if seq % 19 else other.name,
         }
         change = {
             "before": self.mostly(None if op == "c" else make_image(), None, 3),

@@ -19,7 +19,9 @@ from changeflow.operators.skew import MIN_SLICE_ROWS
 from changeflow.sources.logs import FEED_SCHEMA
 from changeflow.spec import TableSpec
 
-SHOP_TABLES = ("user_info", "user_backup", "recharge_info", "user_feed", "recharge_feed", "t_provider", "provider_log")
+SHOP_TABLES = """
+    user_info user_backup user_chunks user_chunk_rows recharge_info user_feed recharge_feed t_provider provider_log
+""".split()
 
 
 def data_dir(scale: str) -> str:
@@ -28,13 +30,29 @@ def data_dir(scale: str) -> str:
 
 
 @contextmanager
-def tiny_slices(spark: SparkSession, rows: int = 3):
-    """Treat keys with only a few rows as hot."""
-    spark.conf.set(MIN_SLICE_ROWS, str(rows))
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Change some session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(MIN_SLICE_ROWS)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def tiny_slices(spark: SparkSession, rows: int = 3):
+    """Treat keys with only a few rows as hot, for the length of a block."""
+    return settings(spark, {MIN_SLICE_ROWS: str(rows)})
+
+
+def is_commit(source: str, destination: str) -> bool:
+    """Whether a rename is the one that makes a table's draft its next part."""
+    return source.startswith("_draft") and destination.startswith("table_version=")
 
 
 def minute(number: float) -> datetime:
