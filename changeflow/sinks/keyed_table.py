@@ -4,11 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from changeflow.operators.state import latest_changes, live_rows
 from changeflow.storage import VersionedTable
 
 _MAX_BROADCAST_KEYS = 2_000_000
+_MAX_POINT_LOOKUPS = 256
+_SMALL_PAGES = {"parquet.page.row.count.limit": "512"}
 
 
 class KeyedTable:
@@ -18,6 +21,9 @@ class KeyedTable:
     change wins wherever it lies, merges may come in any order and any number of times. Beyond
     `max_parts` parts, a merge also folds the newer ones into one, so that a row is rewritten only
     a logarithmic number of times however large the table grows.
+
+    Parts are sorted by `looked_up_by`, the key unless given, and written in small Parquet pages. A
+    lookup of a few keys therefore reads a page per key and part, however large the table is.
     """
 
     def __init__(
@@ -27,11 +33,14 @@ class KeyedTable:
         keys: Sequence[str],
         order: Sequence[Column | str] = ("seq",),
         max_parts: int = 16,
+        looked_up_by: Sequence[str] = (),
     ):
         self.keys = list(keys)
         self._order = order
         self._max_parts = max_parts
-        self._table = VersionedTable(spark, path)
+        self._looked_up_by = list(looked_up_by or keys)
+        self._layout = list(dict.fromkeys([*self._looked_up_by, *keys]))
+        self._table = VersionedTable(spark, path, hide_replaced=False, write_options=_SMALL_PAGES)
 
     def exists(self, before: str | None = None) -> bool:
         """Whether anything has been merged, leaving out a latest merge with the tag `before`."""
@@ -40,7 +49,7 @@ class KeyedTable:
     def start_from(self, changes: DataFrame) -> None:
         """Fill a new table with one change per key, such as a snapshot. An existing table is left alone."""
         if not self.exists():
-            self._table.append(changes)
+            self._table.append(changes.orderBy(self._layout))
 
     def merge(self, changes: DataFrame, tag: str | None = None, fold_first: bool = True) -> None:
         """Apply changes atomically, unless the batch named `tag` is already applied.
@@ -49,25 +58,40 @@ class KeyedTable:
         """
         parts = self._table.live_parts()
         if len(parts) < self._max_parts:
-            self._table.append(self.fold(changes) if fold_first or not parts else changes, tag)
+            added = self.fold(changes) if fold_first or not parts else changes
+            self._table.append(added.sortWithinPartitions(self._layout), tag)
             return
         # The oldest parts stay as long as each is larger than all that came after it.
         sizes = [self._table.size_of(part) for part in parts]
         kept = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(sizes) - 1)
         newer = self._table.read_parts(parts[kept:])
-        self._table.replace(self.fold(newer.unionByName(changes)), tag, keep_parts=kept)
+        self._table.replace(self.fold(newer.unionByName(changes)).orderBy(self._layout), tag, keep_parts=kept)
 
     def fold(self, changes: DataFrame) -> DataFrame:
         """The change that counts for each key."""
         return latest_changes(changes, self.keys, self._order)
 
     def stored_changes(self, of: DataFrame | None = None, before: str | None = None) -> DataFrame:
-        """The parts' changes, not yet folded; with `of`, only those of the keys in that frame.
+        """The parts' changes, not yet folded; with `of`, only those that match it in `looked_up_by`.
 
-        If Spark finds the keys small enough to broadcast, the table is scanned but not shuffled.
+        `of` is measured first, so it should be cheap to read. Its keys, or their range if they are many,
+        prune the scan. Unless it has over two million rows, it is broadcast and the table is not shuffled.
         """
         changes = self._table.read(before)
-        return changes if of is None else changes.join(of.select(self.keys).distinct(), self.keys, "left_semi")
+        if of is None:
+            return changes
+        leading = self._looked_up_by[0]
+        wanted = of.select([F.col(name).try_cast(changes.schema[name].dataType) for name in self._looked_up_by])
+        measures = F.count("*"), F.approx_count_distinct(leading), F.min(leading), F.max(leading)
+        rows, distinct, low, high = wanted.agg(*measures).first()
+        if isinstance(changes.schema[leading].dataType, IntegralType | StringType):
+            if distinct <= _MAX_POINT_LOOKUPS:
+                values = [value for (value,) in wanted.select(leading).distinct().collect()]
+                changes = changes.where(_equals_any(F.col(leading), values))
+            else:
+                changes = changes.where(F.col(leading).between(low, high))
+        wanted = F.broadcast(wanted) if rows <= _MAX_BROADCAST_KEYS else wanted.distinct()
+        return changes.join(wanted, self._looked_up_by, "left_semi").select(changes.columns)
 
     def read(self) -> DataFrame:
         """Every key's latest change, tombstones included.
@@ -90,3 +114,11 @@ class KeyedTable:
     def rows(self) -> DataFrame:
         """The current rows, with the position of their last change as `last_seq`."""
         return live_rows(self.read(), self.keys)
+
+
+def _equals_any(column: Column, values: Sequence) -> Column:
+    """Like `isin`, but as a balanced tree of equalities, since Parquet prunes a long list only by its range."""
+    if len(values) < 2:
+        return column == values[0] if values else F.lit(False)
+    middle = len(values) // 2
+    return _equals_any(column, values[:middle]) | _equals_any(column, values[middle:])

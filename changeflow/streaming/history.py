@@ -25,7 +25,7 @@ class StoredHistory:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self._keys = list(keys)
         shortest = [F.col("valid_to_seq").isNotNull(), F.bitwise_not("valid_to_seq")]
-        self._ranges = KeyedTable(spark, path, [*keys, "seq"], order=shortest)
+        self._ranges = KeyedTable(spark, path, [*keys, "seq"], order=shortest, looked_up_by=keys)
 
     def follow(self, changes: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Keep the history up to date from keyed changes."""
@@ -50,9 +50,9 @@ class StoredHistory:
 
     def _affected_ranges(self, changes: DataFrame, tag: str | None) -> DataFrame:
         # Superseded versions need not be folded away: whatever end they are given loses to the true one.
-        stored = self._ranges.stored_changes(before=tag)
+        end, first = F.col("valid_to_seq"), changes.agg(F.min("seq")).first()[0]
+        stored = materialize(self._ranges.stored_changes(of=changes, before=tag).where(end.isNull() | (end > first)))
         earliest = changes.groupBy(self._keys).agg(F.min("seq").alias("_earliest"))
         touched = spread_join(stored, earliest, HotKeys.measure(stored, self._keys), ["seq"], "inner")
-        end = F.col("valid_to_seq")
         reaching = touched.where(end.isNull() | (end > F.col("_earliest")))
         return reaching.select(*changes.columns, end.alias("_known_end"))

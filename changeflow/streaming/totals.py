@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.concurrency import in_parallel
 from changeflow.operators.decode import require_keys
-from changeflow.operators.skew import HotKeys, spread_join
 from changeflow.operators.totals import total_of
 from changeflow.sinks.keyed_table import KeyedTable
 from changeflow.storage import materialize
@@ -22,6 +21,7 @@ class RunningTotals:
     Before-images are not trusted. The last accepted change of every key is kept instead, and a newer
     one takes back what that had added. Counts and sums thus need only the batch's own keys. A maximum
     cannot be taken back, so a group's rows are read again, but only when it loses the row that held it.
+    For that, the rows' times are also stored by group.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], group: str, amount: str, time: str):
@@ -30,6 +30,8 @@ class RunningTotals:
         self._group = group
         self._measured = [F.col(amount).cast("bigint").alias("_amount"), F.col(time).alias("_time")]
         self._facts = KeyedTable(spark, f"{path}/facts", keys)
+        self._members = list(dict.fromkeys([group, *keys]))
+        self._times = KeyedTable(spark, f"{path}/times", self._members, looked_up_by=[group])
         self._totals = KeyedTable(spark, f"{path}/totals", [group], order=["revision"])
 
     def start_from(self, snapshot: DataFrame) -> None:
@@ -41,7 +43,12 @@ class RunningTotals:
             F.max("_time").alias("last_time"),
             F.lit(0).cast("bigint").alias("revision"),
         )
-        in_parallel(self._spark, partial(self._facts.start_from, facts), partial(self._totals.start_from, totals))
+        in_parallel(
+            self._spark,
+            partial(self._facts.start_from, facts),
+            partial(self._times.start_from, facts.drop("_amount")),
+            partial(self._totals.start_from, totals),
+        )
 
     def follow(self, changes: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Keep started totals up to date from changes that come in any order."""
@@ -52,45 +59,47 @@ class RunningTotals:
         return self._totals.read().where(F.col("row_count") > 0).drop("revision")
 
     def _narrow(self, changes: DataFrame) -> DataFrame:
-        identifiers = list(dict.fromkeys([*self._keys, self._group]))
-        return require_keys(changes, identifiers).select("seq", "is_delete", *identifiers, *self._measured)
+        return require_keys(changes, self._members).select("seq", "is_delete", *self._members, *self._measured)
 
     def _merge(self, tag: str, changes: DataFrame) -> None:
-        totals = materialize(self._moved_totals(materialize(self._movements(changes, tag)), tag))
+        signed = materialize(self._signed_rows(changes, tag))
+        sign = F.col("_sign")
+        # A row that leaves a group, by a delete or for another group, gets a tombstone there.
+        times = signed.groupBy("seq", *self._members).agg(
+            F.every(sign < 0).alias("is_delete"), F.max(F.when(sign > 0, F.col("_time"))).alias("_time")
+        )
+        totals = materialize(self._moved_totals(signed, tag))
         if not (groups := totals.where("_lost_latest").select(self._group)).isEmpty():
             last_time = F.when(F.col("_lost_latest"), F.col("_time")).otherwise(F.col("last_time"))
-            totals = totals.join(self._last_times(groups, changes, tag), self._group, "left")
+            totals = totals.join(self._last_times(groups, times, tag), self._group, "left")
             totals = totals.withColumn("last_time", last_time).drop("_time")
         in_parallel(
             self._spark,
             partial(self._totals.merge, totals.drop("_lost_latest"), tag),
+            partial(self._times.merge, times, tag, fold_first=False),
             partial(self._facts.merge, changes, tag),
         )
 
-    def _movements(self, changes: DataFrame, tag: str) -> DataFrame:
-        """Per group, what the batch's accepted changes add and take back."""
-        row = F.when(~F.col("is_delete"), F.struct(self._group, "_amount", "_time"))
+    def _signed_rows(self, changes: DataFrame, tag: str) -> DataFrame:
+        """The rows that the batch's accepted changes add (`_sign` 1) and take back (-1)."""
+        row = F.when(~F.col("is_delete"), F.struct(*self._members, "_amount", "_time"))
         stored = self._facts.fold(self._facts.stored_changes(of=changes, before=tag))
         old = stored.select(*self._keys, F.col("seq").alias("_old_seq"), row.alias("_old"))
         pairs = self._facts.fold(changes).join(old, self._keys, "left")
         accepted = pairs.where(F.col("_old_seq").isNull() | (F.col("seq") > F.col("_old_seq")))
-        signed = accepted.select(F.explode(F.create_map(F.lit(-1), "_old", F.lit(1), row)).alias("_sign", "_row"))
-        sign, time = F.col("_sign"), F.col("_time")
-        return (
-            signed.where(F.col("_row").isNotNull())
-            .select("_sign", "_row.*")
-            .groupBy(self._group)
-            .agg(
-                F.sum(sign).alias("count_change"),
-                total_of(sign * F.col("_amount")).alias("total_change"),
-                F.max(F.when(sign > 0, time)).alias("added_time"),
-                F.max(F.when(sign < 0, time)).alias("removed_time"),
-            )
-        )
+        both = F.explode(F.create_map(F.lit(-1), "_old", F.lit(1), row)).alias("_sign", "_row")
+        return accepted.select("seq", both).where(F.col("_row").isNotNull()).select("seq", "_sign", "_row.*")
 
-    def _moved_totals(self, movements: DataFrame, tag: str) -> DataFrame:
+    def _moved_totals(self, signed: DataFrame, tag: str) -> DataFrame:
         """The next revision of the groups' totals. Where `_lost_latest` holds, `last_time` may be too late."""
-        earlier = self._totals.fold(self._totals.stored_changes(of=movements, before=tag))
+        sign, time = F.col("_sign"), F.col("_time")
+        movements = signed.groupBy(self._group).agg(
+            F.sum(sign).alias("count_change"),
+            total_of(sign * F.col("_amount")).alias("total_change"),
+            F.max(F.when(sign > 0, time)).alias("added_time"),
+            F.max(F.when(sign < 0, time)).alias("removed_time"),
+        )
+        earlier = self._totals.fold(self._totals.stored_changes(of=signed, before=tag))
         removed, added = F.col("removed_time"), F.col("added_time")
         return movements.join(earlier, self._group, "left").select(
             self._group,
@@ -101,10 +110,7 @@ class RunningTotals:
             ((removed >= F.col("last_time")) & (added.isNull() | (added < removed))).alias("_lost_latest"),
         )
 
-    def _last_times(self, groups: DataFrame, changes: DataFrame, tag: str) -> DataFrame:
+    def _last_times(self, groups: DataFrame, new_times: DataFrame, tag: str) -> DataFrame:
         """The greatest time among the rows that `groups` have after the batch."""
-        everything = self._facts.stored_changes(before=tag).unionByName(changes)
-        hot_groups = HotKeys.measure(everything, [self._group])
-        members = spread_join(everything, groups, hot_groups, self._keys, "left_semi").select(self._keys)
-        current = self._facts.fold(everything.join(materialize(members), self._keys, "left_semi"))
+        current = self._times.fold(self._times.stored_changes(of=groups, before=tag).unionByName(new_times))
         return current.where(~F.col("is_delete")).groupBy(self._group).agg(F.max("_time").alias("_time"))

@@ -13,6 +13,7 @@ from changeflow.operators.decode import require_keys
 from changeflow.operators.enrich import enrich_current, keys_named_by
 from changeflow.sinks.keyed_table import KeyedTable
 from changeflow.spec import Link
+from changeflow.storage import materialize
 from changeflow.streaming.batches import follow_together
 
 
@@ -22,12 +23,13 @@ class EnrichedView:
     A batch writes only the rows that it affects: its own facts joined to the stored dimension, and
     the stored facts joined to its own dimension changes. A stored row is superseded by a newer change
     of its fact or, for the same change, by a newer dimension row, so changes may come in any order.
+    Facts are stored by their foreign key, so only those of the changed dimension rows are read.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], link: Link):
         self._spark = spark
         self._link = link
-        self._facts = KeyedTable(spark, f"{path}/facts", keys)
+        self._facts = KeyedTable(spark, f"{path}/facts", keys, looked_up_by=link.foreign_keys)
         self._dimension = KeyedTable(spark, f"{path}/dimension", link.on)
         self._joined = KeyedTable(spark, f"{path}/joined", keys, order=["seq", "dim_seq"])
 
@@ -54,9 +56,9 @@ class EnrichedView:
     def _merge(self, tag: str, facts: DataFrame, dim_changes: DataFrame) -> None:
         known = self._dimension.stored_changes(of=keys_named_by(facts, self._link), before=tag)
         written = enrich_current(facts, self._dimension.fold(dim_changes.unionByName(known)), self._link)
-        stored = self._facts.stored_changes(before=tag).where(~F.col("is_delete"))
-        revised = enrich_current(stored, self._dimension.fold(dim_changes), self._link)
-        affected = written.unionByName(revised.where(F.col("dim_seq").isNotNull()))
+        changed = dim_changes.select(*self._link.on).toDF(*self._link.foreign_keys)
+        stored = materialize(self._facts.stored_changes(of=changed, before=tag).where(~F.col("is_delete")))
+        affected = written.unionByName(enrich_current(stored, self._dimension.fold(dim_changes), self._link))
         in_parallel(
             self._spark,
             partial(self._joined.merge, affected, tag, fold_first=False),

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from changeflow.concurrency import in_parallel
 from changeflow.sinks.keyed_table import KeyedTable
+from changeflow.sinks.targets import FolderTarget
 from changeflow.storage import VersionedTable, materialize, scratch_path, scratch_scope
 from changeflow.storage.files import Folder
 from changeflow.storage.scratch import shared_folder
-from tests.support import assert_rows, frame
+from changeflow.streaming.batches import follow
+from tests.support import assert_rows, frame, is_commit, rows_of, settings
 
 CHANGES = "seq bigint, is_delete boolean, id int, name string"
 
@@ -82,7 +84,40 @@ def test_a_failed_write_is_never_seen(spark, tmp_path):
     assert_rows(table.read(), [(1,)])
     table.append(numbers(spark, 2))
     assert_rows(VersionedTable(spark, tmp_path).read(), [(1,), (2,)])
-    assert table.unused_parts() == [f"{tmp_path}/table_version=000000002"]
+    assert_rows(spark.read.parquet(str(tmp_path)).select("id"), [(1,), (2,)])
+    assert table.unused_parts() == [str(path) for path in tmp_path.glob("_draft-*")] != []
+
+
+@pytest.mark.parametrize("crash", [RuntimeError, SystemExit])
+def test_a_write_that_dies_just_before_its_commit_shows_to_no_reader(spark, tmp_path, monkeypatch, crash):
+    move, path = Folder.move, str(tmp_path / "table")
+
+    def dying_move(folder, source, destination):
+        if is_commit(source, destination):
+            raise crash()
+        move(folder, source, destination)
+
+    for value in (1, 2):
+        VersionedTable(spark, path).append(numbers(spark, value))
+    with monkeypatch.context() as patch, pytest.raises(crash):
+        patch.setattr(Folder, "move", dying_move)
+        VersionedTable(spark, path).replace(numbers(spark, 9))
+    assert_rows(VersionedTable(spark, path).read(), [(1,), (2,)])
+
+    VersionedTable(spark, path).append(numbers(spark, 3))
+    stream, seen = FolderTarget(spark, path).replay_log(spark, numbers(spark).schema, streaming=True), []
+    follow(stream, lambda batch, _: seen.extend(rows_of(batch)), str(tmp_path / "checkpoint")).awaitTermination()
+    assert_rows(seen, [(1,), (2,), (3,)])
+    assert_rows(spark.read.parquet(path).select("id"), seen)
+
+
+def test_one_marker_lists_all_live_parts(spark, tmp_path, monkeypatch):
+    table, read_text, reads = VersionedTable(spark, tmp_path), Folder.read_text, []
+    for value in range(6):
+        table.append(numbers(spark, value))
+    monkeypatch.setattr(Folder, "read_text", lambda folder, name: reads.append(name) or read_text(folder, name))
+    assert len(VersionedTable(spark, tmp_path).live_parts()) == 6
+    assert len(reads) == 1
 
 
 def test_a_writer_expires_its_own_replaced_parts_and_only_lists_the_others(spark, tmp_path):
@@ -91,7 +126,7 @@ def test_a_writer_expires_its_own_replaced_parts_and_only_lists_the_others(spark
     for value in (2, 3, 4):
         table.replace(numbers(spark, value), f"batch {value}")
     assert sorted(path.name[-1] for path in tmp_path.iterdir()) == ["1", "3", "4"]
-    assert table.unused_parts() == [f"{tmp_path}/table_version=000000001"]
+    assert table.unused_parts() == [f"{tmp_path}/_replaced-000000001"]
     assert_rows(table.read(before="batch 4"), [(3,)])
 
 
@@ -101,6 +136,27 @@ def test_a_rerun_replaces_a_day_even_if_it_is_now_empty(spark, tmp_path):
     table.replace(frame(spark, [(1, "new"), (None, "undated")], "day int, name string"))
     assert_rows(table.read(), [(1, "new"), (None, "undated")])
     assert (tmp_path / "table_version=000000002" / "day=1").is_dir()
+    assert_rows(spark.read.parquet(str(tmp_path)).select("day", "name"), table.read())
+
+
+def test_a_days_files_do_not_grow_with_the_tasks(spark, tmp_path):
+    from_nine_tasks = spark.range(0, 99, 1, 9).selectExpr("id", "id % 3 AS day")
+    VersionedTable(spark, tmp_path, partition_by=["day"]).replace(from_nine_tasks)
+    assert len(list(tmp_path.glob("*/day=*/*.parquet"))) == 3
+
+
+def test_a_small_lookup_costs_the_same_in_ten_times_the_state_and_never_shuffles_it(spark, tmp_path):
+    def rows_read(size):
+        table = KeyedTable(spark, tmp_path / str(size), ["id"])
+        table.start_from(spark.range(size).selectExpr("0L AS seq", f"id * 7919 % {size} AS id"))
+        with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            found = table.stored_changes(of=numbers(spark, *range(0, size, size // 20)))
+            assert len(found.collect()) == 20
+        plan = found._jdf.queryExecution().executedPlan()
+        assert "hashpartitioning" not in plan.toString()
+        return plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    assert rows_read(500_000) <= 1.1 * rows_read(50_000) < 15_000
 
 
 def test_merges_in_any_order_give_the_latest_state_and_keep_few_parts(spark, tmp_path):
