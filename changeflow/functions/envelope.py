@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from changeflow.functions.json_values import read_id, read_text, read_time
+from changeflow.functions.oversized import within_parser_limits
 
 # The op codes of a change: snapshot read, create, update and delete.
 READ, CREATE, UPDATE, DELETE = "r", "c", "u", "d"
@@ -18,11 +19,10 @@ READ, CREATE, UPDATE, DELETE = "r", "c", "u", "d"
 _FILE_NUMBER = r"\.([0-9]{1,18})\z"
 
 
-def parse_envelope(payload: Column) -> Column:
-    """Parse a payload. The result can be trusted only where `is_whole` holds."""
-    return F.try_parse_json(
-        F.concat(F.lit("["), payload, F.lit(","), F.xxhash64(payload).cast("string"), F.lit("]"))
-    )
+def envelope_text(payload: Column) -> Column:
+    """The JSON to parse for a payload. The result can be trusted only where `is_whole` holds."""
+    checksum = F.xxhash64(payload).cast("string")
+    return F.concat(F.lit("["), within_parser_limits(payload), F.lit(","), checksum, F.lit("]"))
 
 
 def is_whole(envelope: Column, payload: Column) -> Column:
@@ -40,6 +40,11 @@ def commit_time(envelope: Column) -> Column:
     return read_time(part(envelope, "source", "ts_ms"))
 
 
+def source_table(envelope: Column) -> dict[str, Column]:
+    """The database and table that an envelope says it comes from."""
+    return {f"{name}_name": read_text(part(envelope, "source", name)) for name in ("db", "table")}
+
+
 def log_coordinates(envelope: Column) -> dict[str, Column]:
     """A change's place in the source's log: file number, offset in the file, and row in the event."""
     file_name = read_text(part(envelope, "source", "file"))

@@ -4,9 +4,13 @@ A SQL null stands for a missing field and a variant null for JSON's `null`. No r
 a value that does not fit becomes null or the stated fallback.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType, TimestampType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StringType, TimestampType
+
+from changeflow.functions.oversized import CHUNK_MARK, NUMBER_MARK
 
 # The text forms that are accepted for identifiers, integers and times (yyyy-MM-dd HH:mm:ss).
 _ID_TEXT = r"\A[+-]?[0-9]+\z"
@@ -16,6 +20,22 @@ _TIME_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z
 # The first and last epoch millisecond of the years 1 to 9999.
 _EARLIEST_MS = -62_135_596_800_000
 _LATEST_MS = 253_402_300_799_999
+_DAY_MS = 86_400_000
+
+
+class Inspected(NamedTuple):
+    """A value with its kind and its text. Readers use both often, so a caller may store them in columns first."""
+
+    value: Column
+    kind: Column
+    text: Column
+
+
+def inspected(value: Column | Inspected) -> Inspected:
+    """A value with the expressions for its kind and text."""
+    if isinstance(value, Inspected):
+        return value
+    return Inspected(value, F.schema_of_variant(value), value.try_cast("string"))
 
 
 def member(value: Column, name: str) -> Column:
@@ -38,74 +58,122 @@ def is_object(value: Column) -> Column:
     return value.try_cast("struct<>").isNotNull()
 
 
-def json_type(value: Column) -> Column:
+def json_type(value: Column | Inspected) -> Column:
     """One of string, number, boolean, object, array, null and missing."""
-    kind = F.schema_of_variant(value)
+    value, kind, text = inspected(value)
     return (
         F.when(value.isNull(), "missing")
-        .when(kind == "STRING", "string")
-        .when(_is_number(kind), "number")
+        .when(_is_number(kind) | text.startswith(NUMBER_MARK), "number")
+        .when((kind == "STRING") | _is_chunked(text), "string")
         .when(kind == "VOID", "null")
         .otherwise(F.lower(F.substring_index(kind, "<", 1)))
     )
 
 
-def read_id(value: Column, data_type: DataType | str = "bigint") -> Column:
+def read_id(value: Column | Inspected, data_type: DataType | str = "bigint") -> Column:
     """A JSON integer, or signed digits in a string. Identifiers are never truncated or defaulted."""
-    kind = F.schema_of_variant(value)
-    is_digits = (kind == "STRING") & value.try_cast("string").rlike(_ID_TEXT)
-    return F.when((kind == "BIGINT") | is_digits, value.try_cast(data_type))
+    value, kind, text = inspected(value)
+    return F.when((kind == "BIGINT") | ((kind == "STRING") & text.rlike(_ID_TEXT)), value.try_cast(data_type))
 
 
-def read_integer(value: Column, data_type: DataType | str = "int") -> Column:
+def read_integer(value: Column | Inspected, data_type: DataType | str = "int") -> Column:
     """A number or decimal text, truncated. `true` is 1, other values are 0, and overflow is null."""
-    kind, text = F.schema_of_variant(value), value.try_cast("string")
-    is_decimal_text = (kind == "STRING") & text.rlike(_INTEGER_TEXT)
+    value, kind, text = inspected(value)
     return (
         F.when(_is_number(kind) | kind.isin("BOOLEAN", "VOID"), value.try_cast(data_type))
-        .when(is_decimal_text, F.substring_index(text, ".", 1).try_cast(data_type))
+        .when(text.rlike(_INTEGER_TEXT), F.substring_index(text, ".", 1).try_cast(data_type))
+        .when(text.startswith(NUMBER_MARK), _long_number(text, data_type))
         .when(value.isNotNull(), F.lit(0).cast(data_type))
     )
 
 
-def read_time(value: Column, zone: str = "UTC") -> Column:
+def read_time(value: Column | Inspected, zone: str = "UTC") -> Column:
     """A number of epoch milliseconds, or `yyyy-MM-dd HH:mm:ss` on the clock of `zone`.
 
     Anything else is null, as are impossible dates and years outside 1 to 9999.
     """
-    text = value.try_cast("string")
-    millis = F.coalesce(
-        F.when(_is_number(F.schema_of_variant(value)), value.try_cast("bigint")),
-        F.when(text.rlike(_TIME_TEXT), F.unix_millis(F.concat(text, F.lit(f" {zone}")).try_cast(TimestampType()))),
+    value, kind, text = inspected(value)
+    millis = (
+        F.when(_is_number(kind), value.try_cast("bigint"))
+        .when(text.rlike(_TIME_TEXT), F.unix_millis(F.concat(text, F.lit(f" {zone}")).try_cast(TimestampType())))
+        .when(text.startswith(NUMBER_MARK), _long_number(text, "bigint"))
     )
     return F.when(millis.between(_EARLIEST_MS, _LATEST_MS), F.timestamp_millis(millis))
 
 
-def read_text(value: Column) -> Column:
+def read_text(value: Column | Inspected) -> Column:
     """A string as it stands, a number or boolean as its text, and an object or array as ''."""
-    kind, text = F.schema_of_variant(value), value.try_cast("string")
+    value, kind, text = inspected(value)
     # A variant drops trailing zeros, but a whole decimal that fits 64 bits was written with a fraction.
     lost_fraction = kind.like("DECIMAL(%,0)") & value.try_cast("bigint").isNotNull()
     return (
-        F.when(kind == "STRING", text)
+        F.when(text.startswith(NUMBER_MARK), _unmarked(text))
+        .when(kind == "STRING", text)
+        .when(_is_chunked(text), F.replace(F.array_join(value.try_cast("array<string>"), ""), F.lit(CHUNK_MARK)))
         .when(kind.endswith(">"), "")
         .when(lost_fraction, F.concat(text, F.lit(".0")))
         .otherwise(text)
     )
 
 
-def read_value(value: Column, data_type: DataType, *, is_id: bool = False, zone: str = "UTC") -> Column:
+def read_date(value: Column | Inspected) -> Column:
+    """A whole number of days since 1970, or a date as text. Years outside 1 to 9999 are null."""
+    value, kind, _ = inspected(value)
+    days = F.when(kind == "BIGINT", value.try_cast("int")).otherwise(F.unix_date(value.try_cast("date")))
+    return F.when(days.between(_EARLIEST_MS // _DAY_MS, _LATEST_MS // _DAY_MS), F.date_from_unix_date(days))
+
+
+def read_binary_decimal(value: Column | Inspected, data_type: DecimalType) -> Column:
+    """A number, or base64 of the unscaled value in two's complement, as captures write decimals of up to 18 digits."""
+    value, kind, text = inspected(value)
+    digits = F.hex(F.try_to_binary(text, F.lit("base64")))
+    extended = F.lpad(digits, 16, F.when(digits >= "8", "F").otherwise("0"))
+    unscaled = F.when(F.length(digits).between(2, 16), F.conv(extended, 16, -10))
+    decoded = F.concat(unscaled, F.lit(f"E-{data_type.scale}")).try_cast(data_type)
+    return F.when(kind == "STRING", decoded).otherwise(value.try_cast(data_type))
+
+
+def read_value(value: Column | Inspected, data_type: DataType, *, is_id: bool = False, zone: str = "UTC") -> Column:
     """Read a value by the rule for its column's type. Types without a rule use Spark's own cast."""
+    found = inspected(value)
     if isinstance(data_type, IntegralType):
-        return read_id(value, data_type) if is_id else read_integer(value, data_type)
+        return read_id(found, data_type) if is_id else read_integer(found, data_type)
     if isinstance(data_type, TimestampType):
-        return read_time(value, zone)
+        return read_time(found, zone)
+    if isinstance(data_type, DateType):
+        return read_date(found)
     if isinstance(data_type, StringType):
-        if is_id:
-            return F.when(F.schema_of_variant(value).isin("STRING", "BIGINT"), value.try_cast("string"))
-        return read_text(value)
-    return value.try_cast(data_type)
+        return F.when(found.kind.isin("STRING", "BIGINT"), _unmarked(found.text)) if is_id else read_text(found)
+    return found.value.try_cast(data_type)
+
+
+def why_unreadable(value: Column | Inspected, result: Column, data_type: DataType, *, is_id: bool = False) -> Column:
+    """Why `read_value` gave null, zero or the empty string as its `result` for a value; null if it read it."""
+    value, kind, text = inspected(value)
+    is_lost = text.isNotNull() & result.isNull()
+    if is_id:
+        return F.when(is_lost, "bad_id")
+    if isinstance(data_type, IntegralType):
+        is_numeric = _is_number(kind) | (kind == "BOOLEAN") | text.rlike(_INTEGER_TEXT) | text.startswith(NUMBER_MARK)
+        return F.when(is_lost, "overflow").when(~is_numeric, "not_a_number")
+    if isinstance(data_type, StringType):
+        return F.when(kind.endswith(">") & ~_is_chunked(text), "not_text")
+    return F.when(is_lost, "bad_time" if isinstance(data_type, TimestampType | DateType) else "bad_value")
 
 
 def _is_number(kind: Column) -> Column:
     return kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+
+
+def _is_chunked(text: Column) -> Column:
+    return text.startswith(f'["{CHUNK_MARK}"')
+
+
+def _unmarked(text: Column) -> Column:
+    return F.substring_index(text, NUMBER_MARK, -1)
+
+
+def _long_number(text: Column, data_type: DataType | str) -> Column:
+    digits = _unmarked(text)
+    whole = F.substring_index(digits, ".", 1).try_cast(data_type)
+    return F.when(digits.rlike("[eE]"), digits.try_cast("double").try_cast(data_type)).otherwise(whole)

@@ -4,10 +4,22 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
-
-from changeflow.functions.envelope import CREATE, DELETE, is_whole, parse_envelope, part
-from changeflow.functions.json_values import is_object, is_present, member, members, read_text, read_value
+from pyspark.sql.types import DecimalType, StructField
+
+from changeflow.functions.envelope import CREATE, DELETE, envelope_text, is_whole, part
+from changeflow.functions.json_values import (
+    Inspected,
+    inspected,
+    is_object,
+    is_present,
+    member,
+    members,
+    read_binary_decimal,
+    read_text,
+    read_value,
+    why_unreadable,
+)
+from changeflow.functions.oversized import json_text
 from changeflow.functions.rows import all_of, attribute_columns, computed_once, names_where
 from changeflow.spec import CHANGE_COLUMNS, Link, TableSpec
 
@@ -17,13 +29,11 @@ def parse_payloads(feed: DataFrame) -> DataFrame:
     # Of a repeated field name the last counts. Spark offers this only as a session setting.
     feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     envelope, payload = F.col("envelope"), F.col("payload")
-    return (
-        feed.withColumn("envelope", parse_envelope(payload))
-        .withColumn("envelope", F.when(is_whole(envelope, payload), envelope))
-        .withColumn("op", part(envelope, "op"))
-        .withColumn("op", F.coalesce(read_text(F.col("op")), F.lit(CREATE)))
-        .transform(computed_once, "envelope", "op")
-    )
+    parsed = feed.withColumn("envelope", F.try_parse_json(envelope_text(payload)))
+    parsed = parsed.withColumn("envelope", F.when(is_whole(envelope, payload), envelope))
+    rows, values, working = _inspect_once(parsed, {"op": part(envelope, "op")})
+    rows = rows.withColumn("op", F.coalesce(read_text(values["op"]), F.lit(CREATE)))
+    return computed_once(rows.drop(*working), "envelope", "op")
 
 
 def unwrap_changes(feed: DataFrame) -> DataFrame:
@@ -53,15 +63,17 @@ def describe_images(unwrapped: DataFrame) -> DataFrame:
         "seq",
         "op",
         "image_from",
-        F.to_json("row_image").alias("image"),
+        json_text(F.col("row_image")).alias("image"),
         F.coalesce(names, F.array()).alias("field_names"),
     )
 
 
-def read_column(value: Column, spec: TableSpec, name: str) -> Column:
+def read_column(value: Column | Inspected, spec: TableSpec, name: str) -> Column:
     """Read a JSON value by the rule for one of a table's columns."""
-    is_id = name in spec.keys or name in spec.required
-    return read_value(value, spec.schema[name].dataType, is_id=is_id, zone=spec.zone)
+    data_type = spec.schema[name].dataType
+    if spec.binary_decimals and isinstance(data_type, DecimalType):
+        return read_binary_decimal(value, data_type)
+    return read_value(value, data_type, is_id=_is_id(spec, name), zone=spec.zone)
 
 
 def conform_table(
@@ -70,16 +82,22 @@ def conform_table(
     """Add the table's typed columns, read from the loosely typed variant column `row_image`.
 
     Extra fields are ignored, missing ones are null, and a bad value never drops its row. With
-    `report_losses`, `lost_fields` names the fields that had a value which could not be kept.
+    `report_losses`, `lost_fields` names the fields whose value became null, and `unreadable` lists those
+    and the ones that became zero or empty, each with its `field`, a `reason` and its `raw_value` as JSON.
     """
     names = {name: (renames or {}).get(name, name) for name in spec.columns}
-    raw = {name: f"_json_{name}" for name in names}
-    rows = images.withColumns({raw[name]: member(F.col("row_image"), name) for name in names})
-    rows = rows.withColumns({names[name]: read_column(F.col(raw[name]), spec, name) for name in names})
+    rows, values, working = _inspect_once(images, {name: member(F.col("row_image"), name) for name in names})
+    rows = rows.withColumns({names[name]: read_column(values[name], spec, name) for name in names})
+
+    def notice(name: str) -> Column:
+        reason = why_unreadable(values[name], F.col(names[name]), spec.schema[name].dataType, is_id=_is_id(spec, name))
+        entry = F.lit(name).alias("field"), reason.alias("reason"), json_text(values[name].value).alias("raw_value")
+        return F.when(reason.isNotNull(), F.array(F.struct(*entry))).otherwise(F.array())
+
     if report_losses:
-        lost = {name: is_present(F.col(raw[name])) & F.col(names[name]).isNull() for name in names}
-        rows = rows.withColumn("lost_fields", names_where(lost))
-    return rows.drop(*raw.values())
+        lost = {name: is_present(values[name].value) & F.col(names[name]).isNull() for name in names}
+        rows = rows.withColumns({"lost_fields": names_where(lost), "unreadable": F.concat(*map(notice, names))})
+    return rows.drop(*working)
 
 
 def has_keys(keys: Sequence[str]) -> Column:
@@ -109,10 +127,11 @@ def mark_tombstones(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return changes.withColumns({name: F.when(is_upsert, F.col(name)) for name in attribute_columns(changes, keys)})
 
 
-def decode_records(feed: DataFrame, spec: TableSpec) -> DataFrame:
+def decode_records(feed: DataFrame, spec: TableSpec, *, report_losses: bool = False) -> DataFrame:
     """Every record, good or bad, with its envelope, image, `is_delete` and the table's columns."""
-    typed = conform_table(unwrap_changes(feed), spec).withColumn("is_delete", F.col("op") == DELETE)
-    return computed_once(typed, *spec.required)
+    typed = conform_table(unwrap_changes(feed), spec, report_losses=report_losses)
+    filtered_on = [*spec.required, "unreadable"] if report_losses else spec.required
+    return computed_once(typed.withColumn("is_delete", F.col("op") == DELETE), *filtered_on)
 
 
 def valid_records(feed: DataFrame, spec: TableSpec) -> DataFrame:
@@ -152,3 +171,16 @@ def decode_facts(feed: DataFrame, spec: TableSpec, dimension: TableSpec, link: L
 def drop_repeats(changes: DataFrame, *within: str) -> DataFrame:
     """Keep one copy of each `seq`. Copies are dropped before the shuffle too, however many there are."""
     return changes.dropDuplicates(["seq", *within])
+
+
+def _is_id(spec: TableSpec, name: str) -> bool:
+    return name in spec.keys or name in spec.required
+
+
+def _inspect_once(rows: DataFrame, values: Mapping[str, Column]) -> tuple[DataFrame, dict[str, Inspected], list[str]]:
+    """Put each named value, its kind and its text into working columns; also return those, and their names."""
+    working = {name: [f"_{facet}_{name}" for facet in Inspected._fields] for name in values}
+    rows = rows.withColumns({working[name][0]: value for name, value in values.items()})
+    facets = (zip(names[1:], inspected(F.col(names[0]))[1:]) for names in working.values())
+    rows = rows.withColumns({name: facet for pairs in facets for name, facet in pairs})
+    return rows, {name: Inspected(*map(F.col, working[name])) for name in values}, sum(working.values(), [])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.json_values import json_type, members
+from changeflow.functions.oversized import may_be_oversized
 from changeflow.functions.times import utc_date
 from changeflow.operators.decode import decode_records, drop_repeats, has_keys
 from changeflow.spec import Constraints, TableSpec
@@ -15,9 +16,11 @@ def field_census(records: DataFrame, spec: TableSpec) -> DataFrame:
     A declared field that an image lacks has the type `missing`. Images are grouped by their shape
     first, so only one image per shape is taken apart.
     """
+    # An oversized value is held as another type, so such an image may not stand for others of its shape.
+    apart = F.when(may_be_oversized(F.col("payload")), F.col("seq")).alias("apart")
     shapes = (
-        drop_repeats(records.select("seq", "row_image"))
-        .groupBy(F.schema_of_variant("row_image"))
+        drop_repeats(records.select("seq", "row_image", apart))
+        .groupBy(F.schema_of_variant("row_image"), "apart")
         .agg(
             F.first("row_image").alias("row_image"),
             F.count("*").alias("change_count"),

@@ -1,5 +1,7 @@
 """Bad records: why they are set aside, and which of them can be recovered."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from changeflow.spec import TableSpec
 _JSON_WHITE_SPACE = " \t\r\n"
 
 
-def screen_records(feed: DataFrame, spec: TableSpec) -> DataFrame:
+def screen_records(feed: DataFrame, spec: TableSpec, *, report_losses: bool = False) -> DataFrame:
     """Decode every record and add its `reject_reason`, which is null for a valid change.
 
     The reason is the first that fits: `empty` (null, blank or JSON's null), `malformed`,
@@ -27,7 +29,8 @@ def screen_records(feed: DataFrame, spec: TableSpec) -> DataFrame:
         .when(all_of(is_present(member(image, name)) for name in spec.required), "bad_key")
         .otherwise("missing_key")
     )
-    return computed_once(decode_records(feed, spec).withColumn("reject_reason", reason), "reject_reason")
+    records = decode_records(feed, spec, report_losses=report_losses)
+    return computed_once(records.withColumn("reject_reason", reason), "reject_reason")
 
 
 def is_rejected() -> Column:
@@ -35,19 +38,26 @@ def is_rejected() -> Column:
     return F.col("reject_reason").isNotNull()
 
 
-def screen_changes(feed: DataFrame, spec: TableSpec) -> DataFrame:
+def screen_changes(feed: DataFrame, spec: TableSpec, *, report_losses: bool = False) -> DataFrame:
     """Typed changes and rejects in one narrow frame, so that one parse can be stored for both.
 
-    Only the rejects keep their payload.
+    Only the rejects keep their payload. `report_losses` also keeps what `unreadable_values` needs.
     """
-    records = screen_records(feed, spec)
+    records = screen_records(feed, spec, report_losses=report_losses)
     payload = F.when(is_rejected(), F.col("payload")).alias("payload")
-    return apply_defaults(records.select(*change_columns(records, spec), "reject_reason", payload), spec)
+    losses = ["unreadable"] if report_losses else []
+    return apply_defaults(records.select(*change_columns(records, spec), "reject_reason", payload, *losses), spec)
+
+
+def unreadable_values(screened: DataFrame, identifiers: Sequence[Column | str]) -> DataFrame:
+    """One notice per value that became null, zero or empty in a change that was accepted all the same."""
+    notices = screened.where(~is_rejected()).withColumn("unreadable", F.explode("unreadable"))
+    return notices.select("seq", "unreadable.field", *identifiers, "unreadable.reason", "unreadable.raw_value")
 
 
 def split_rejects(screened: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split screened changes into the valid ones and the rejects' `seq`, `reason` and `payload`."""
-    valid = screened.where(~is_rejected()).drop("reject_reason", "payload")
+    valid = screened.where(~is_rejected()).drop("reject_reason", "payload", "unreadable")
     rejects = screened.where(is_rejected()).select("seq", F.col("reject_reason").alias("reason"), "payload")
     return valid, rejects
 

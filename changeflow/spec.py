@@ -4,7 +4,7 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
 # Columns that describe a change rather than the row it changes.
 CHANGE_COLUMNS = ("seq", "op", "is_delete", "row_kind", "arrived_at", "committed_at")
@@ -18,6 +18,7 @@ _WORKING_COLUMNS = (
     "row_image",
     "image_from",
     "reject_reason",
+    "unreadable",
     "before_row",
     "after_row",
     "dim_seq",
@@ -50,6 +51,7 @@ class TableSpec:
         defaults: Values that replace a null in an upsert.
         zone: The time zone of times that the source writes as text.
         constraints: The source's declared constraints, for audits.
+        binary_decimals: Whether the capture writes decimals as base64 bytes rather than as decimal text.
     """
 
     database: str
@@ -60,6 +62,7 @@ class TableSpec:
     defaults: Mapping[str, object] = field(default_factory=dict)
     zone: str = "UTC"
     constraints: Constraints = field(default_factory=Constraints)
+    binary_decimals: bool = False
 
     def __post_init__(self):
         if not self.keys:
@@ -70,6 +73,9 @@ class TableSpec:
         for column in self.columns:
             if column.lower() in CHANGE_COLUMNS + _WORKING_COLUMNS or not _PLAIN_NAME.fullmatch(column):
                 raise ValueError(f"{self.name}.{column} is a reserved name or not a plain identifier")
+            data_type = self.schema[column].dataType
+            if self.binary_decimals and isinstance(data_type, DecimalType) and data_type.precision > 18:
+                raise ValueError(f"{self.name}.{column} has over 18 digits, so the capture must write it as text")
 
     @property
     def columns(self) -> list[str]:

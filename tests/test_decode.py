@@ -1,5 +1,6 @@
 """Decoding raw payloads. The damaged payloads here are made up for the tests."""
 
+import hashlib
 import json
 from dataclasses import replace
 from datetime import date, datetime
@@ -104,6 +105,42 @@ def test_every_record_is_either_valid_or_rejected_with_a_reason(spark):
     assert_rows(valid.select("user_id"), [(7,)])
 
 
+def test_well_formed_json_beyond_the_parsers_limits_is_valid_and_damaged_json_is_not(spark):
+    long_text = 'é"😀' + "x" * 20_000_001
+    remarks = {
+        f'"remark":{"1" * 1001},"price":{"1" * 1001}': "1" * 1001,
+        f'"remark":{"[" * 1500}"]"{"]" * 1500}': "",
+        f'"{"n" * 50_001}":1,"remark":"{"1" * 40} ["': "1" * 40 + " [",
+        f'"remark":{json.dumps(long_text)}': long_text,
+    }
+    damaged = [f'"remark":0{"1" * 1001}', f'{"1" * 1001}:1', f'"remark":{"[" * 1500}', f'"{"n" * 50_001}\t":1']
+    feed = feed_of(spark, RECHARGES, [f'{{{fields},"user_id":1}}' for fields in [*remarks, *damaged]])
+    found = rows_of(screen_changes(feed, RECHARGES).select("seq", "reject_reason", "price", F.md5("remark")))
+    expected = [(None, None, hashlib.md5(remark.encode()).hexdigest()) for remark in remarks.values()]
+    assert [row[1:] for row in sorted(found)] == expected + [("malformed", None, None)] * len(damaged)
+
+
+def test_long_numbers_keep_their_value_in_texts_and_images(spark):
+    numbers = ["1" * 40, "-1e400", "0." + "3" * 50, "1.2345678901234567891e5"]
+    payloads = [f'{{"price":{number},"remark":{number},"user_id":1}}' for number in numbers]
+    feed = feed_of(spark, RECHARGES, payloads)
+    assert_rows(decode.decode_changes(feed, RECHARGES).select("remark", "price"), zip(numbers, [None, None, 0, 123456]))
+    assert_rows(decode.describe_images(decode.unwrap_changes(feed)).select("seq", "image"), enumerate(payloads))
+
+
+def test_dates_in_epoch_days_and_binary_decimals_are_decoded_or_refused(spark):
+    def spec(digits):
+        schema = StructType.fromDDL(f"id int, day date, cost decimal({digits},2)")
+        return TableSpec("retail", "stock", schema, ["id"], binary_decimals=True)
+
+    payloads = ['{"id":1,"day":20513,"cost":"MDk="}', '{"id":2,"day":-1,"cost":"/w=="}']
+    payloads.append('{"id":3,"day":1e9,"cost":1.5}')
+    expected = [(date(2026, 3, 1), Decimal("123.45")), (date(1969, 12, 31), Decimal("-0.01")), (None, Decimal("1.5"))]
+    assert_rows(decode.decode_changes(feed_of(spark, spec(9), payloads), spec(9)).select("day", "cost"), expected)
+    with pytest.raises(ValueError, match="over 18 digits"):
+        spec(19)
+
+
 def test_one_repair_is_tried_one_level_deep(spark):
     good = '{"user_id":1}'
     repairs = {

@@ -37,6 +37,11 @@ def test_each_payload_is_parsed_once_and_inside_the_jvm(plan_of, name, feeds):
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("name, images", [("decode_user_changes", 1), ("user_typed_changelog", 2)])
+def test_the_type_of_each_field_and_of_the_op_is_worked_out_once(plan_of, name, images):
+    assert plan_of(name).count("schemaOfVariant") == images * len(USERS.columns) + 1
+
+
 def test_table_and_cut_filters_reach_the_scan_and_unused_columns_are_not_read(plan_of):
     plan = plan_of("orphan_recharges")
     for pushed in ("EqualTo(db_name,topup)", "EqualTo(table_name,recharge_info)", "GreaterThan(seq,100000000000)"):
