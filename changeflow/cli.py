@@ -8,9 +8,10 @@ from pyspark.sql import SparkSession
 
 from changeflow.config import Config, ConfigError, build
 from changeflow.jobs.enrichment import backfill_enrichment, finish_enrichment, follow_enrichment
+from changeflow.jobs.envelopes import backfill_from_envelopes
 from changeflow.jobs.mirror import follow_table
 from changeflow.jobs.replication import backfill_replication, follow_replication
-from changeflow.jobs.snapshot import take_snapshot
+from changeflow.jobs.snapshot import delivered_logs, take_snapshot
 from changeflow.plans.catalog import all_queries
 from changeflow.session import build_session
 from changeflow.sinks.keyed_table import KeyedTable
@@ -25,15 +26,16 @@ def enrich(spark: SparkSession, arguments: argparse.Namespace) -> None:
     config = Config(spark, arguments.config)
     settings = config.section("enrich")
     job, target, quarantine = config.enrichment(), config.target("enrich"), settings["quarantine"]
-    if arguments.backfill:
-        backfill_enrichment(spark, job, target, quarantine)
-    elif arguments.finish:
-        if "hold" not in settings:
-            raise ConfigError("[enrich] holds nothing back without the setting hold")
-        finish_enrichment(spark, job, target, settings["checkpoint"], config.lookup_type())
+    if arguments.backfill and (job.facts.by_coordinates or job.dimension.by_coordinates):
+        backfill_from_envelopes(spark, job, target, quarantine)
+    elif arguments.backfill:
+        backfill_enrichment(spark, job, target, quarantine, settings.get("notices"))
     else:
-        checkpoint, timing = settings["checkpoint"], config.lookup_type()
-        follow_enrichment(spark, job, target, quarantine, checkpoint, arguments.interval, timing).awaitTermination()
+        checkpoint, timing, notices = settings["checkpoint"], config.lookup_type(), settings.get("notices")
+        stream = follow_enrichment(spark, job, target, quarantine, checkpoint, arguments.interval, timing, notices)
+        stream.awaitTermination()
+        if arguments.finish:
+            finish_enrichment(spark, job, target, checkpoint, timing)
 
 
 def replicate(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -70,8 +72,10 @@ def snapshot(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Copy live tables over JDBC, and record the log position from which to follow them."""
     config = Config(spark, arguments.config)
     settings = config.section("snapshot")
-    database, tables = build(Database, settings["database"]), [config.spec(name) for name in settings["tables"]]
-    taken = take_snapshot(spark, database, tables, settings["target"], settings["chunks"])
+    tables = [config.table(name, with_snapshot=False) for name in settings["tables"]]
+    database, specs = build(Database, settings["database"]), [table.spec for table in tables]
+    read_log = delivered_logs(spark, tables, settings.get("wait_seconds", 300))
+    taken = take_snapshot(spark, database, specs, settings["target"], settings["chunks"], read_log)
     print(f"Follow the logs from above position {taken.cut}.")
     if not taken.exact:
         print("The tables changed while they were read, so the logs will repeat some changes that the copy holds.")
@@ -122,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
         if job in (enrich, replicate):
             mode.add_argument("--backfill", action="store_true", help="rebuild the whole feed in one batch run")
         if job is enrich:
-            mode.add_argument("--finish", action="store_true", help="publish the held facts once the logs have ended")
+            mode.add_argument("--finish", action="store_true", help="catch up, then publish the held facts too")
     add(snapshot).add_argument("config", help="the TOML file that describes the job")
     add(unused).add_argument("path", help="the folder of the table or feed")
 

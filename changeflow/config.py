@@ -18,7 +18,7 @@ from changeflow.functions.rows import ORDERS
 from changeflow.jobs.enrichment import Enrichment
 from changeflow.jobs.snapshot import DatabaseSnapshot
 from changeflow.sinks.targets import FolderTarget, Target, TopicTarget
-from changeflow.sources.captured import CapturedTable, Snapshot
+from changeflow.sources.captured import CapturedTable, LogPosition, Snapshot
 from changeflow.sources.logs import LogFolder, LogTopic
 from changeflow.spec import Link, TableSpec
 from changeflow.streaming.enrich import HoldingLookup, StreamingLookup
@@ -64,14 +64,15 @@ class Config:
         declared = {key: value for key, value in settings.items() if key not in _CAPTURE_SETTINGS}
         return build(TableSpec, {**declared, "schema": StructType.fromDDL(settings["schema"])})
 
-    def table(self, name: str) -> CapturedTable:
+    def table(self, name: str, with_snapshot: bool = True) -> CapturedTable:
         """The captured table in `[tables.NAME]`."""
         settings, spec = self.section(f"tables.{name}"), self.spec(name)
         if "topic" in settings["log"]:
             log = build(LogTopic, {"database": spec.database, "table": spec.name, **settings["log"]})
         else:
             log = build(LogFolder, settings["log"])
-        return CapturedTable(spec, log, self._snapshot(settings.get("snapshot"), spec), settings.get("typed", False))
+        snapshot = self._snapshot(settings.get("snapshot"), spec) if with_snapshot else None
+        return CapturedTable(spec, log, snapshot, settings.get("typed", False))
 
     def target(self, job: str) -> Target:
         """The folder or topic that a job's section names as its `target`."""
@@ -87,22 +88,25 @@ class Config:
         return build(Enrichment, {**tables, "link": build(Link, settings["link"]), "fields": settings["fields"]})
 
     def lookup_type(self) -> Callable[..., StreamingLookup]:
-        """When `[enrich]` publishes a streamed fact: at once, or as its `hold` setting says."""
+        """When `[enrich]` publishes a streamed fact: as `hold` says, which is on by default in log order."""
         settings = self.section("enrich")
         order = settings.get("order", "seq")
         if order not in ORDERS:
             raise ConfigError(f"[enrich] order must be one of {ORDERS}")
-        if "hold" not in settings:
+        hold = settings.get("hold", order == "seq")
+        if hold is False:
             return partial(StreamingLookup, by=order)
-        seconds = settings["hold"].get("patience_seconds")
-        patience = None if seconds is None else timedelta(seconds=seconds)
-        return partial(HoldingLookup, by=order, patience=patience, max_lead=settings["hold"].get("max_lead"))
+        limits = {} if hold is True else hold
+        patience = timedelta(seconds=limits["patience_seconds"]) if "patience_seconds" in limits else None
+        return partial(HoldingLookup, by=order, patience=patience, max_lead=limits.get("max_lead"))
 
     def _snapshot(self, settings: dict | None, spec: TableSpec) -> Snapshot | None:
         if settings is None:
             return None
         if "taken_into" in settings:
             return DatabaseSnapshot.load(self._spark, settings["taken_into"]).of(spec)
+        if isinstance(settings.get("cut"), dict):
+            settings = {**settings, "cut": build(LogPosition, settings["cut"])}
         return build(Snapshot, settings)
 
 

@@ -19,13 +19,13 @@ from changeflow.functions.rows import bare_changes, stack
 from changeflow.operators.decode import decode_changes, drop_repeats, require_keys
 from changeflow.operators.enrich import enrich_as_of, enrich_current, keys_named_by
 from changeflow.operators.records import to_append_records, to_upsert_records
-from changeflow.operators.rejects import screen_changes, split_rejects
+from changeflow.operators.rejects import screen_changes, split_rejects, unreadable_values
 from changeflow.sinks.targets import Target
 from changeflow.sources.captured import CapturedTable
-from changeflow.sources.logs import spread_if_small
+from changeflow.sources.logs import LogTopic, spread_if_small
 from changeflow.spec import Link, TableSpec
 from changeflow.storage import VersionedTable, materialize, scratch_scope
-from changeflow.streaming.batches import begin_run, follow_together
+from changeflow.streaming.batches import begin_run, follow_together, latest_run
 from changeflow.streaming.enrich import Emit, HoldingLookup, StreamingLookup
 from changeflow.streaming.publish import write_append
 
@@ -73,6 +73,18 @@ class Enrichment:
         later = enrich_as_of(logged_facts, self.dimension.after_snapshot(logged_changes), self.link)
         return self.enrich_snapshot(spark).unionByName(later)
 
+    def notices(self, facts: DataFrame, dim_changes: DataFrame) -> DataFrame:
+        """The unreadable values in both screened logs. Of a dimension's delete, only the key is ever read."""
+        foreign_keys = [F.col(foreign).alias(key) for foreign, key in zip(self.link.foreign_keys, self.link.on)]
+        of_facts = unreadable_values(facts, foreign_keys)
+        of_dimension = unreadable_values(dim_changes.where(~F.col("is_delete")), self.link.on)
+        return stack({self.facts.spec.name: of_facts, self.dimension.spec.name: of_dimension}, "table_name")
+
+    def require_one_order(self) -> None:
+        """Refuse to compare the two logs by `seq` where that is made from a topic's offsets."""
+        if isinstance(self.facts.log, LogTopic) or isinstance(self.dimension.log, LogTopic):
+            raise ValueError("a topic's offsets order nothing outside it: join by arrival or by log coordinates")
+
     def to_records(self, enriched: DataFrame) -> DataFrame:
         """Enriched facts as append records."""
         return to_append_records(enriched, self.fields, ["seq", *self.facts.spec.keys, "op", "dim_hit"])
@@ -84,16 +96,19 @@ def enriched_schema(facts: TableSpec, dimension: TableSpec, link: Link, fields:
     return StructType([nested if name == link.into else facts.schema[name] for name in fields])
 
 
-def backfill_enrichment(spark: SparkSession, job: Enrichment, target: Target, quarantine: str) -> None:
+def backfill_enrichment(
+    spark: SparkSession, job: Enrichment, target: Target, quarantine: str, notices: str | None = None
+) -> None:
     """Rebuild the whole feed in one batch run, from the snapshots and the retained logs.
 
     Each fact gets the dimension row that held at its log position. Bad records go to the table at
-    `quarantine` with their reason.
+    `quarantine` with their reason, and unreadable values of good ones are listed in that at `notices`.
     """
+    job.require_one_order()
 
     def screen(table: CapturedTable) -> DataFrame:
         records = spread_if_small(table.records(spark)).drop("arrived_at")
-        return materialize(drop_repeats(screen_changes(records, table.spec)))
+        return materialize(drop_repeats(screen_changes(records, table.spec, report_losses=bool(notices))))
 
     def publish(facts: DataFrame, dim_changes: DataFrame) -> None:
         target.rebuild(job.to_records(job.enrich_all(facts, dim_changes)))
@@ -101,8 +116,10 @@ def backfill_enrichment(spark: SparkSession, job: Enrichment, target: Target, qu
     with scratch_scope(spark):
         screened = in_parallel(spark, partial(screen, job.facts), partial(screen, job.dimension))
         facts, dim_changes, rejects = _set_rejects_aside(job, *screened)
-        rejected = VersionedTable(spark, quarantine)
-        in_parallel(spark, partial(publish, facts, dim_changes), partial(rejected.replace, rejects))
+        writes = [partial(publish, facts, dim_changes), partial(VersionedTable(spark, quarantine).replace, rejects)]
+        if notices:
+            writes.append(partial(VersionedTable(spark, notices).replace, job.notices(*screened)))
+        in_parallel(spark, *writes)
 
 
 def backfill_keyed_enrichment(spark: SparkSession, job: Enrichment, target: Target) -> None:
@@ -125,35 +142,45 @@ def follow_enrichment(
     quarantine: str,
     checkpoint: str,
     interval: str | None = None,
-    lookup_type: Callable[..., StreamingLookup] = StreamingLookup,
+    lookup_type: Callable[..., StreamingLookup] = HoldingLookup,
+    notices: str | None = None,
 ) -> StreamingQuery:
     """Publish the snapshots, then follow both logs. Each fact is published at least once.
 
     The checkpoint holds both source positions and the dimension, so a later run reads neither the
     snapshots nor old changes again. Records carry the `run_no` of the run that published them. Bad
-    records are appended to the table at `quarantine` and never stop the job.
+    records are appended to the table at `quarantine` and never stop the job; unreadable values of good
+    ones are appended to that at `notices`.
 
-    By default a fact is published at once, with its dimension row as then known. `lookup_type` picks
-    another timing, such as `partial(StreamingLookup, by="arrived_at")` or `HoldingLookup`.
+    By default a fact waits until both logs have passed it, so batch sizes and restarts cannot change
+    its message; `finish_enrichment` publishes the last ones. `lookup_type` picks another timing, such
+    as `partial(StreamingLookup, by="arrived_at")` to publish at once with whatever is known by then.
     """
-    emit = _begin_publishing(spark, job, target, checkpoint)
+    emit = _publisher(job, target, begin_run(spark, checkpoint))
     lookup = lookup_type(spark, job.link, emit, checkpoint)
-    rejected = VersionedTable(spark, quarantine)
+    if lookup.by == "seq":
+        job.require_one_order()
+    rejected, noticed = VersionedTable(spark, quarantine), VersionedTable(spark, notices) if notices else None
 
     if not lookup.dimension.exists():
         emit(job.enrich_snapshot(spark), f"{checkpoint}/snapshot")
         lookup.dimension.start_from(bare_changes(job.dimension.snapshot_changes(spark)))
 
-    def set_aside(rejects: DataFrame, tag: str) -> None:
-        if not (rejected.exists() and rejects.isEmpty()):
-            rejected.append(rejects, tag)
-
-    def process(tag: str, facts: DataFrame, dim_changes: DataFrame) -> None:
-        facts, dim_changes, rejects = _set_rejects_aside(job, facts, dim_changes)
-        in_parallel(spark, partial(lookup.process, tag, facts, dim_changes), partial(set_aside, rejects, tag))
-
-    tables = {"facts": job.facts, "dim_changes": job.dimension}
-    streams = {name: screen_changes(table.records(spark, streaming=True), table.spec) for name, table in tables.items()}
+    def set_aside(table: VersionedTable, rows: DataFrame, tag: str) -> None:
+        if not (table.exists() and rows.isEmpty()):
+            table.append(rows, tag)
+
+    def process(tag: str, **screened: DataFrame) -> None:
+        facts, dim_changes, rejects = _set_rejects_aside(job, **screened)
+        writes = [partial(lookup.process, tag, facts, dim_changes), partial(set_aside, rejected, rejects, tag)]
+        if noticed:
+            writes.append(partial(set_aside, noticed, job.notices(**screened), tag))
+        in_parallel(spark, *writes)
+
+    streams = {
+        name: screen_changes(table.records(spark, streaming=True), table.spec, report_losses=bool(notices))
+        for name, table in (("facts", job.facts), ("dim_changes", job.dimension))
+    }
     return follow_together(streams, process, checkpoint, interval)
 
 
@@ -162,10 +189,13 @@ def finish_enrichment(
     job: Enrichment,
     target: Target,
     checkpoint: str,
-    lookup_type: Callable[..., HoldingLookup] = HoldingLookup,
+    lookup_type: Callable[..., StreamingLookup] = HoldingLookup,
 ) -> None:
-    """Publish the facts that a stopped enrichment with a `HoldingLookup` still holds, once its logs have ended."""
-    lookup_type(spark, job.link, _begin_publishing(spark, job, target, checkpoint), checkpoint).release_all()
+    """Publish the facts that a stopped enrichment still holds, as part of its last run.
+
+    Call it once the run has caught up and both logs are complete up to the same point. The job may be resumed.
+    """
+    lookup_type(spark, job.link, _publisher(job, target, latest_run(spark, checkpoint)), checkpoint).release_all()
 
 
 def follow_with_fixed_dimension(
@@ -183,9 +213,7 @@ def follow_with_fixed_dimension(
     return write_append(facts, to_records, target, checkpoint, interval)
 
 
-def _begin_publishing(spark: SparkSession, job: Enrichment, target: Target, checkpoint: str) -> Emit:
-    run_no = begin_run(spark, checkpoint)
-
+def _publisher(job: Enrichment, target: Target, run_no: int) -> Emit:
     def emit(enriched: DataFrame, tag: str | None) -> None:
         target.publish(job.to_records(enriched).withColumn("run_no", F.lit(run_no)), tag)
 

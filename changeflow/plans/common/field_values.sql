@@ -1,5 +1,5 @@
 -- Every field of a record's image, before, after and source, read by each of the four rules.
--- uses: own_records
+-- uses: parsed_records
 SELECT feed, seq, part, field, kind,
        CASE WHEN kind IN ('BIGINT', 'UBIGINT', 'VARCHAR') AND regexp_full_match(text, '[+-]?[0-9]+')
             THEN try_cast(text AS BIGINT) END AS as_id,
@@ -19,7 +19,7 @@ FROM (
     FROM (
         SELECT feed, seq, unnest(['image', 'before', 'after', 'source']) AS part,
                unnest([image, doc -> '$.before', doc -> '$.after', doc -> '$.source']) AS object
-        FROM own_records
+        FROM parsed_records
     ), json_each(object) AS member
     WHERE json_type(object) = 'OBJECT'
 )

@@ -18,12 +18,14 @@ from changeflow.jobs.enrichment import (
     follow_enrichment,
     follow_with_fixed_dimension,
 )
+from changeflow.jobs.envelopes import backfill_from_envelopes
 from changeflow.operators import enrich
 from changeflow.operators.decode import decode_changes, decode_dimension
 from changeflow.operators.state import latest_changes
 from changeflow.plans import shop
 from changeflow.plans.shop import PAYER, RECHARGES, USERS
 from changeflow.sinks.targets import FolderTarget, Mirrored, TopicTarget
+from changeflow.sources.captured import CapturedTable
 from changeflow.sources.replay import Replay, feed_running
 from changeflow.storage import VersionedTable, materialize, scratch_path
 from changeflow.streaming.enrich import HoldingLookup, StreamingLookup, enrich_stream
@@ -38,10 +40,22 @@ def recharge_enrichment_backfill(spark: SparkSession, data_dir: str, target: str
     """Rebuild the feed of enriched messages in one batch: each recharge with its user at that position."""
     folder = target or scratch_path(spark, "enrichment")
     feed = FolderTarget(spark, f"{folder}/messages")
-    backfill_enrichment(spark, shop.enrichment(data_dir), feed, f"{folder}/quarantine")
+    backfill_enrichment(spark, shop.enrichment(data_dir), feed, f"{folder}/quarantine", f"{folder}/notices")
     return feed.read().select("seq", _recharge_id(), "op", "dim_hit", "message")
 
 
+def recharge_enrichment_from_envelopes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Rebuild that feed from bare JSON envelopes, taking table, order and cut from their log coordinates."""
+    folder = target or scratch_path(spark, "enrichment")
+    feed = FolderTarget(spark, f"{folder}/messages")
+    tables = (
+        replace(table, snapshot=replace(table.snapshot, cut=shop.SNAPSHOT_POSITION))
+        for table in (shop.recharges(data_dir), shop.users(data_dir))
+    )
+    backfill_from_envelopes(spark, shop.enrichment_of(*tables), feed, f"{folder}/quarantine")
+    return feed.read().select("file_no", "log_pos", "row_no", _recharge_id(), "dim_hit", "message")
+
+
 def recharge_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the same messages from the snapshots and then both feeds, streamed in log order."""
     work = scratch_path(spark, "enrichment")
@@ -49,6 +63,7 @@ def recharge_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     with _replay(spark, data_dir, by="seq") as replay:
         job = shop.enrichment_of(*replay.tables)
         replay.run(partial(follow_enrichment, spark, job, target, f"{work}/quarantine", f"{work}/checkpoint"))
+    finish_enrichment(spark, job, target, f"{work}/checkpoint")
     return target.read(_MESSAGE_IDENTITY).select("seq", _recharge_id(), "op", "dim_hit", "message")
 
 
@@ -59,7 +74,9 @@ def recharge_enrichment_resume(spark: SparkSession, data_dir: str, stop_after: i
     with _replay(spark, data_dir, by="seq", starts=[stop_after + 1]) as replay:
         job = shop.enrichment_of(*replay.tables)
         start = partial(follow_enrichment, spark, job, target, f"{work}/quarantine", f"{work}/checkpoint")
-        replay.run(start)
+        while replay.deliver():
+            start().awaitTermination()
+            finish_enrichment(spark, job, target, f"{work}/checkpoint")
         start().awaitTermination()
     return target.read().select("seq", _recharge_id(), "run_no", "dim_hit", "message")
 
@@ -104,7 +121,7 @@ def recharge_enrichment_aligned_stream(spark: SparkSession, data_dir: str) -> Da
     ):
         job = shop.enrichment_of(*recharges.tables, *users.tables)
         recharges.deliver()
-        users.run(partial(follow_enrichment, spark, job, target, quarantine, checkpoint, lookup_type=HoldingLookup))
+        users.run(partial(follow_enrichment, spark, job, target, quarantine, checkpoint))
     finish_enrichment(spark, job, target, checkpoint)
     return target.read(_MESSAGE_IDENTITY).select("seq", _recharge_id(), "op", "dim_hit", "message")
 
@@ -130,10 +147,12 @@ def enrich_as_of(spark: SparkSession, data_dir: str, target: str | None = None)
 
 
 def enrich_by_arrival_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each recharge with the user state that had arrived when it did, without waiting or revision."""
+    """Each recharge with the user state that had arrived when it did, without waiting or revision.
+
+    Nothing is held back, so the input is aligned instead: both feeds are read as one log in order of arrival.
+    """
     columns = ["seq", "user_id", "price", _user_seq(), "dim_hit", *_USER]
-    target, _ = _stream_by_arrival(spark, data_dir, StreamingLookup, columns)
-    return target.read(["seq"])
+    return _stream_by_arrival(spark, data_dir, StreamingLookup, columns, merged=True)
 
 
 def enrich_wait_for_user_stream(
@@ -143,20 +162,15 @@ def enrich_wait_for_user_stream(
     waited = millis_between("arrived_at", "released_at").alias("waited_ms")
     user = [F.when(F.col("dim_hit"), F.col("dim_seq")).alias("user_seq"), "user_info.username", "user_info.status"]
     columns = ["seq", "user_id", "price", "dim_hit", *user, waited]
-    # Both feeds arrive on one clock, so either one's progress shows that time has passed for the other.
-    waiting = partial(HoldingLookup, patience=patience, max_lead=0)
-    target, lookup = _stream_by_arrival(spark, data_dir, waiting, columns)
-    lookup.release_all()
-    return target.read(["seq"])
+    return _stream_by_arrival(spark, data_dir, partial(HoldingLookup, patience=patience), columns, merged=False)
 
 
 def enrich_fixed_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched messages for the whole retained recharge feed, from the user snapshot alone."""
     work = scratch_path(spark, "fixed_users")
     target = FolderTarget(spark, f"{work}/messages")
-    with Replay(spark, [replace(shop.recharges(data_dir), snapshot=None)], by="arrived_at") as replay:
-        job = shop.enrichment_of(*replay.tables, shop.users(data_dir))
-        replay.run(partial(follow_with_fixed_dimension, spark, job, target, f"{work}/checkpoint"))
+    job = shop.enrichment_of(replace(shop.recharges(data_dir), snapshot=None), shop.users(data_dir))
+    follow_with_fixed_dimension(spark, job, target, f"{work}/checkpoint").awaitTermination()
     return target.read(["seq"]).select("seq", "dim_hit", "message")
 
 
@@ -185,9 +199,9 @@ def enriched_view_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current recharges joined to the current users, revised by changes on either side."""
     work = scratch_path(spark, "enriched_view")
     view = EnrichedView(spark, f"{work}/view", RECHARGES.keys, PAYER)
-    view.start_from(shop.recharges(data_dir).snapshot_changes(spark), shop.users(data_dir).snapshot_changes(spark))
-    with _replay(spark, data_dir, by="arrived_at") as replay:
-        replay.run(partial(view.follow, *_change_streams(spark, replay), f"{work}/checkpoint"))
+    recharges, users = shop.recharges(data_dir), shop.users(data_dir)
+    view.start_from(recharges.snapshot_changes(spark), users.snapshot_changes(spark))
+    view.follow(*_change_streams(spark, recharges, users), f"{work}/checkpoint").awaitTermination()
     return view.read().select("id", "user_id", *_PAYMENT, "dim_hit", *_USER)
 
 
@@ -195,14 +209,21 @@ def _replay(spark: SparkSession, data_dir: str, **order) -> Replay:
     return Replay(spark, [shop.recharges(data_dir), shop.users(data_dir)], **order)
 
 
-def _change_streams(spark: SparkSession, replay: Replay) -> tuple[DataFrame, DataFrame]:
-    recharges, users = (table.records(spark, streaming=True) for table in replay.tables)
-    return decode_changes(recharges, RECHARGES), decode_dimension(users, USERS)
+def _change_streams(spark: SparkSession, recharges: CapturedTable, users: CapturedTable) -> tuple[DataFrame, DataFrame]:
+    """Both tables' decoded changes. A log that they share is one source, so that batches cut it for both."""
+    recharge_log = recharges.log.replay_log(spark, streaming=True)
+    user_log = recharge_log if users.log == recharges.log else users.log.replay_log(spark, streaming=True)
+    facts = decode_changes(recharges.records_in(recharge_log), RECHARGES)
+    return facts, decode_dimension(users.records_in(user_log), USERS)
 
 
 def _stream_by_arrival(
-    spark: SparkSession, data_dir: str, lookup_type: Callable[..., StreamingLookup], columns: list[Column | str]
-) -> tuple[FolderTarget, StreamingLookup]:
+    spark: SparkSession,
+    data_dir: str,
+    lookup_type: Callable[..., StreamingLookup],
+    columns: list[Column | str],
+    merged: bool,
+) -> DataFrame:
     """Load the user snapshot, stream both feeds through a lookup, and publish `columns` of its result."""
     work = scratch_path(spark, "by_arrival")
     target = FolderTarget(spark, f"{work}/enriched")
@@ -212,11 +233,12 @@ def _stream_by_arrival(
 
     lookup = lookup_type(spark, PAYER, emit, f"{work}/checkpoint", by="arrived_at")
     lookup.dimension.start_from(bare_changes(shop.users(data_dir).snapshot_changes(spark)))
-    with _replay(spark, data_dir, by="arrived_at") as replay:
-        recharges, users = _change_streams(spark, replay)
+    with _replay(spark, data_dir, by="arrived_at", merged=merged) as replay:
+        recharges, users = _change_streams(spark, *replay.tables)
         prices = recharges.select("seq", "arrived_at", "id", "user_id", "price")
         replay.run(partial(enrich_stream, prices, users, lookup))
-    return target, lookup
+    lookup.release_all()
+    return target.read(["seq"])
 
 
 def _recharge_id() -> Column:

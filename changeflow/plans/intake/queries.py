@@ -12,11 +12,11 @@ from changeflow.operators import decode
 from changeflow.operators.changelog import typed_changelog, typed_log
 from changeflow.operators.decode import drop_repeats
 from changeflow.operators.ordering import order_by_coordinates
+from changeflow.operators.rejects import screen_changes
 from changeflow.plans import shop
 from changeflow.plans.shop import PAYER, RECHARGES, USERS
 from changeflow.sources.captured import CapturedTable
 from changeflow.sources.logs import spread_if_small
-from changeflow.sources.replay import Replay
 from changeflow.storage import VersionedTable, scratch_path
 from changeflow.streaming.landing import land_feeds, read_landed
 
@@ -39,9 +39,8 @@ def land_feeds_by_table_stream(
 ) -> DataFrame:
     """Stream both raw logs and land each record of the named tables once, by table and day of arrival."""
     feeds, work = shop.feeds(data_dir), scratch_path(spark, "landing")
-    with Replay(spark, list(feeds.values()), by="arrived_at") as replay:
-        streams = {name: table.log.replay_log(spark, streaming=True) for name, table in zip(feeds, replay.tables)}
-        replay.run(lambda: land_feeds(streams, database, tables, f"{work}/landed", f"{work}/checkpoint"))
+    streams = {name: table.log.replay_log(spark, streaming=True) for name, table in feeds.items()}
+    land_feeds(streams, database, tables, f"{work}/landed", f"{work}/checkpoint").awaitTermination()
     return read_landed(spark, f"{work}/landed")
 
 
@@ -96,11 +95,22 @@ def replay_quarantined_records(spark: SparkSession, data_dir: str, target: str |
     quarantine, recovered = VersionedTable(spark, f"{work}/quarantine"), VersionedTable(spark, f"{work}/recovered")
     quarantine.replace(screen_feeds(spark, feeds).where(F.col("reason").isNotNull()))
     replay_quarantine({name: table.spec for name, table in feeds.items()}, quarantine, recovered)
-    records = drop_repeats(recovered.read(), "feed")
+    records = recovered.read()
     changes = {name: decode.valid_records(records.where(F.col("feed") == name), feeds[name].spec) for name in feeds}
     return stack({name: rows.select("seq", "repair", "op", "user_id") for name, rows in changes.items()}, "feed")
 
 
+def unreadable_value_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The enrichment's notices for both whole feeds: each value that silently became null, zero or empty."""
+    job, notices = shop.enrichment(data_dir), VersionedTable(spark, target or scratch_path(spark, "notices"))
+    tables = job.facts, job.dimension
+    found = job.notices(*(screen_changes(_retained(spark, each), each.spec, report_losses=True) for each in tables))
+    # Notices are rare, so repeats are dropped among them rather than in the whole log.
+    notices.replace(found.distinct())
+    feed_of_table = {table.spec.name: name for name, table in shop.feeds(data_dir).items()}
+    return notices.read().replace(feed_of_table, subset="table_name").withColumnRenamed("table_name", "feed")
+
+
 def user_typed_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw user feed as a typed changelog of inserts, both halves of updates, and deletes."""
     log = drop_repeats(typed_log(_retained(spark, shop.users(data_dir)), USERS))

@@ -11,7 +11,6 @@ from changeflow.plans import shop
 from changeflow.plans.shop import PROVIDERS
 from changeflow.sources.captured import CapturedTable
 from changeflow.sources.logs import spread_if_small
-from changeflow.sources.replay import Replay
 from changeflow.storage import VersionedTable, scratch_path
 from changeflow.streaming.volume import VolumeCounts
 
@@ -48,9 +47,8 @@ def change_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count changes per feed, hour and op as they stream in, to spot bulk edits and mass deletes."""
     feeds, work = shop.feeds(data_dir), scratch_path(spark, "volume")
     counts = VolumeCounts(spark, f"{work}/volume")
-    with Replay(spark, list(feeds.values()), by="arrived_at") as replay:
-        streams = {name: _valid(spark, table, streaming=True) for name, table in zip(feeds, replay.tables)}
-        replay.run(lambda: counts.follow(streams, f"{work}/checkpoint"))
+    streams = {name: _valid(spark, table, streaming=True) for name, table in feeds.items()}
+    counts.follow(streams, f"{work}/checkpoint").awaitTermination()
     return counts.read()
 
 

@@ -85,9 +85,8 @@ def provider_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a versioned provider history from the stream, splicing late changes into closed ranges."""
     work = scratch_path(spark, "provider_history")
     history = StoredHistory(spark, f"{work}/history", _KEYS)
-    with Replay(spark, [shop.providers(data_dir)], by="arrived_at") as replay:
-        changes = keyed_changes(replay.tables[0].records(spark, streaming=True), _KEYS)
-        replay.run(partial(history.follow, changes, f"{work}/checkpoint"))
+    changes = keyed_changes(shop.providers(data_dir).records(spark, streaming=True), _KEYS)
+    history.follow(changes, f"{work}/checkpoint").awaitTermination()
     return history.read()
 
 

@@ -1,7 +1,6 @@
 """The recharge table and the totals over it."""
 
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +15,7 @@ from changeflow.operators.totals import overcount, total_of
 from changeflow.plans import shop
 from changeflow.plans.shop import PAYER, RECHARGES
 from changeflow.sinks.keyed_table import KeyedTable
-from changeflow.sources.replay import Replay
-from changeflow.storage import scratch_path
+from changeflow.storage import materialize, scratch_path
 from changeflow.streaming.totals import RunningTotals
 
 
@@ -64,11 +62,10 @@ def recharge_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep per-user payment totals up to date from the stream, taking back what changes undo."""
     work = scratch_path(spark, "recharge_totals")
     totals = RunningTotals(spark, f"{work}/totals", RECHARGES.keys, group="user_id", amount="price", time="action_time")
-    with Replay(spark, [shop.recharges(data_dir)], by="arrived_at") as replay:
-        recharges = replay.tables[0]
-        totals.start_from(recharges.snapshot_changes(spark))
-        changes = decode_changes(recharges.records(spark, streaming=True), RECHARGES)
-        replay.run(partial(totals.follow, changes, f"{work}/checkpoint"))
+    recharges = shop.recharges(data_dir)
+    totals.start_from(recharges.snapshot_changes(spark))
+    changes = decode_changes(recharges.records(spark, streaming=True), RECHARGES)
+    totals.follow(changes, f"{work}/checkpoint").awaitTermination()
     names = {"row_count": "recharge_count", "total": "total_price", "last_time": "last_action_time"}
     return totals.read().withColumnsRenamed(names)
 
@@ -80,7 +77,7 @@ def daily_recharge_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     statuses = users.select("seq", "is_delete", "user_id", "status")
     user_status = F.col("user_info.status").alias("user_status")
     return (
-        enrich_as_of(current, statuses, PAYER, like=recharges)
+        enrich_as_of(materialize(current), statuses, PAYER)
         .groupBy(utc_date("action_time").alias("action_date"), "pay_method", user_status)
         .agg(
             F.count("*").alias("recharge_count"),

@@ -5,13 +5,18 @@ from dataclasses import replace
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from changeflow.jobs.enrichment import Enrichment
-from changeflow.sources.captured import CapturedTable, Snapshot
+from changeflow.sources.captured import CapturedTable, LogPosition, Snapshot
 from changeflow.sources.logs import LogFolder
 from changeflow.spec import Constraints, Link, TableSpec
 
 # The log positions at which the user and recharge snapshots, and the provider dump, were taken.
 SNAPSHOT_CUT = 100_000_000_000
 PROVIDER_DUMP_CUT = 300_000_000_000
+# The first of these in the database's own coordinates.
+SNAPSHOT_POSITION = LogPosition(file_no=999_793, log_pos=17_751_300, row_no=0)
+
+# How the logs are read. A micro-batch takes at most 32 GiB of each.
+LOG_OPTIONS = {"maxBytesPerTrigger": str(32 << 30)}
 
 _TINYINT = (-128, 127)
 
@@ -86,18 +91,18 @@ def table_path(data_dir: str, name: str) -> str:
 def users(data_dir: str) -> CapturedTable:
     """The users: a snapshot and a raw feed."""
     snapshot = Snapshot(table_path(data_dir, "user_info"), SNAPSHOT_CUT)
-    return CapturedTable(USERS, LogFolder(table_path(data_dir, "user_feed")), snapshot)
+    return CapturedTable(USERS, _log(data_dir, "user_feed"), snapshot)
 
 
 def recharges(data_dir: str) -> CapturedTable:
     """The top-up payments: a snapshot and a raw feed."""
     snapshot = Snapshot(table_path(data_dir, "recharge_info"), SNAPSHOT_CUT)
-    return CapturedTable(RECHARGES, LogFolder(table_path(data_dir, "recharge_feed")), snapshot)
+    return CapturedTable(RECHARGES, _log(data_dir, "recharge_feed"), snapshot)
 
 
 def providers(data_dir: str) -> CapturedTable:
     """The providers as their typed log alone shows them."""
-    return CapturedTable(PROVIDERS, LogFolder(table_path(data_dir, "provider_log")), typed=True)
+    return CapturedTable(PROVIDERS, _log(data_dir, "provider_log"), typed=True)
 
 
 def dumped_providers(data_dir: str) -> CapturedTable:
@@ -118,3 +123,7 @@ def enrichment(data_dir: str) -> Enrichment:
 def enrichment_of(facts: CapturedTable, payers: CapturedTable) -> Enrichment:
     """The same for recharges and users that are captured elsewhere."""
     return Enrichment(facts, payers, PAYER, MESSAGE_FIELDS)
+
+
+def _log(data_dir: str, name: str) -> LogFolder:
+    return LogFolder(table_path(data_dir, name), options=LOG_OPTIONS)

@@ -1,12 +1,13 @@
 """The user table: its current state and its past."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changeflow.functions.rows import bare_changes
+from changeflow.jobs.chunks import catch_up_chunks
 from changeflow.jobs.mirror import follow_table
 from changeflow.jobs.replication import backfill_replication
 from changeflow.operators import history, state
@@ -18,8 +19,7 @@ from changeflow.plans.shop import USERS
 from changeflow.sinks.keyed_table import KeyedTable
 from changeflow.sinks.targets import FolderTarget
 from changeflow.sources.logs import spread_if_small
-from changeflow.sources.replay import Replay
-from changeflow.storage import materialize, scratch_path, scratch_scope
+from changeflow.storage import VersionedTable, materialize, scratch_path, scratch_scope
 
 
 def user_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,11 +31,21 @@ def user_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a stored user table up to date from the stream; gives its rows and its tombstones."""
     work = scratch_path(spark, "user_state")
     table = KeyedTable(spark, f"{work}/users", USERS.keys)
-    with Replay(spark, [shop.users(data_dir)], by="arrived_at") as replay:
-        replay.run(partial(follow_table, spark, replay.tables[0], table, f"{work}/checkpoint"))
+    follow_table(spark, shop.users(data_dir), table, f"{work}/checkpoint").awaitTermination()
     return table.read().select("user_id", "is_delete", *USERS.attributes, F.col("seq").alias("last_seq"))
 
 
+def snapshot_chunk_catch_up(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The users at one log position, from a snapshot whose chunks were read at many."""
+    row_schema = StructType(list(USERS.schema)).add("chunk_id", "long")
+    rows = spark.read.schema(row_schema).parquet(shop.table_path(data_dir, "user_chunk_rows"))
+    chunks = spark.read.parquet(shop.table_path(data_dir, "user_chunks"))
+    chunks = chunks.withColumnsRenamed({"first_user_id": "first_key", "last_user_id": "last_key"})
+    table = VersionedTable(spark, target or scratch_path(spark, "caught_up_users"))
+    catch_up_chunks(chunks, rows, shop.users(data_dir).retained_records(spark), USERS, table)
+    return table.read()
+
+
 def user_replication_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replicate the users as keyed upserts and tombstones, from their snapshot and their raw JSON feed."""
     feed = FolderTarget(spark, target or scratch_path(spark, "user_upserts"))

@@ -1,6 +1,7 @@
 """A captured table: its declaration, its retained log and, if there is one, a snapshot to start from."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,20 @@ from changeflow.spec import TableSpec
 from changeflow.storage import materialize
 
 
+class LogPosition(NamedTuple):
+    """A place in the database's own log, as envelopes state it."""
+
+    file_no: int
+    log_pos: int
+    row_no: int
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """A Parquet dump of a table that holds every change up to and including the log position `cut`."""
 
     path: str
-    cut: int
+    cut: int | LogPosition
 
 
 @dataclass(frozen=True)
@@ -33,8 +42,13 @@ class CapturedTable:
     typed: bool = False
 
     def __post_init__(self):
-        if isinstance(self.log, LogTopic) and self.snapshot and self.snapshot.cut >= 0:
-            raise ValueError("a topic's positions are not the database's, so its snapshot needs the cut -1")
+        if isinstance(self.log, LogTopic) and self.snapshot and not self.by_coordinates and self.snapshot.cut >= 0:
+            raise ValueError("a topic's offsets are not the database's: give its snapshot a LogPosition or the cut -1")
+
+    @property
+    def by_coordinates(self) -> bool:
+        """Whether the snapshot's cut is given in log coordinates rather than as a `seq`."""
+        return self.snapshot is not None and isinstance(self.snapshot.cut, LogPosition)
 
     @property
     def log_schema(self) -> StructType:
@@ -48,7 +62,13 @@ class CapturedTable:
 
     def records(self, spark: SparkSession, streaming: bool = False) -> DataFrame:
         """The retained records that the snapshot does not hold already."""
-        records = self.retained_records(spark, streaming)
+        return self.records_in(self.log.replay_log(spark, self.log_schema, streaming))
+
+    def records_in(self, log: DataFrame) -> DataFrame:
+        """The same from a log that is already being read, perhaps for other tables too."""
+        if self.by_coordinates:
+            raise ValueError("only the backfill from envelopes can apply a cut in log coordinates")
+        records = select_tables(log, [self.spec.database], [self.spec.name])
         return records.where(F.col("seq") > self.snapshot.cut) if self.snapshot else records
 
     def typed_records(self, spark: SparkSession, streaming: bool = False) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from changeflow.functions.envelope import part
-from changeflow.functions.json_values import read_text
+from changeflow.functions.envelope import source_table
 from changeflow.operators.decode import parse_payloads
 from changeflow.spec import TableSpec
 from changeflow.storage.files import Folder
@@ -22,7 +21,8 @@ _LOG_FIELDS = [
     StructField("arrived_at", TimestampType()),
 ]
 
-FEED_SCHEMA = StructType([*_LOG_FIELDS, StructField("payload", StringType())])
+PAYLOAD_SCHEMA = StructType([StructField("payload", StringType())])
+FEED_SCHEMA = StructType([*_LOG_FIELDS, *PAYLOAD_SCHEMA])
 
 # Room for this many partitions is left between the positions of two consecutive topic offsets.
 _MAX_PARTITIONS = 1 << 16
@@ -66,8 +66,9 @@ class LogTopic:
     """A raw log in a Kafka topic that is keyed by primary key. Needs Spark's Kafka connector.
 
     `seq` is made from partition and offset. It orders the changes of one key, but cannot be compared
-    with another topic's or with the database's positions. So join topics by arrival, and give a
-    snapshot the cut -1. Records that do not name their table belong to `database.table`.
+    with another topic's or with the database's positions. So a stream joins topics by arrival, from a
+    snapshot with the cut -1. A backfill can go by the envelopes' own coordinates, from a `LogPosition`.
+    Records that do not name their table belong to `database.table`.
     """
 
     servers: str
@@ -79,7 +80,7 @@ class LogTopic:
 
     def replay_log(self, spark: SparkSession, schema: StructType = FEED_SCHEMA, streaming: bool = False) -> DataFrame:
         """The topic from its earliest offsets, without the null values that only serve its compaction."""
-        if schema != FEED_SCHEMA:
+        if schema not in (FEED_SCHEMA, PAYLOAD_SCHEMA):
             raise ValueError("a topic holds raw payloads, not a typed log")
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "startingOffsets": "earliest"}
         reader = spark.readStream if streaming else spark.read
@@ -89,11 +90,8 @@ class LogTopic:
             F.col("timestamp").alias("arrived_at"),
             F.col("value").cast("string").alias("payload"),
         )
-        envelope = F.col("envelope")
-        origin = {
-            "db_name": F.coalesce(read_text(part(envelope, "source", "db")), F.lit(self.database)),
-            "table_name": F.coalesce(read_text(part(envelope, "source", "table")), F.lit(self.table)),
-        }
+        stated, assumed = source_table(F.col("envelope")), {"db_name": self.database, "table_name": self.table}
+        origin = {name: F.coalesce(stated[name], F.lit(assumed[name])) for name in stated}
         return parse_payloads(records).withColumns(origin).select(schema.names)
 
 
@@ -102,8 +100,8 @@ def select_tables(log: DataFrame, databases: Sequence[str], tables: Sequence[str
     return log.where(F.col("db_name").isin(list(databases)) & F.col("table_name").isin(list(tables)))
 
 
-def spread_if_small(records: DataFrame) -> DataFrame:
-    """Spread a log by `seq` if it is read by too few tasks to occupy every core; else leave it alone.
+def spread_if_small(records: DataFrame, by: str = "seq") -> DataFrame:
+    """Spread a log by a column if it is read by too few tasks to occupy every core; else leave it alone.
 
     Parsing costs far more than reading. Where `drop_repeats` follows, this shuffle takes the place of
     that one, so a small log is shuffled before it is parsed, and a large one after, when it is narrow.
@@ -111,4 +109,4 @@ def spread_if_small(records: DataFrame) -> DataFrame:
     cores = records.sparkSession.sparkContext.defaultParallelism
     if records.isStreaming or records.rdd.getNumPartitions() >= cores:
         return records
-    return records.repartition(cores, "seq")
+    return records.repartition(cores, by)

@@ -5,6 +5,7 @@ only whole files. To rebuild a job's output in log order, or to see what it did
 the log is cut into deliveries that are handed over one at a time. No record is changed.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -14,20 +15,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.functions.rows import position_of, stack
 from changeflow.sources.captured import CapturedTable
-from changeflow.sources.logs import LogFolder, spread_if_small
+from changeflow.sources.logs import LogFolder
 from changeflow.storage import scratch_path
 from changeflow.storage.files import Folder
 
+_ROWS_PER_DELIVERY = 200_000_000
+_ROWS_PER_FILE = 1_000_000
+
 
 class Replay:
-    """The logs of some tables, all raw or all typed alike, cut into the same deliveries.
+    """The records of some tables, all raw or all typed alike, sorted into files and cut into deliveries.
 
-    Use it in a `with` block, at whose end the copy of the logs is removed.
+    Files are dated in their order and each log keeps its reader's options, so a job may take a delivery
+    in batches of any size. Use it in a `with` block, at whose end the copy of the logs is removed.
 
     Args:
         by: `seq` to replay in log order, or `arrived_at` to replay in order of delivery.
         starts: The values of that column at which the second and each later delivery begin.
-        deliveries: Without `starts`, the number of equally long stretches to cut.
+        deliveries: Without `starts`, the least number of equally long stretches to cut. Large logs get more.
+        merged: Puts all records into one log, read with the first table's options. Of equal values of
+            `by`, those of later tables come first.
 
     Attributes:
         tables: The same tables, with the folders in which the deliveries appear as their logs.
@@ -40,26 +47,40 @@ class Replay:
         by: str,
         starts: Sequence | None = None,
         deliveries: int = 2,
+        merged: bool = False,
     ):
-        logs = {f"log-{at}": table.log.replay_log(spark, table.log_schema) for at, table in enumerate(tables)}
-        position = F.col(by)
+        logs = {f"log-{at:03d}": table.records(spark) for at, table in enumerate(tables)}
+        records, position = stack(logs, "log"), position_of(by)
+        count, low, high = records.agg(F.count("*"), F.min(position), F.max(position)).first()
         if starts is None:
-            position = position_of(by)
-            low, high = stack(logs, "log").agg(F.min(position), F.max(position)).first()
-            steps = range(1, deliveries) if low is not None else ()
-            starts = [low + (high - low + 1) * step // deliveries for step in steps]
+            deliveries = max(deliveries, math.ceil(count / _ROWS_PER_DELIVERY)) if count else 1
+            starts = [low + (high - low + 1) * step // deliveries for step in range(1, deliveries)]
+        else:
+            position = F.col(by)
 
+        names = ["merged" if merged else name for name in logs]
         self._scratch = Folder(spark, scratch_path(spark, "replay"))
         self._folder = Folder(spark, self._scratch.create("logs"))
-        self._logs = logs
+        self._logs = dict(zip(names, logs.values()))
         self._waiting = list(range(len(starts) + 1))
-        delivery = sum(((position >= start).cast("int") for start in starts), F.lit(0))
-        records = stack({name: spread_if_small(log) for name, log in logs.items()}, "log")
-        records.withColumn("delivery", delivery).write.partitionBy("log", "delivery").parquet(self._folder / "waiting")
-        self.tables = [
-            replace(table, log=LogFolder(self._folder.create(log), options={"recursiveFileLookup": "true"}))
-            for log, table in zip(logs, tables)
-        ]
+
+        files = max(spark.sparkContext.defaultParallelism * len(self._waiting), math.ceil(count / _ROWS_PER_FILE))
+        placed = records.repartitionByRange(files, by, F.desc("log"), "seq").withColumns(
+            {
+                "log": F.lit("merged") if merged else F.col("log"),
+                "delivery": F.size(F.filter(F.lit(list(starts)), lambda start: position >= start)),
+            }
+        )
+        placed.write.partitionBy("log", "delivery").parquet(self._folder / "waiting")
+        self._folder.date_in_order("waiting/*/*/part-*")
+
+        inboxes: dict[str, LogFolder] = {}
+        for name, table in zip(names, tables):
+            if name not in inboxes:
+                options = table.log.options if isinstance(table.log, LogFolder) else {}
+                own = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
+                inboxes[name] = LogFolder(self._folder.create(name), options={**options, **own})
+        self.tables = [replace(table, log=inboxes[name]) for name, table in zip(names, tables)]
 
     def __enter__(self) -> "Replay":
         return self

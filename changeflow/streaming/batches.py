@@ -11,6 +11,8 @@ from changeflow.operators.decode import drop_repeats
 from changeflow.storage import materialize, scratch_scope
 from changeflow.storage.files import Folder
 
+_NO_OFFSET = "-"
+
 
 def follow(
     stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str, interval: str | None = None
@@ -53,9 +55,29 @@ def follow_together(
     return follow(together, split, checkpoint, interval)
 
 
+def idle_sources(spark: SparkSession, checkpoint: str, tag: str) -> list[bool]:
+    """For each source of a stream in turn, whether it had no unread input when the batch `tag` was planned.
+
+    A batch without rows from a source does not tell, since filters may have dropped them all. Its offset does.
+    """
+    offsets, batch_id = Folder(spark, f"{checkpoint}/query/offsets"), int(tag.rpartition("/")[2])
+
+    def of_sources(batch: int) -> list[str]:
+        _version, _settings, *sources = offsets.read_text(str(batch)).splitlines()
+        return sources
+
+    reached = of_sources(batch_id)
+    earlier = of_sources(batch_id - 1) if batch_id else [_NO_OFFSET] * len(reached)
+    return [now == then for now, then in zip(reached, earlier)]
+
+
 def begin_run(spark: SparkSession, checkpoint: str) -> int:
     """Count a start of the job that owns `checkpoint`, from 1, so that output can be traced to its run."""
-    runs = Folder(spark, f"{checkpoint}/runs")
-    number = len(runs.glob("*.started")) + 1
-    runs.write_text(f"{number:09d}.started", spark.sparkContext.applicationId)
+    number = latest_run(spark, checkpoint) + 1
+    Folder(spark, f"{checkpoint}/runs").write_text(f"{number:09d}.started", spark.sparkContext.applicationId)
     return number
+
+
+def latest_run(spark: SparkSession, checkpoint: str) -> int:
+    """The number of the job's last start, or 0."""
+    return int((Folder(spark, f"{checkpoint}/runs").last("*.started") or "0").removesuffix(".started"))

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.concurrency import in_parallel
 from changeflow.functions.rows import bare_changes, position_of, stack
+from changeflow.operators.decode import drop_repeats
 from changeflow.operators.enrich import enrich_as_of, enrich_with_wait, keys_named_by
 from changeflow.sinks.keyed_table import KeyedTable
 from changeflow.spec import Link
 from changeflow.storage import VersionedTable, materialize, scratch_scope
-from changeflow.streaming.batches import follow_together
+from changeflow.streaming.batches import follow_together, idle_sources
 
 # Receives enriched facts and the tag of their batch.
 Emit = Callable[[DataFrame, str | None], None]
@@ -24,8 +26,9 @@ class StreamingLookup:
     """Enriches each fact in the batch that brings it, and never revises it.
 
     A fact sees the dimension as all earlier batches left it, and those changes of its own batch that
-    are not after it in the order `by`. If batches follow that order, the result is that of
-    `enrich_as_of`, however they are cut. The dimension is kept in the checkpoint and never expires.
+    are not after it in the order `by`. If both streams come from one log in that order, the result is
+    that of `enrich_as_of`, however it is cut. Two separate logs race; a `HoldingLookup` aligns those.
+    The dimension is kept in the checkpoint and never expires.
     """
 
     def __init__(self, spark: SparkSession, link: Link, emit: Emit, checkpoint: str, by: str = "seq"):
@@ -34,17 +37,20 @@ class StreamingLookup:
         self._spark = spark
         self._link = link
         self._emit = emit
-        self._by = by
+        self.by = by
 
     def process(self, tag: str, facts: DataFrame, dim_changes: DataFrame) -> None:
         """Handle one micro-batch."""
-        enriched = enrich_as_of(facts, dim_changes, self._link, by=self._by, known=self._known(facts, tag))
+        enriched = enrich_as_of(facts, dim_changes, self._link, by=self.by, known=self._known(facts, tag))
         in_parallel(
             self._spark,
             partial(self._emit, enriched, tag),
             partial(self.dimension.merge, bare_changes(dim_changes), tag),
         )
 
+    def release_all(self) -> None:
+        """Emit every held fact. This lookup holds none."""
+
     def _known(self, facts: DataFrame, tag: str | None) -> DataFrame | None:
         if not self.dimension.exists(before=tag):
             return None
@@ -60,8 +66,9 @@ class HoldingLookup(StreamingLookup):
 
     Args:
         patience: Lets a fact that misses wait this long for its row, as in `enrich_with_wait`.
-        max_lead: How far, in `seq` or in microseconds, one stream may run ahead before the other is
-            taken to be idle. Without it a silent stream holds up the other until `release_all`.
+        max_lead: How far, in `seq` or in microseconds, one stream may run ahead of another that has no
+            unread input. Without it a silent stream holds up the other until `release_all`. A stream
+            that is merely read more slowly is always waited for.
     """
 
     def __init__(
@@ -79,23 +86,26 @@ class HoldingLookup(StreamingLookup):
         super().__init__(spark, link, emit, checkpoint, by)
         self._patience = patience
         self._max_lead = max_lead
-        self._held_facts = VersionedTable(spark, f"{checkpoint}/held_facts")
-        self._held_changes = VersionedTable(spark, f"{checkpoint}/held_changes")
+        self._held_facts = VersionedTable(spark, f"{checkpoint}/held_facts", hide_replaced=False)
+        self._held_changes = VersionedTable(spark, f"{checkpoint}/held_changes", hide_replaced=False)
 
     def process(self, tag: str, facts: DataFrame, dim_changes: DataFrame) -> None:
         """Handle one micro-batch together with what earlier ones left undecided."""
         if self._held_facts.exists(before=tag):
             facts = _with_held(facts, self._held_facts.read(before=tag))
             dim_changes = dim_changes.unionByName(self._held_changes.read(before=tag))
-        frontier = F.lit(self._frontier(facts, dim_changes)).cast("bigint")
-        position = position_of(self._by)
-        decided_at = position if self._patience is None else F.unix_micros("released_at")
-        is_due, is_final = (decided_at < frontier).eqNullSafe(True), (position < frontier).eqNullSafe(True)
-        enriched = materialize(self._enrich(facts, dim_changes, tag))
+        frontier = F.lit(self._frontier(facts, dim_changes, tag)).cast("bigint")
+        is_final = (position_of(self.by) < frontier).eqNullSafe(True)
+        if self._patience is None:
+            due, undecided = self._enrich(facts.where(is_final), dim_changes, tag), facts.where(~is_final)
+        else:
+            enriched = materialize(self._enrich(facts, dim_changes, tag))
+            is_due = (F.unix_micros("released_at") < frontier).eqNullSafe(True)
+            due, undecided = enriched.where(is_due), enriched.where(~is_due).select(facts.columns)
         in_parallel(
             self._spark,
-            partial(self._emit, enriched.where(is_due), tag),
-            partial(self._held_facts.replace, enriched.where(~is_due).select(facts.columns), tag),
+            partial(self._emit, due, tag),
+            partial(self._held_facts.replace, undecided, tag),
             partial(self.dimension.merge, bare_changes(dim_changes.where(is_final)), tag),
             partial(self._held_changes.replace, dim_changes.where(~is_final), tag),
         )
@@ -113,18 +123,20 @@ class HoldingLookup(StreamingLookup):
     def _enrich(self, facts: DataFrame, dim_changes: DataFrame, tag: str | None) -> DataFrame:
         known = self._known(facts, tag)
         if self._patience is None:
-            return enrich_as_of(facts, dim_changes, self._link, by=self._by, known=known)
+            return enrich_as_of(facts, dim_changes, self._link, by=self.by, known=known)
         return enrich_with_wait(facts, dim_changes, self._link, self._patience, known)
 
-    def _frontier(self, facts: DataFrame, dim_changes: DataFrame) -> int | None:
+    def _frontier(self, facts: DataFrame, dim_changes: DataFrame, tag: str) -> int | None:
         # A stream's furthest row is never before the frontier, so it is always still among the held ones.
-        position = position_of(self._by).alias("at")
+        position = position_of(self.by).alias("at")
         sides = {"facts": facts.select(position), "changes": dim_changes.select(position)}
-        reached = [at for _, at in stack(sides, "side").groupBy("side").agg(F.max("at")).collect()]
-        frontiers = [min(reached)] if len(reached) == len(sides) else []
+        reached = dict(stack(sides, "side").groupBy("side").agg(F.max("at")).collect())
         if reached and self._max_lead is not None:
-            frontiers.append(max(reached) - self._max_lead)
-        return max(frontiers, default=None)
+            assumed, idle = max(reached.values()) - self._max_lead, idle_sources(self._spark, self.checkpoint, tag)
+            if len(idle) != len(sides):
+                raise ValueError("max_lead needs exactly one source for each stream")
+            reached |= {side: max(reached.get(side, assumed), assumed) for side in compress(sides, idle)}
+        return min(reached.values()) if len(reached) == len(sides) else None
 
 
 def enrich_stream(
@@ -135,4 +147,4 @@ def enrich_stream(
 
 
 def _with_held(facts: DataFrame, held: DataFrame) -> DataFrame:
-    return held.unionByName(facts.join(held, "seq", "left_anti"))
+    return facts if held.isEmpty() else materialize(drop_repeats(held.unionByName(facts)))

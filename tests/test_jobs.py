@@ -1,6 +1,7 @@
 """The enrichment and the replication from end to end. All users and payloads are made up for the tests."""
 
 import json
+import time
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
@@ -11,14 +12,15 @@ import pytest
 from pyspark.sql.types import StructType
 
 from changeflow.jobs.consumers import follow_replica
-from changeflow.jobs.enrichment import Enrichment, backfill_enrichment, follow_enrichment
+from changeflow.jobs.enrichment import Enrichment, backfill_enrichment, finish_enrichment, follow_enrichment
+from changeflow.jobs.envelopes import backfill_from_envelopes
 from changeflow.jobs.intake import quarantine_feeds, replay_quarantine, write_whole_feed
 from changeflow.jobs.replication import backfill_replication, follow_replication
 from changeflow.plans.enrichment.loading import load_recharge_messages
 from changeflow.plans.shop import MESSAGE_FIELDS, PAYER, RECHARGES, USERS
 from changeflow.sinks.keyed_table import KeyedTable
 from changeflow.sinks.targets import FolderTarget
-from changeflow.sources.captured import CapturedTable, Snapshot
+from changeflow.sources.captured import CapturedTable, LogPosition, Snapshot
 from changeflow.sources.logs import LogFolder
 from changeflow.spec import Link, TableSpec
 from changeflow.storage import VersionedTable
@@ -81,7 +83,44 @@ def test_a_rerun_writes_only_if_a_message_has_changed(spark, job, target, tmp_pa
     assert spark.read.parquet(str(tmp_path / "target")).count() == 3
     deliver(job.dimension, rename(11, "came late"))
     backfill()
-    assert_rows(target.read().selectExpr("id", "message LIKE '%came late%'"), [(1, False), (2, False), (12, True)])
+    plainly = spark.read.parquet(str(tmp_path / "target"))
+    assert_rows(plainly.selectExpr("id", "message LIKE '%came late%'"), [(1, False), (2, False), (12, True)])
+
+
+def test_separately_cut_logs_give_the_same_users_file_by_file_and_across_a_restart(spark, job, target, tmp_path):
+    def file_by_file(table):
+        return replace(table, log=replace(table.log, options={"maxFilesPerTrigger": "1"}))
+
+    job = replace(job, facts=file_by_file(job.facts), dimension=file_by_file(job.dimension))
+    for payments, user_files in [([21, 31, 41], [[20], [30]]), ([50, 61], [[40, 50, 60, 70]])]:
+        deliver(job.facts, *map(pay, payments))
+        for positions in user_files:
+            time.sleep(0.02)
+            deliver(job.dimension, *(rename(seq, f"as of {seq}") for seq in positions))
+        follow_enrichment(spark, job, target, f"{tmp_path}/quarantine", f"{tmp_path}/checkpoint").awaitTermination()
+    finish_enrichment(spark, job, target, f"{tmp_path}/checkpoint")
+    names = target.read().where(f"seq > {CUT}").selectExpr("seq", "get_json_object(message, '$.userInfo.username')")
+    assert_rows(names, [(seq, f"as of {seq // 10}0") for seq in (21, 31, 41, 50, 61)])
+
+
+def test_json_lines_are_enriched_by_their_coordinates_alone(spark, job, target, tmp_path):
+    def line(spec, file_no, **row):
+        source = {"db": spec.database, "table": spec.name, "file": f"log.{file_no}", "pos": 2**62, "row": 0}
+        return json.dumps({"after": {"user_id": 1, **row}, "source": source})
+
+    def as_lines(table, *lines):
+        (path := tmp_path / f"{table.spec.name}.jsonl").write_text("\n".join(lines))
+        return CapturedTable(table.spec, LogFolder(str(path), "text"), replace(table.snapshot, cut=cut))
+
+    cut, bare = LogPosition(7, 2**62, 0), '{"user_id":1}'
+    users = as_lines(job.dimension, line(USERS, 10, username="a"), line(USERS, 10, username="b"), "{")
+    payments = [line(RECHARGES, file_no, id=file_no) for file_no in (7, 9, 10, 10)]
+    recharges = as_lines(job.facts, *payments, line(USERS, 11), bare)
+    backfill_from_envelopes(spark, replace(job, facts=recharges, dimension=users), target, f"{tmp_path}/quarantine")
+    names = target.read().selectExpr("file_no", "id", "get_json_object(message, '$.userInfo.username')")
+    assert_rows(names, [(7, 1, "ann"), (7, 2, None), (9, 9, "ann"), (10, 10, "b")])
+    rejects = [("user_info", "malformed", "{"), ("recharge_info", "missing_coordinates", bare)]
+    assert_rows(VersionedTable(spark, tmp_path / "quarantine").read(), rejects)
 
 
 def test_a_resumed_enrichment_needs_only_its_checkpoint(spark, job, target, tmp_path, run_with_crashes):
@@ -96,6 +135,7 @@ def test_a_resumed_enrichment_needs_only_its_checkpoint(spark, job, target, tmp_
     deliver(job.facts, pay(14))
     for _ in range(2):
         follow_enrichment(spark, job, target, *folders).awaitTermination()
+        finish_enrichment(spark, job, target, folders[1])
 
     rows = rows_of(target.read())
     names = [(row[1], json.loads(row[4])["userInfo"]["username"]) for row in rows]
@@ -120,6 +160,7 @@ def test_both_jobs_work_on_other_tables_without_snapshots(spark, tmp_path):
     enriched, replicated = (FolderTarget(spark, str(tmp_path / name)) for name in ("enriched", "replicated"))
 
     follow_enrichment(spark, job, enriched, f"{tmp_path}/quarantine", f"{tmp_path}/checkpoint").awaitTermination()
+    finish_enrichment(spark, job, enriched, f"{tmp_path}/checkpoint")
     backfill_replication(spark, stock, replicated)
     assert json.loads(enriched.read().first().message) == {"reason": "gift", "message": None, "item": item}
     record = replicated.read().first()
@@ -166,14 +207,15 @@ def test_a_whole_feed_has_its_snapshots_before_its_logs(spark, job, tmp_path):
     feed = VersionedTable(spark, tmp_path / "feed")
     write_whole_feed(spark, [job.dimension, job.facts], feed)
     assert [row["seq"] for row in rows_in_file_order(feed.read())] == [CUT, CUT, CUT, 11, 12]
+    assert len(feed.live_parts()) == 1
 
 
 def test_recovered_records_leave_the_quarantine_and_the_rest_stay(spark, job, tmp_path):
     quoted = feed_row(USERS, 2, json.dumps('{"user_id":5}'))
     deliver(job.dimension, rename(1, "good"), quoted, quoted, feed_row(USERS, 3, "{"))
     accepted, quarantine, recovered = (VersionedTable(spark, tmp_path / name) for name in ("good", "bad", "recovered"))
-    quarantine_feeds(spark, {"users": job.dimension}, accepted, quarantine)
     for _ in range(2):
+        quarantine_feeds(spark, {"users": job.dimension}, accepted, quarantine)
         replay_quarantine({"users": USERS}, quarantine, recovered)
     assert_rows(accepted.read().drop("feed"), [rename(1, "good")])
     assert_rows(recovered.read(), [("users", *feed_row(USERS, 2, '{"user_id":5}'), "unquoted")])

@@ -9,6 +9,7 @@ from datetime import timedelta
 
 import pytest
 
+from changeflow.plans import shop as shop_tables
 from changeflow.plans.catalog import all_queries
 from changeflow.plans.expected import expected_sql, with_common_tables
 from tests.odd_shop import write_empty_shop, write_odd_shop
@@ -21,6 +22,7 @@ CHECKED_OTHERWISE = {
     "hot_user_keys",
     "recharge_enrichment_live_sources",
     "recharge_range_checksums",
+    "unreadable_value_report",
     "unwrap_changes",
 }
 
@@ -65,6 +67,16 @@ def test_query_equals_its_sql(shop, name):
     assert_rows(rows, expected_rows)
 
 
+def test_two_feed_streams_give_the_same_rows_in_limited_batches(spark, tmp_path, monkeypatch):
+    files_per_batch = max(spark.sparkContext.defaultParallelism // 2, 1)
+    monkeypatch.setattr(shop_tables, "LOG_OPTIONS", {"maxFilesPerTrigger": str(files_per_batch)})
+    names = ["recharge_enrichment_resume", "enrich_by_arrival_stream", "enrich_wait_for_user_stream"]
+    with ThreadPoolExecutor(len(names)) as pool:
+        limited = Shop(spark, write_odd_shop(tmp_path), names, pool)
+        for name in names:
+            assert_rows(limited.rows(name), run_sql(expected_sql(name), limited.folder)[1])
+
+
 def test_unwrap_changes(shop):
     def with_canonical_images(rows):
         return [(*row[:4], json.dumps(json.loads(row[4]), sort_keys=True), row[5]) for row in rows]
@@ -73,6 +85,15 @@ def test_unwrap_changes(shop):
     assert_rows(with_canonical_images(shop.rows("unwrap_changes")), with_canonical_images(expected))
 
 
+def test_unreadable_value_report(shop):
+    def with_canonical_values(rows):
+        return [(*row[:5], json.dumps(json.loads(row[5]), sort_keys=True)) for row in rows]
+
+    columns, expected = run_sql(expected_sql("unreadable_value_report"), shop.folder)
+    assert shop.result("unreadable_value_report")[0] == columns
+    assert_rows(with_canonical_values(shop.rows("unreadable_value_report")), with_canonical_values(expected))
+
+
 def test_recharge_range_checksums(shop):
     names = ["id", "user_id", "price", "action_time", "pay_method", "remark"]
     sql = """SELECT id, user_id, price, floor(epoch_us(action_time) / 1000)::BIGINT, pay_method, remark

@@ -1,6 +1,7 @@
 """Streams must give the batch result however their input is cut, and wherever they crash."""
 
 import random
+import time
 from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import partial
@@ -142,6 +143,18 @@ def test_a_silent_dimension_holds_facts_only_up_to_the_lead(spark, users, facts,
     assert_rows(target.read().select("seq"), emitted)
 
 
+def test_a_dimension_with_unread_input_is_never_taken_to_be_silent(spark, users, facts, target, checkpoint, tmp_path):
+    for batch in ([], [(5, minute(0), False, 1, "read later")]):
+        users.deliver(batch)
+        time.sleep(0.02)
+    facts.deliver([(seq, minute(0), False, seq, 1, 0) for seq in (10, 20)])
+    slowly = spark.readStream.schema(USER_CHANGES).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "users"))
+    lookup = HoldingLookup(spark, LINK, target.publish, checkpoint, max_lead=0)
+    enrich_stream(facts.stream, slowly, lookup).awaitTermination()
+    lookup.release_all()
+    assert_rows(target.read().select("seq", "user.name"), [(10, "read later"), (20, "read later")])
+
+
 def test_stored_state_is_right_after_every_batch(spark, users, checkpoint, tmp_path, run_with_crashes):
     table, seen = KeyedTable(spark, tmp_path / "table", ["key"]), []
     for batch in overlapping_batches(random_changes(seed=3)[0], 3):
@@ -175,9 +188,9 @@ def test_totals_take_back_what_changes_undo(spark, facts, checkpoint, tmp_path,
         run_with_crashes(partial(totals.follow, facts.stream, checkpoint))
         seen += batch
         groups = defaultdict(list)
-        for _, time, is_delete, _, key, price in latest_by_key(seen).values():
+        for _, paid_at, is_delete, _, key, price in latest_by_key(seen).values():
             if not is_delete:
-                groups[key].append((price or 0, time))
+                groups[key].append((price or 0, paid_at))
         expected = [(key, len(rows), sum(p for p, _ in rows), max(t for _, t in rows)) for key, rows in groups.items()]
         assert_rows(totals.read(), expected)
 

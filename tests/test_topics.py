@@ -7,12 +7,14 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import datasource
 
+from changeflow.jobs.enrichment import backfill_enrichment, follow_enrichment
+from changeflow.jobs.envelopes import backfill_from_envelopes
 from changeflow.jobs.replication import follow_replication
-from changeflow.plans.shop import PROVIDERS, USERS
+from changeflow.plans.shop import PROVIDERS, RECHARGES, USERS, enrichment_of
 from changeflow.sinks.targets import FolderTarget, Mirrored, TopicTarget
-from changeflow.sources.captured import CapturedTable, Snapshot
+from changeflow.sources.captured import CapturedTable, LogPosition, Snapshot
 from changeflow.sources.logs import LogTopic
-from tests.support import assert_rows, envelope, frame, minute, rows_of
+from tests.support import add_file, assert_rows, envelope, frame, minute, rows_of
 
 SERVERS = "broker.invalid:9092"
 ARRIVAL = minute(0)
@@ -34,9 +36,13 @@ def connector(spark):
             return datasource.WriterCommitMessage()
 
     class Consumer(datasource.DataSourceReader):
+        def __init__(self, values):
+            usual = [(b"{}", 1, 0), (None, 1, 1), (b"{", 1, 2), (STRAY.encode(), 0, 0)]
+            self.messages = [(value.encode(), 0, at) for at, value in enumerate(values.splitlines())] or usual
+
         def read(self, partition):
-            for value, topic_partition, offset in [(b"{}", 1, 0), (None, 1, 1), (b"{", 1, 2), (STRAY.encode(), 0, 0)]:
-                yield value, topic_partition, offset, ARRIVAL
+            for message in self.messages:
+                yield *message, ARRIVAL
 
     class Follower(datasource.SimpleDataSourceStreamReader):
         def initialOffset(self):
@@ -55,7 +61,7 @@ def connector(spark):
 
         def reader(self, schema):
             assert (self.options["subscribe"], self.options["startingOffsets"]) == ("changes", "earliest")
-            return Consumer()
+            return Consumer(self.options.get("values", ""))
 
         def simpleStreamReader(self, schema):
             return Follower()
@@ -109,3 +115,20 @@ def test_a_table_is_replicated_from_one_topic_to_another(spark, connector, tmp_p
 def test_a_database_position_is_refused_as_the_cut_of_a_topic():
     with pytest.raises(ValueError, match="cut -1"):
         CapturedTable(USERS, LogTopic(SERVERS, "changes", "shop", "users"), Snapshot("somewhere", cut=100))
+
+
+def test_topics_are_joined_by_their_envelopes_coordinates_and_never_by_offsets(spark, connector, tmp_path):
+    def topic(spec, positions):
+        source = {"db": spec.database, "table": spec.name, "file": "log.1", "row": 0}
+        values = "\n".join(json.dumps({"after": {"user_id": 1}, "source": source | {"pos": at}}) for at in positions)
+        log = LogTopic(SERVERS, "changes", spec.database, spec.name, {"values": values}, connector)
+        return CapturedTable(spec, log, Snapshot(add_file(tmp_path / spec.name, [], spec.schema), LogPosition(1, 5, 0)))
+
+    job = enrichment_of(topic(RECHARGES, [9, 7, 5]), topic(USERS, [4, 8]))
+    target = FolderTarget(spark, tmp_path / "out")
+    backfill_from_envelopes(spark, job, target, f"{tmp_path}/quarantine")
+    assert_rows(target.read().select("log_pos", "dim_hit"), [(7, False), (9, True)])
+    with pytest.raises(ValueError, match="offsets"):
+        backfill_enrichment(spark, job, target, f"{tmp_path}/quarantine")
+    with pytest.raises(ValueError, match="offsets"):
+        follow_enrichment(spark, job, target, f"{tmp_path}/quarantine", f"{tmp_path}/checkpoint")
