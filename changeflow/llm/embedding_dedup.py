@@ -85,8 +85,8 @@ def near_duplicate_vectors(
         outcomes = materialize(_link(materialize(distinct), similarity))
         linked = join_groups(usable.select("id", "digest"), outcomes, ["digest"], "id").select("id", "n_links", "root")
         everyone = linked.union(vectors.where("digest IS NULL").selectExpr("id", "0L", "id"))
-        kept = F.col("id") == F.col("root")
-        return everyone.select(F.col("id").alias(id_col), "n_links", F.col("root").alias("component_id"), kept.alias("kept"))
+        kept = (F.col("id") == F.col("root")).alias("kept")
+        return everyone.select(F.col("id").alias(id_col), "n_links", F.col("root").alias("component_id"), kept)
 
     return settle(embeddings.sparkSession, compute)
 
@@ -122,7 +122,7 @@ def _link(distinct: DataFrame, similarity: VectorSimilarity) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Clouds:
-    """The `centres` of dense clouds, each in one of `spaces`, and the cosine to one that puts a vector in its clique."""
+    """The `centres` of dense clouds, each in one of `spaces`, and the cosine that admits to their cliques."""
 
     centres: np.ndarray
     spaces: np.ndarray

@@ -118,7 +118,8 @@ def _first_of(rows: DataFrame, key: str, count: str) -> DataFrame:
 def _roots(distinct: DataFrame, texts: DataFrame, copies: DataFrame, similarity: TextSimilarity) -> DataFrame:
     """The components of the links between `copies` and the verified links between `distinct` texts."""
     width = similarity.band_width
-    keys = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(similarity.bands)]
+    bands = [F.substring("signature", band * width + 1, width) for band in range(similarity.bands)]
+    keys = [F.xxhash64(F.lit(number), band) for number, band in enumerate(bands)]
     members = shared_buckets(distinct.select("id", "cost", F.explode(F.array(*keys)).alias("bucket")))
     involved = materialize(distinct.select("id", "version").join(members.select("id").distinct(), "id"))
     candidates = texts.join(broadcast_if_small(involved), ["id", "version"], "semi").dropDuplicates(["id", "version"])
@@ -140,8 +141,10 @@ def _stars(members: DataFrame, similarity: TextSimilarity) -> DataFrame:
     pairs = members.where("id != first").groupBy("first", "id").agg(F.max("size").alias("size"))
     salt = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") * 8 / similarity.block_rows))
     spokes = pairs.select(F.xxhash64("first", salt).alias("unit"), "first", "id")
-    both_ends = "stack(2, first, true, CAST(array() AS array<bigint>), id, false, array(first)) AS (id, wanted, partners)"
-    return spokes.selectExpr("unit", both_ends).dropDuplicates(["unit", "id"]).withColumn("group", F.col("id"))
+    both_ends = spokes.selectExpr(
+        "unit", "stack(2, first, true, array()::array<bigint>, id, false, array(first)) AS (id, wanted, partners)"
+    )
+    return both_ends.dropDuplicates(["unit", "id"]).withColumn("group", F.col("id"))
 
 
 def _sign(similarity: TextSimilarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +200,8 @@ def _spanning_links(unit: Iterable[tuple[dict, WeightedSet]], threshold: float)
 
     def find(group: int) -> int:
         while (parent := merged.get(group, group)) != group:
-            merged[group] = group = merged.get(parent, parent)
+            merged[group] = merged.get(parent, parent)
+            group = parent
         return group
 
     for row, shingles in unit:

@@ -138,8 +138,9 @@ def _ranked_hosts(edges: DataFrame, seeds: DataFrame, propagation: Propagation)
     arcs = proper.selectExpr("stack(2, true, source, target, false, target, source) AS (trusting, host, next)")
     scores = _personalised_page_rank(materialize(arcs), seeds, propagation)
 
-    trust, distrust = (F.sum(F.when(F.col("trusting") == side, F.col("score")).otherwise(0.0)) for side in (True, False))
-    hosts = scores.where("score > 0").groupBy("host").agg(trust.alias("trust"), distrust.alias("distrust"))
+    hosts = scores.where("score > 0").groupBy("host").agg(
+        F.expr("sum(if(trusting, score, 0)) AS trust"), F.expr("sum(if(trusting, 0, score)) AS distrust")
+    )
     # Rounding keeps the order of summation from deciding a host that lies exactly on a threshold.
     share = F.round(F.col("distrust") / (F.col("trust") + F.col("distrust")), 9)
     suspect = (F.round("distrust", 12) >= propagation.min_distrust) & (share > propagation.max_distrust_share)

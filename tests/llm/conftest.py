@@ -3,12 +3,13 @@
 import pytest
 
 from changeflow.llm.support.frames import BROADCAST_BYTES, ROWS_PER_SALT
+from tests.support import settings
 
 
 @pytest.fixture
 def as_if_huge(spark):
     """Broadcast nothing by size, salt every repeated key, and keep shuffles spread over several tasks."""
-    settings = {
+    values = {
         BROADCAST_BYTES: "-1",
         ROWS_PER_SALT: "2",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -16,9 +17,5 @@ def as_if_huge(spark):
         "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
         "spark.sql.shuffle.partitions": "3",
     }
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    with settings(spark, values):
+        yield

@@ -42,7 +42,8 @@ def test_changed_terms_and_mere_mentions_are_no_match(spark):
 
 
 def test_paragraphs_and_lines_match_and_a_grant_goes_before_a_reservation(spark, as_if_huge):
-    text = f"{prose(50, 1)}\nAll rights reserved.\n\n{TEXTS['MPL-2.0']}\n{prose(100_000, 2)}\nLICENCED UNDER CC-BY 4.0!!"
+    text = f"{prose(50, 1)}\nAll rights reserved.\n\n{TEXTS['MPL-2.0']}\n"
+    text += f"{prose(100_000, 2)}\nLICENCED UNDER CC-BY 4.0!!"
     matches = [("CC-BY-4.0", "line"), (ALL_RIGHTS_RESERVED, "line"), ("MPL-2.0", "paragraph")]
     assert_rows(scan_licenses(texts_frame(spark, [(1, text)])).select("license", "matches"), [("MPL-2.0", matches)])
 
@@ -52,7 +53,8 @@ def test_odd_rows_and_a_catalogue_of_ones_own(spark):
     catalogue = frame(spark, entries, "license string, text string")
     rows = [(1, None), (2, ""), (3, "Do as\nyou like"), (3, "Do as\nyou like"), (None, "x")]
     nothing, like, x = (hashlib.sha256(text).hexdigest() for text in (b"", b"doasyoulike", b"x"))
-    expected = [(1, nothing, None, []), (2, nothing, None, []), (3, like, "A", [("A", "document")]), (None, x, None, [])]
+    expected = [(1, nothing, None, []), (2, nothing, None, []), (3, like, "A", [("A", "document")])]
+    expected.append((None, x, None, []))
     assert_rows(scan_licenses(with_clashing_columns(texts_frame(spark, rows)), catalogue), expected)
     assert scan_licenses(texts_frame(spark, []), catalogue.limit(0)).count() == 0
 
@@ -62,4 +64,5 @@ def test_the_given_documents_with_a_notice_are_found_and_no_others(spark):
         return any(mark in text.lower() for mark in ("license", "rights"))
 
     expected = [(row["doc_id"], has_notice(row["text"])) for row in given("documents")]
-    assert_rows(queries.document_licenses(spark, data_dir("sf0.01")).selectExpr("doc_id", "license IS NOT NULL"), expected)
+    scanned = queries.document_licenses(spark, data_dir("sf0.01"))
+    assert_rows(scanned.selectExpr("doc_id", "license IS NOT NULL"), expected)

@@ -77,7 +77,8 @@ def test_odd_rows_and_clashing_columns(spark):
     corpus = with_clashing_columns(frame(spark, [*rows, (9, " ", "without tokens")], SCHEMA))
     mixed = mix_sources(corpus, MixTarget(flatten=0))
     assert mixed.columns == [*corpus.columns, "source_weight", "mix_position"]
-    assert_rows(mixed.select("doc_id", "text", "source", "epoch", "`a.b`", "draw"), [(*row, 0, "extra", "extra") for row in rows])
+    expected = [(*row, 0, "extra", "extra") for row in rows]
+    assert_rows(mixed.select("doc_id", "text", "source", "epoch", "`a.b`", "draw"), expected)
 
 
 def test_a_token_column_and_an_empty_corpus(spark):

@@ -8,6 +8,8 @@ from changeflow.llm import queries
 from changeflow.llm.sql import expected_sql
 from tests.support import add_file, assert_rows, data_dir
 
+STATED_IN_SQL = [queries.nearest_embeddings, queries.duplicate_embeddings, queries.archive_round_trip]
+
 
 @pytest.fixture(scope="module", params=["given", "odd"])
 def folder(request, spark, tmp_path_factory):
@@ -23,7 +25,7 @@ def folder(request, spark, tmp_path_factory):
     return str(path), "/*.parquet"
 
 
-@pytest.mark.parametrize("query", [queries.nearest_embeddings, queries.duplicate_embeddings, queries.archive_round_trip])
+@pytest.mark.parametrize("query", STATED_IN_SQL)
 def test_a_query_equals_its_sql(spark, folder, query):
     path, files = folder
     with duckdb.connect() as database:

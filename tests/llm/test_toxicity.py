@@ -91,7 +91,8 @@ def test_training_keeps_to_its_bound_on_characters(spark, corpus):
 def test_held_out_labels_never_reach_the_model(spark, corpus, tmp_path):
     folds = rows_of(corpus.select("doc_id", recipe.held_out()))
     for name, flip in (("true", 0), ("flipped", 1)):
-        add_file(tmp_path / name / "labels.parquet", [(at, (at % 4 == 0) ^ (flip * held)) for at, held in folds], LABELS)
+        labels = [(at, (at % 4 == 0) ^ (flip * held)) for at, held in folds]
+        add_file(tmp_path / name / "labels.parquet", labels, LABELS)
     assert recipe.toxicity_model(corpus, f"{tmp_path}/true") == recipe.toxicity_model(corpus, f"{tmp_path}/flipped")
 
 

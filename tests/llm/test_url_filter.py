@@ -53,7 +53,8 @@ def test_only_endorsed_anchors_to_other_hosts_are_edges(spark):
         <a href="/local//x">no</a> <a rel="external nofollow" href="http://paid.test">no</a> <link href="//css.test">
         <!-- <a href="http://hidden.test"> --> <script>w('<a href="http://script.test">')</script>"""
     rows = [("http://Home.test/", html + "<a " * 50_000), ("http://empty.test", None)]
-    assert_rows(hyperlinks(frame(spark, rows, "url string, html string")), [("home.test", "one.test"), ("home.test", "two.test")])
+    pages = frame(spark, rows, "url string, html string")
+    assert_rows(hyperlinks(pages), [("home.test", "one.test"), ("home.test", "two.test")])
     hosts = frame(spark, [("m.site.test",), ("site.test",), ("10.0.0.1",), ("",)], "host string")
     assert_rows(domain_links(hosts), [("m.site.test", "site.test"), ("site.test", "m.site.test")])
 
