@@ -25,6 +25,8 @@ _SLICE_BYTES = 4 << 20
 _PREFIX_LENGTHS = (3, 4, 5, 6, 7, 8)
 _SUFFIX_LENGTHS = (4, 6)
 _BIAS = -6.0
+# However few or lopsided the labels are, a text without any evidence is never called toxic.
+_MAX_BASE_RATE = 0.25
 _FITTING_STEPS = 400
 _ASSESSMENT = "score double, toxic_sentences array<struct<start: bigint, end: bigint, score: double>>"
 
@@ -96,7 +98,7 @@ def train_toxicity_model(
         sizes = sizes.filter(np.cumsum(sizes["length"].to_numpy(), dtype=np.int64) <= training.max_characters)
         draws, toxic = sizes["draw"].to_numpy(), sizes["toxic"].to_numpy()
         if toxic.all() or not toxic.any():
-            return ToxicityModel({}, float(toxic.sum() + 0.1) / (len(toxic) + 1))
+            return ToxicityModel({}, min(float(toxic.sum() + 0.1) / (len(toxic) + 1), _MAX_BASE_RATE))
         examples = use_every_core(examples.where(F.col("draw") <= int(draws[-1])))
         features = _telling_features(examples, int(toxic.sum()), int((~toxic).sum()), training)
         bags = _bags(examples, features)
@@ -238,7 +240,7 @@ def _fit(
         rate = 0.3 * (1 - step / (_FITTING_STEPS + 1))
         parameters -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(variance / (1 - 0.95**step)) + 1e-9)
         parameters[:-1] = parameters[:-1].clip(min=0)
-    return parameters[:-1], -math.expm1(-math.exp(parameters[-1]))
+    return parameters[:-1], min(-math.expm1(-math.exp(parameters[-1])), _MAX_BASE_RATE)
 
 
 def _split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Sentences]]:
