@@ -17,10 +17,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from changeflow.llm.encoding import ID_TYPE, BatchEncoder
 from changeflow.llm.support.arrays import list_array, runs, text_slices, whole_groups
 from changeflow.llm.support.frames import broadcast_if_small, hot_keys, unpack_rows, use_every_core
+from changeflow.llm.support.memory import BATCH_BYTES, map_texts
 from changeflow.storage import materialize
 
-_ENCODED_BYTES = 40 << 20
-_RETURNED_BYTES = 4 << 20
 _PIECES = pa.schema(
     [*((name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens")), ("ids", pa.binary())]
 )
@@ -45,19 +44,17 @@ def cut_documents(
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end, width = BatchEncoder(definition), np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
-        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], _ENCODED_BYTES)):
-            encoded = encode(rows["text"])
-            for part in text_slices(encoded, _RETURNED_BYTES):
-                pieces = []
-                for doc_id, ids in zip(rows["id"][part].to_pylist(), encoded[part].to_pylist()):
-                    ids += end
-                    for at in range(0, len(ids), window * width):
-                        piece = ids[at : at + window * width]
-                        pieces.append((doc_id, at // width, len(piece) // width, len(ids) // width, piece))
-                yield pa.record_batch(list(zip(*pieces)), _PIECES)
+        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], 2 * BATCH_BYTES)):
+            pieces = []
+            for doc_id, ids in zip(rows["id"].to_pylist(), encode(rows["text"])):
+                ids = ids.as_py() + end
+                for at in range(0, len(ids), window * width):
+                    piece = ids[at : at + window * width]
+                    pieces.append((doc_id, at // width, len(piece) // width, len(ids) // width, piece))
+            yield pa.record_batch(list(zip(*pieces)), _PIECES)
 
     texts = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return use_every_core(texts).mapInArrow(cut, from_arrow_schema(_PIECES))
+    return map_texts(use_every_core(texts), cut, from_arrow_schema(_PIECES))
 
 
 def pack_pieces(pieces: DataFrame, window: int, *, shard_pieces: int = 16_384) -> DataFrame:

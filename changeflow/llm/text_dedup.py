@@ -24,6 +24,7 @@ from changeflow.llm.support.arrays import list_array, text_slices
 from changeflow.llm.support.buckets import each_tile, owned_pairs, shared_buckets, tiles
 from changeflow.llm.support.components import LINK_SCHEMA, connected_components
 from changeflow.llm.support.frames import broadcast_if_small, join_groups, settle, unpack_rows, use_every_core
+from changeflow.llm.support.memory import map_texts
 from changeflow.storage import materialize
 
 _SLICE_BYTES = 256 << 10
@@ -96,7 +97,7 @@ def _groups(documents: DataFrame, similarity: TextSimilarity, id_col: str, text_
 
     def compute() -> DataFrame:
         schema = "id bigint, version bigint, digest binary, signature binary, cost bigint"
-        signed = _first_of(use_every_core(texts).mapInArrow(partial(_sign, similarity), schema), "id", "rows")
+        signed = _first_of(map_texts(use_every_core(texts), partial(_sign, similarity), schema), "id", "rows")
         with_text = signed.where("digest IS NOT NULL").drop("rows")
         distinct = _first_of(with_text, "digest", "size")
         originals = distinct.where("size > 1").select("digest", "size", F.col("id").alias("root"))
@@ -127,12 +128,13 @@ def _roots(distinct: DataFrame, texts: DataFrame, copies: DataFrame, similarity:
 
     def verified(units: DataFrame) -> DataFrame:
         ordered = units.join(candidates, "id").repartition("unit").sortWithinPartitions("unit", "id")
-        return ordered.mapInArrow(partial(_verify, similarity), LINK_SCHEMA)
+        # Stored, so that no task needs a second Python worker to go on with the links.
+        return materialize(map_texts(ordered, partial(_verify, similarity), LINK_SCHEMA))
 
     roots = connected_components(verified(_stars(members, similarity)).unionByName(copies))
     grouped = members.join(roots, "id", "left").select("bucket", "id", "cost", F.coalesce("root", "id").alias("group"))
     laid_out = tiles(materialize(grouped), distinct.select("id", "signature"), similarity.block_rows * _ROW_COST)
-    late_links = materialize(verified(laid_out.mapInArrow(partial(_screen, similarity), _UNIT_SCHEMA)))
+    late_links = verified(laid_out.mapInArrow(partial(_screen, similarity), _UNIT_SCHEMA))
     return roots if late_links.isEmpty() else connected_components(roots.unionByName(late_links))
 
 

@@ -13,12 +13,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm.sentences import Sentences, split_sentences
 from changeflow.llm.support.arrays import list_array, spread_out, text_slices
 from changeflow.llm.support.frames import unpack_rows, use_every_core
+from changeflow.llm.support.memory import limit_batch_bytes, map_texts, release_memory
 from changeflow.storage import materialize, scratch_scope
 
 _SLICE_BYTES = 4 << 20
@@ -119,9 +120,8 @@ def score_toxicity(
     so does harmless text of any length. Each row is scored by its whole text alone, so repeats and nulls
     in other columns pass through. The two columns replace any of the same name.
     """
-    packed = use_every_core(documents).select(
-        F.struct("*").alias("row"), _assessment(F.col(text_col), model, min_sentence_score).alias("assessed")
-    )
+    assessed = _assessment(documents.sparkSession, F.col(text_col), model, min_sentence_score)
+    packed = use_every_core(documents).select(F.struct("*").alias("row"), assessed.alias("assessed"))
     return unpack_rows(packed, score=F.col("assessed.score"), toxic_sentences=F.col("assessed.toxic_sentences"))
 
 
@@ -129,15 +129,18 @@ def drop_toxic(
     documents: DataFrame, model: ToxicityModel, *, threshold: float = 0.5, text_col: str = "text"
 ) -> DataFrame:
     """The rows, unchanged, that `score_toxicity` would score below `threshold`."""
-    return use_every_core(documents).where(_assessment(F.col(text_col), model, math.inf)["score"] < threshold)
+    assessed = _assessment(documents.sparkSession, F.col(text_col), model, math.inf)
+    return use_every_core(documents).where(assessed["score"] < threshold)
 
 
-def _assessment(text: Column, model: ToxicityModel, min_sentence_score: float) -> Column:
+def _assessment(spark: SparkSession, text: Column, model: ToxicityModel, min_sentence_score: float) -> Column:
     @F.arrow_udf(_ASSESSMENT)
-    def assess(texts: pa.Array) -> pa.Array:
-        parts = list(text_slices(texts, _SLICE_BYTES)) or [slice(0)]
-        return pa.concat_arrays([model.assess(texts[part], min_sentence_score) for part in parts])
+    def assess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (model.assess(texts[part], min_sentence_score) for part in text_slices(texts, _SLICE_BYTES))
+        release_memory()
 
+    limit_batch_bytes(spark)
     # The mark stops the optimizer from copying the call into filters or moving it ahead of `use_every_core`.
     return assess.asNondeterministic()(text.cast("string"))
 
@@ -191,7 +194,7 @@ def _telling_features(examples: DataFrame, toxic: int, clean: int, training: Tra
                 counts = np.bincount(2 * features + is_toxic[holding], minlength=2 * len(names.dictionary))
                 yield pa.record_batch({"feature": names.dictionary, "clean": counts[::2], "toxic": counts[1::2]})
 
-    partial_counts = examples.mapInArrow(count_holders, "feature string, clean bigint, toxic bigint")
+    partial_counts = map_texts(examples, count_holders, "feature string, clean bigint, toxic bigint")
     counts = partial_counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     rate = (F.col("toxic") + F.col("clean")) / (toxic + clean)
     cells = [(F.col(label), size * rate) for label, size in (("toxic", toxic), ("clean", clean))]
@@ -212,7 +215,7 @@ def _bags(examples: DataFrame, features: list[str]) -> pa.Table:
             draws, starts = rows["draw"].take(sentences.text[holders]), sentences.start[holders]
             yield pa.record_batch({"draw": draws, "start": starts, "features": list_array(counts, found)})
 
-    bags = examples.mapInArrow(encode, "draw bigint, start bigint, features array<bigint>").toArrow()
+    bags = map_texts(examples, encode, "draw bigint, start bigint, features array<bigint>").toArrow()
     return bags.sort_by([("draw", "ascending"), ("start", "ascending")])
 
 
