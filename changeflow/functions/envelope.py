@@ -19,10 +19,10 @@ READ, CREATE, UPDATE, DELETE = "r", "c", "u", "d"
 _FILE_NUMBER = r"\.([0-9]{1,18})\z"
 
 
-def envelope_text(payload: Column) -> Column:
+def envelope_text(payload: Column, exact_numbers: bool) -> Column:
     """The JSON to parse for a payload. The result can be trusted only where `is_whole` holds."""
     checksum = F.xxhash64(payload).cast("string")
-    return F.concat(F.lit("["), within_parser_limits(payload), F.lit(","), checksum, F.lit("]"))
+    return F.concat(F.lit("["), within_parser_limits(payload, exact_numbers), F.lit(","), checksum, F.lit("]"))
 
 
 def is_whole(envelope: Column, payload: Column) -> Column:

@@ -14,25 +14,45 @@ from pyspark.sql import functions as F
 NUMBER_MARK, CHUNK_MARK = "\ufdd0number:", "\ufdd0chunk"
 
 # Just under the limits of Spark's JSON parser.
-_MAX_DEPTH, _MAX_NAME, _MAX_STRING = 900, 24_000, 9_000_000
+_MAX_DEPTH, _MAX_DIGITS, _MAX_NAME, _MAX_STRING = 900, 900, 24_000, 9_000_000
 
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _TOKEN = rf"(?s)(?:{_STRING}|[-+.\w]++)(?:[ \t\r\n]*+:)?|."
 _NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 _TOO_PRECISE = r"[0-9](?:[eE][+-]?[0-9]{3}|[0-9.]{15}(?:[eE]|[0-9.]{23}))"
+# A quick superset of that: where a value may start, a number with an exponent or of over 37 characters.
+_MAYBE_TOO_PRECISE = r"[:,\[ \t\r\n]-?+[0-9][0-9.]{0,36}+[0-9.eE]"
 _CHUNK = r"(?:[^\\]|\\u[dD][89abAB]..\\u....|\\u....|\\.){1,1000000}+"
 
 
 def may_be_oversized(payload: Column) -> Column:
-    """A cheap test that holds for every payload that needs rewriting."""
-    return (F.octet_length(payload) > 2 * _MAX_DEPTH) | payload.rlike(_TOO_PRECISE)
+    """A test that holds for every payload that needs rewriting."""
+    size = F.octet_length(payload)
+    may_be_deep = (size > 2 * _MAX_DEPTH) & (F.regexp_count(payload, F.lit(r"[\[{]")) > _MAX_DEPTH)
+    return (size > _MAX_NAME) | may_be_deep | F.concat(F.lit(" "), payload).rlike(_MAYBE_TOO_PRECISE)
 
 
-def within_parser_limits(payload: Column) -> Column:
-    """A payload with its oversized parts rewritten. Ordinary payloads pass untouched."""
+def within_parser_limits(payload: Column, exact_numbers: bool) -> Column:
+    """A payload with its oversized parts rewritten. Ordinary payloads pass untouched.
+
+    Without `exact_numbers`, a payload too short to be refused is not even searched, so its numbers may be rounded.
+    """
     tokens = F.transform(F.regexp_extract_all(payload, F.lit(_TOKEN), 0), _rewritten)
     rebuilt = F.when(_depth(tokens) > _MAX_DEPTH, _shallow(tokens)).otherwise(F.array_join(tokens, ""))
-    return F.when(may_be_oversized(payload), rebuilt).otherwise(payload)
+    is_searched = F.lit(exact_numbers) | (F.octet_length(payload) > _MAX_DIGITS)
+    return F.when(is_searched & may_be_oversized(payload), rebuilt).otherwise(payload)
+
+
+def unrounded_text(payload: Column, path: Column, rounded: Column) -> Column:
+    """The text of the number at a JSON path, given the text of the double that the parser made of it."""
+    all_quoted = F.regexp_replace(payload, r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)', '"$1$2"')
+    written = F.array(F.call_function("get_json_object", all_quoted, path))
+
+    def was_rounded(text: Column) -> Column:
+        return text.rlike(_TOO_PRECISE) & (text.try_cast("double") == rounded.try_cast("double"))
+
+    # The lambda also takes its projection out of the stage's one method, which would grow too long to be compiled.
+    return F.coalesce(F.get(F.filter(written, was_rounded), 0), rounded)
 
 
 def json_text(value: Column) -> Column:

@@ -23,7 +23,8 @@ def typed_log(feed: DataFrame, spec: TableSpec) -> DataFrame:
     """
     rows = parse_payloads(feed)
     for side in ("before", "after"):
-        rows = conform_table(rows.withColumn("row_image", part(F.col("envelope"), side)), spec)
+        image = {"row_image": part(F.col("envelope"), side), "image_from": F.lit(side)}
+        rows = conform_table(rows.withColumns(image), spec)
         rows = rows.withColumn(f"{side}_row", F.when(has_keys(spec.keys), F.struct(*spec.columns)))
         rows = computed_once(rows.drop(*spec.columns), f"{side}_row")
     return rows.select(*feed.drop("payload").columns, "op", "before_row", "after_row")

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructField
+from pyspark.sql.types import DecimalType, StringType, StructField
 
 from changeflow.functions.envelope import CREATE, DELETE, envelope_text, is_whole, part
 from changeflow.functions.json_values import (
@@ -19,24 +19,27 @@ from changeflow.functions.json_values import (
     read_value,
     why_unreadable,
 )
-from changeflow.functions.oversized import json_text
+from changeflow.functions.oversized import json_text, unrounded_text
 from changeflow.functions.rows import all_of, attribute_columns, computed_once, names_where
 from changeflow.spec import CHANGE_COLUMNS, Link, TableSpec
 
 
-def parse_payloads(feed: DataFrame) -> DataFrame:
-    """Add each payload's `envelope`, null unless it is well-formed JSON, and its `op`, `c` if absent."""
+def parse_payloads(feed: DataFrame, *, exact_numbers: bool = False) -> DataFrame:
+    """Add each payload's `envelope`, null unless it is well-formed JSON, and its `op`, `c` if absent.
+
+    `exact_numbers` keeps numbers that a double would round, at the cost of searching every payload for them.
+    """
     # Of a repeated field name the last counts. Spark offers this only as a session setting.
     feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     envelope, payload = F.col("envelope"), F.col("payload")
-    parsed = feed.withColumn("envelope", F.try_parse_json(envelope_text(payload)))
+    parsed = feed.withColumn("envelope", F.try_parse_json(envelope_text(payload, exact_numbers)))
     parsed = parsed.withColumn("envelope", F.when(is_whole(envelope, payload), envelope))
     rows, values, working = _inspect_once(parsed, {"op": part(envelope, "op")})
     rows = rows.withColumn("op", F.coalesce(read_text(values["op"]), F.lit(CREATE)))
     return computed_once(rows.drop(*working), "envelope", "op")
 
 
-def unwrap_changes(feed: DataFrame) -> DataFrame:
+def unwrap_changes(feed: DataFrame, *, exact_numbers: bool = True) -> DataFrame:
     """Add `envelope`, `op`, `row_image` and `image_from` to every record, without knowing its schema.
 
     The image is the non-null `after`, else the non-null `before`, else the root value, so bare rows
@@ -48,7 +51,7 @@ def unwrap_changes(feed: DataFrame) -> DataFrame:
     chosen = F.col("image_from")
     image = F.when(chosen == "after", after).when(chosen == "before", before).otherwise(part(envelope))
     return (
-        parse_payloads(feed)
+        parse_payloads(feed, exact_numbers=exact_numbers)
         .withColumn("row_image", part(envelope, "after"))
         .withColumn("image_from", origin)
         .withColumn("row_image", image)
@@ -87,13 +90,25 @@ def conform_table(
     """
     names = {name: (renames or {}).get(name, name) for name in spec.columns}
     rows, values, working = _inspect_once(images, {name: member(F.col("row_image"), name) for name in names})
-    rows = rows.withColumns({names[name]: read_column(values[name], spec, name) for name in names})
+
+    def unrounded(name: str, text: Column) -> Column:
+        if "image_from" not in images.columns:
+            return text
+        path = F.concat_ws(".", F.lit("$"), F.when(F.col("image_from") != "root", F.col("image_from")), F.lit(name))
+        written = unrounded_text(F.col("payload"), path, values[name].text)
+        return F.when(values[name].kind == "DOUBLE", written).otherwise(text)
+
+    def read(name: str) -> Column:
+        result, is_text = read_column(values[name], spec, name), spec.schema[name].dataType == StringType()
+        return unrounded(name, result) if is_text and not _is_id(spec, name) else result
 
     def notice(name: str) -> Column:
         reason = why_unreadable(values[name], F.col(names[name]), spec.schema[name].dataType, is_id=_is_id(spec, name))
-        entry = F.lit(name).alias("field"), reason.alias("reason"), json_text(values[name].value).alias("raw_value")
+        raw_value = unrounded(name, json_text(values[name].value))
+        entry = F.lit(name).alias("field"), reason.alias("reason"), raw_value.alias("raw_value")
         return F.when(reason.isNotNull(), F.array(F.struct(*entry))).otherwise(F.array())
 
+    rows = rows.withColumns({names[name]: read(name) for name in names})
     if report_losses:
         lost = {name: is_present(values[name].value) & F.col(names[name]).isNull() for name in names}
         rows = rows.withColumns({"lost_fields": names_where(lost), "unreadable": F.concat(*map(notice, names))})
@@ -129,7 +144,7 @@ def mark_tombstones(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def decode_records(feed: DataFrame, spec: TableSpec, *, report_losses: bool = False) -> DataFrame:
     """Every record, good or bad, with its envelope, image, `is_delete` and the table's columns."""
-    typed = conform_table(unwrap_changes(feed), spec, report_losses=report_losses)
+    typed = conform_table(unwrap_changes(feed, exact_numbers=False), spec, report_losses=report_losses)
     filtered_on = [*spec.required, "unreadable"] if report_losses else spec.required
     return computed_once(typed.withColumn("is_delete", F.col("op") == DELETE), *filtered_on)
 

@@ -73,7 +73,7 @@ def decode_recharge_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_recharge_rows(spark: SparkSession, data_dir: str, zone: str = SOURCE_ZONE) -> DataFrame:
     """Loosely typed recharge rows cleaned to the table's schema, with the fields that were lost."""
-    images = decode.unwrap_changes(_retained(spark, shop.recharges(data_dir)))
+    images = decode.unwrap_changes(_retained(spark, shop.recharges(data_dir)), exact_numbers=False)
     renames = {"id": "recharge_id"}
     rows = decode.conform_table(
         images.where(is_object(F.col("row_image"))), replace(RECHARGES, zone=zone), renames=renames, report_losses=True
