@@ -14,6 +14,7 @@ _WORDS_PER_CALL = 256
 _SEPARATOR = "^"
 # Latin letters and closing punctuation. Such a word is encoded as its lower-case letters, then the rest.
 _PLAIN_WORD = r'^[A-Za-zÀ-ÖØ-öø-ÿ]+[!"),.:;?]*$'
+_LETTERS_ONLY = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _CLOSING = '!"),.:;?'
 _PROBE = " It's 12 Words,\tÉTÉ!) or\nso:\r\n\x0bsplit\x0cin  every \u0301way . "
 
@@ -31,6 +32,9 @@ class BatchEncoder:
         self._tokenizer.no_padding()
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
         self._separator = self._encode(_SEPARATOR)
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._goes_by_words = self._by_words(pa.array([_PROBE])).equals(self._one_by_one([_PROBE]))
 
     def __call__(self, texts: pa.Array) -> pa.BinaryArray:
@@ -55,21 +59,30 @@ class BatchEncoder:
         known_at = pc.index_in(words, self._words)
         is_new = known_at.is_null()
         new = words.filter(is_new)
-        calls = (_decoded(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *map(self._in_one_call, calls)])
-        positions = pc.replace_with_mask(known_at, is_new, np.arange(len(self._ids), len(ids), dtype=np.int32))
+        is_simple = pc.match_substring_regex(new, _LETTERS_ONLY).to_numpy(zero_copy_only=False) & self._ends_word.any()
+        order, encoded = np.argsort(is_simple, kind="stable"), [self._ids]
+        new = new.take(order)
+        for at in range(0, len(new), _WORDS_PER_CALL):
+            encode = self._by_word_ends if is_simple[order[at]] else self._by_separators
+            encoded.append(encode(_decoded(new[at : at + _WORDS_PER_CALL])))
+        ids = pa.concat_arrays(encoded)
+        positions = pc.replace_with_mask(known_at, is_new, (len(self._ids) + np.argsort(order)).astype(np.int32))
         self._words, self._ids = pa.concat_arrays([self._words, new])[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
         return ids.take(positions)
 
-    def _in_one_call(self, words: list[str]) -> pa.BinaryArray:
+    def _by_word_ends(self, words: list[str]) -> pa.BinaryArray:
+        """Encode runs of letters as one text and cut after the tokens that end a word, if each has just one."""
+        ids = self._encode(" ".join(words))
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return _cut(ids, ends) if len(ends) == len(words) else self._by_separators(words)
+
+    def _by_separators(self, words: list[str]) -> pa.BinaryArray:
         """Encode words as one text and cut at the separators, unless a word gives the separator's id itself."""
         ids = self._encode(f" {_SEPARATOR} ".join([*words, ""]))
         ends = np.flatnonzero(np.isin(ids, self._separator))
         if len(ends) != len(words):
             return self._one_by_one(words)
-        offsets = (np.append(0, ends - np.arange(len(ends))) * ID_TYPE.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, ends))]
-        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+        return _cut(np.delete(ids, ends), ends - np.arange(len(ends)))
 
     def _one_by_one(self, texts: list[str]) -> pa.BinaryArray:
         return pa.array([self._encode(text).tobytes() for text in texts], pa.binary())
@@ -78,5 +91,10 @@ class BatchEncoder:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
 
+def _cut(ids: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+    offsets = (np.append(0, ends) * ID_TYPE.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
+
 def _decoded(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in texts.cast(pa.binary()).to_numpy(zero_copy_only=False)]
