@@ -3,12 +3,13 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from changeflow.config import Config, ConfigError, build
 from changeflow.jobs.enrichment import backfill_enrichment, finish_enrichment, follow_enrichment
-from changeflow.jobs.envelopes import backfill_from_envelopes
+from changeflow.jobs.envelopes import backfill_from_envelopes, finish_from_envelopes, follow_from_envelopes
 from changeflow.jobs.mirror import follow_table
 from changeflow.jobs.replication import backfill_replication, follow_replication
 from changeflow.jobs.snapshot import delivered_logs, take_snapshot
@@ -26,16 +27,20 @@ def enrich(spark: SparkSession, arguments: argparse.Namespace) -> None:
     config = Config(spark, arguments.config)
     settings = config.section("enrich")
     job, target, quarantine = config.enrichment(), config.target("enrich"), settings["quarantine"]
-    if arguments.backfill and (job.facts.by_coordinates or job.dimension.by_coordinates):
+    by_coordinates = job.facts.by_coordinates or job.dimension.by_coordinates
+    if arguments.backfill and by_coordinates:
         backfill_from_envelopes(spark, job, target, quarantine)
     elif arguments.backfill:
         backfill_enrichment(spark, job, target, quarantine, settings.get("notices"))
     else:
-        checkpoint, timing, notices = settings["checkpoint"], config.lookup_type(), settings.get("notices")
-        stream = follow_enrichment(spark, job, target, quarantine, checkpoint, arguments.interval, timing, notices)
-        stream.awaitTermination()
+        if by_coordinates:
+            follow, finish = follow_from_envelopes, finish_from_envelopes
+        else:
+            follow, finish = partial(follow_enrichment, notices=settings.get("notices")), finish_enrichment
+        checkpoint, timing = settings["checkpoint"], config.lookup_type()
+        follow(spark, job, target, quarantine, checkpoint, arguments.interval, timing).awaitTermination()
         if arguments.finish:
-            finish_enrichment(spark, job, target, checkpoint, timing)
+            finish(spark, job, target, checkpoint, timing)
 
 
 def replicate(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -4,15 +4,17 @@ A record's table and its place in the log are read from its own `source` block,
 different topics can be compared with each other and with the snapshots' cut.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.concurrency import in_parallel
 from changeflow.functions.envelope import log_coordinates, source_table
-from changeflow.functions.rows import computed_once, stack
+from changeflow.functions.rows import bare_changes, computed_once, stack
 from changeflow.jobs.enrichment import Enrichment
 from changeflow.operators.decode import apply_defaults, change_columns, has_keys
 from changeflow.operators.enrich import enrich_as_of
@@ -23,8 +25,11 @@ from changeflow.sinks.targets import Target
 from changeflow.sources.captured import CapturedTable, LogPosition
 from changeflow.sources.logs import PAYLOAD_SCHEMA, spread_if_small
 from changeflow.storage import VersionedTable, materialize, scratch_scope
+from changeflow.streaming.batches import begin_run, follow_together, latest_run
+from changeflow.streaming.enrich import Emit, HoldingLookup, StreamingLookup
 
 _POSITION = list(LogPosition._fields)
+_POSITION_BITS = LogPosition(file_no=19, log_pos=32, row_no=12)
 
 
 def backfill_from_envelopes(spark: SparkSession, job: Enrichment, target: Target, quarantine: str) -> None:
@@ -34,33 +39,88 @@ def backfill_from_envelopes(spark: SparkSession, job: Enrichment, target: Target
     the bytewise greatest counts. Besides the usual reasons, a record goes to the table at `quarantine`
     for `missing_coordinates` or a `missing_table`; those that name another table are passed over.
     """
-    tables = {"dim_change": job.dimension, "fact": job.facts}
-    cut = next((table.snapshot.cut for table in tables.values() if table.snapshot), None)
-    if not isinstance(cut, LogPosition | None):
-        raise ValueError("bare envelopes have no seq, so the snapshots' cut must be a LogPosition")
+    tables, cut, numbered = {"dim_change": job.dimension, "fact": job.facts}, _cut(job), _before_all_numbers(job)
+
+    def screen(table: CapturedTable) -> DataFrame:
+        return materialize(_screen(spread_if_small(table.log.replay_log(spark, PAYLOAD_SCHEMA), by="payload"), table))
 
     def publish(screened: dict[str, DataFrame]) -> None:
         dim_changes, facts = _numbered(screened)
-        numbered = replace(job, facts=_before_all_numbers(job.facts), dimension=_before_all_numbers(job.dimension))
         later = enrich_as_of(facts, numbered.dimension.after_snapshot(dim_changes), job.link)
         enriched = numbered.enrich_snapshot(spark).select("*", *_literals(cut)).unionByName(later)
-        target.rebuild(to_append_records(enriched, job.fields, [*_POSITION, *job.facts.spec.keys, "op", "dim_hit"]))
+        target.rebuild(_to_records(job, enriched))
 
     with scratch_scope(spark):
-        screened = dict(zip(tables, in_parallel(spark, *(partial(_screen, spark, each) for each in tables.values()))))
-        rejects = {
-            tables[side].spec.name: rows.where(is_rejected()).selectExpr("reject_reason AS reason", "payload")
-            for side, rows in screened.items()
-        }
-        set_aside = partial(VersionedTable(spark, quarantine).replace, stack(rejects, "table_name").distinct())
+        screened = dict(zip(tables, in_parallel(spark, *(partial(screen, table) for table in tables.values()))))
+        set_aside = partial(VersionedTable(spark, quarantine).replace, _rejects(job, **screened).distinct())
         in_parallel(spark, partial(publish, screened), set_aside)
 
 
-def _screen(spark: SparkSession, table: CapturedTable) -> DataFrame:
-    """Store a source's records, decoded and with a `reject_reason`, unless known to be strays or in the snapshot."""
+def follow_from_envelopes(
+    spark: SparkSession,
+    job: Enrichment,
+    target: Target,
+    quarantine: str,
+    checkpoint: str,
+    interval: str | None = None,
+    lookup_type: Callable[..., StreamingLookup] = HoldingLookup,
+) -> StreamingQuery:
+    """Publish the snapshots, then follow two feeds of bare envelopes, as `follow_enrichment` does with a `seq`.
+
+    If each feed comes in log order, the messages are those of `backfill_from_envelopes`, whatever the
+    batch sizes and restarts. Payloads at one position of a feed are taken for copies.
+
+    A stream cannot number positions by sorting them, so it packs each into 63 bits: 524,288 files from
+    that of the cut, 4 GiB per file and 4,096 rows per event. A record beyond that goes to the quarantine
+    as `position_out_of_range`; the backfill has no such limit.
+    """
+    cut, emit = _cut(job), _publisher(job, target, begin_run(spark, checkpoint))
+    lookup, rejected = lookup_type(spark, job.link, emit, checkpoint), VersionedTable(spark, quarantine)
+    if lookup.by != "seq":
+        raise ValueError("bare envelopes have no time of arrival, so they are joined in log order")
+
+    if not lookup.dimension.exists():
+        numbered = _before_all_numbers(job)
+        emit(numbered.enrich_snapshot(spark).select("*", *_literals(cut)), f"{checkpoint}/snapshot")
+        lookup.dimension.start_from(bare_changes(numbered.dimension.snapshot_changes(spark)))
+
+    def set_aside(rejects: DataFrame, tag: str) -> None:
+        if not (rejected.exists() and rejects.isEmpty()):
+            rejected.append(rejects, tag)
+
+    def process(tag: str, fact: DataFrame, dim_change: DataFrame) -> None:
+        look_up = partial(lookup.process, tag, _valid(fact), _valid(dim_change).drop(*_POSITION))
+        in_parallel(spark, look_up, partial(set_aside, _rejects(job, fact, dim_change), tag))
+
+    streams = {
+        side: _packed(_screen(table.log.replay_log(spark, PAYLOAD_SCHEMA, streaming=True), table), cut)
+        for side, table in (("fact", job.facts), ("dim_change", job.dimension))
+    }
+    return follow_together(streams, process, checkpoint, interval)
+
+
+def finish_from_envelopes(
+    spark: SparkSession,
+    job: Enrichment,
+    target: Target,
+    checkpoint: str,
+    lookup_type: Callable[..., StreamingLookup] = HoldingLookup,
+) -> None:
+    """Publish the facts that a stopped `follow_from_envelopes` still holds, once both feeds are complete."""
+    lookup_type(spark, job.link, _publisher(job, target, latest_run(spark, checkpoint)), checkpoint).release_all()
+
+
+def _cut(job: Enrichment) -> LogPosition | None:
+    cut = next((table.snapshot.cut for table in (job.dimension, job.facts) if table.snapshot), None)
+    if not isinstance(cut, LogPosition | None):
+        raise ValueError("bare envelopes have no seq, so the snapshots' cut must be a LogPosition")
+    return cut
+
+
+def _screen(payloads: DataFrame, table: CapturedTable) -> DataFrame:
+    """A source's records, decoded and with a `reject_reason`, unless known to be strays or in the snapshot."""
     spec, envelope = table.spec, F.col("envelope")
     origin = source_table(envelope) | log_coordinates(envelope)
-    payloads = spread_if_small(table.log.replay_log(spark, PAYLOAD_SCHEMA), by="payload")
     records = computed_once(screen_records(payloads, spec).withColumns(origin), *origin)
 
     is_own = (F.col("db_name") == spec.database) & (F.col("table_name") == spec.name)
@@ -69,8 +129,30 @@ def _screen(spark: SparkSession, table: CapturedTable) -> DataFrame:
         wanted = wanted.where(~has_keys(_POSITION) | (F.struct(*_POSITION) > F.struct(*_literals(table.snapshot.cut))))
     unplaced = F.when(~has_keys(_POSITION), "missing_coordinates").when(is_own.isNull(), "missing_table")
     reason = F.coalesce("reject_reason", unplaced).alias("reject_reason")
-    narrow = wanted.select(*_POSITION, *change_columns(records, spec), reason, "payload")
-    return materialize(apply_defaults(narrow, spec))
+    return apply_defaults(wanted.select(*_POSITION, *change_columns(records, spec), reason, "payload"), spec)
+
+
+def _valid(screened: DataFrame) -> DataFrame:
+    return screened.where(~is_rejected()).drop("reject_reason", "payload")
+
+
+def _rejects(job: Enrichment, fact: DataFrame, dim_change: DataFrame) -> DataFrame:
+    sides = {job.dimension.spec.name: dim_change, job.facts.spec.name: fact}
+    both = stack({name: rows.select("reject_reason", "payload") for name, rows in sides.items()}, "table_name")
+    return both.where(is_rejected()).withColumnRenamed("reject_reason", "reason")
+
+
+def _packed(screened: DataFrame, cut: LogPosition | None) -> DataFrame:
+    """Add a `seq` that rises with position. Only rejects keep their payload, and a negative hash of it is theirs."""
+    parts = F.try_subtract("file_no", F.lit(cut.file_no if cut else 0)), F.col("log_pos"), F.col("row_no")
+    seq, fits = F.lit(0).cast("bigint"), F.lit(True)
+    for part, bits in zip(parts, _POSITION_BITS):
+        seq, fits = F.shiftleft(seq, bits).bitwiseOR(part), fits & F.shiftright(part, bits).eqNullSafe(0)
+    checked = screened.withColumn("reject_reason", F.coalesce("reject_reason", F.when(~fits, "position_out_of_range")))
+    unplaced = F.xxhash64("payload").bitwiseOR(-(2**63))
+    return checked.withColumns(
+        {"seq": F.when(is_rejected(), unplaced).otherwise(seq), "payload": F.when(is_rejected(), F.col("payload"))}
+    )
 
 
 def _numbered(screened: dict[str, DataFrame]) -> list[DataFrame]:
@@ -89,8 +171,23 @@ def _numbered(screened: dict[str, DataFrame]) -> list[DataFrame]:
     return [stored.where(F.col("side") == at).select("seq", f"{side}.*") for at, side in enumerate(screened)]
 
 
-def _before_all_numbers(table: CapturedTable) -> CapturedTable:
-    return replace(table, snapshot=table.snapshot and replace(table.snapshot, cut=-1))
+def _before_all_numbers(job: Enrichment) -> Enrichment:
+    facts, dimension = (
+        replace(table, snapshot=table.snapshot and replace(table.snapshot, cut=-1))
+        for table in (job.facts, job.dimension)
+    )
+    return replace(job, facts=facts, dimension=dimension)
+
+
+def _to_records(job: Enrichment, enriched: DataFrame) -> DataFrame:
+    return to_append_records(enriched, job.fields, [*_POSITION, *job.facts.spec.keys, "op", "dim_hit"])
+
+
+def _publisher(job: Enrichment, target: Target, run_no: int) -> Emit:
+    def emit(enriched: DataFrame, tag: str | None) -> None:
+        target.publish(_to_records(job, enriched).withColumn("run_no", F.lit(run_no)), tag)
+
+    return emit
 
 
 def _literals(position: LogPosition | None) -> list[Column]:

@@ -67,7 +67,7 @@ class CapturedTable:
     def records_in(self, log: DataFrame) -> DataFrame:
         """The same from a log that is already being read, perhaps for other tables too."""
         if self.by_coordinates:
-            raise ValueError("only the backfill from envelopes can apply a cut in log coordinates")
+            raise ValueError("only the enrichment from envelopes can apply a cut in log coordinates")
         records = select_tables(log, [self.spec.database], [self.spec.name])
         return records.where(F.col("seq") > self.snapshot.cut) if self.snapshot else records
 

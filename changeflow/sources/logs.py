@@ -66,8 +66,8 @@ class LogTopic:
     """A raw log in a Kafka topic that is keyed by primary key. Needs Spark's Kafka connector.
 
     `seq` is made from partition and offset. It orders the changes of one key, but cannot be compared
-    with another topic's or with the database's positions. So a stream joins topics by arrival, from a
-    snapshot with the cut -1. A backfill can go by the envelopes' own coordinates, from a `LogPosition`.
+    with another topic's or with the database's positions. So topics are joined by the envelopes' own
+    coordinates, from a snapshot cut at a `LogPosition`, or else by arrival, from one with the cut -1.
     Records that do not name their table belong to `database.table`.
     """
 

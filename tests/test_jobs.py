@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from changeflow.jobs.consumers import follow_replica
 from changeflow.jobs.enrichment import Enrichment, backfill_enrichment, finish_enrichment, follow_enrichment
-from changeflow.jobs.envelopes import backfill_from_envelopes
+from changeflow.jobs.envelopes import backfill_from_envelopes, finish_from_envelopes, follow_from_envelopes
 from changeflow.jobs.intake import quarantine_feeds, replay_quarantine, write_whole_feed
 from changeflow.jobs.replication import backfill_replication, follow_replication
 from changeflow.plans.enrichment.loading import load_recharge_messages
@@ -123,6 +123,36 @@ def test_json_lines_are_enriched_by_their_coordinates_alone(spark, job, target,
     assert_rows(VersionedTable(spark, tmp_path / "quarantine").read(), rejects)
 
 
+def test_a_stream_of_json_lines_waits_for_the_slower_feed_across_a_restart(spark, job, target, tmp_path):
+    def line(spec, file_no, pos, row_no=0, **row):
+        source = {"db": spec.database, "table": spec.name, "file": f"log.{first + file_no}", "pos": pos, "row": row_no}
+        return json.dumps({"after": {"user_id": 1, **row}, "source": source})
+
+    def as_lines(table):
+        log = LogFolder(str(tmp_path / table.spec.name), "text")
+        Path(log.path).mkdir()
+        return CapturedTable(table.spec, log, replace(table.snapshot, cut=LogPosition(first, 50, 0)))
+
+    first, last_pos, bare = 2**40, 2**32 - 1, '{"user_id":1}'
+    job, beyond = replace(job, facts=as_lines(job.facts), dimension=as_lines(job.dimension)), line(USERS, 0, 2**32)
+    places = {3: (0, 50), 4: (0, 60), 5: (0, last_pos, 4095), 6: (1, 4)}
+    payments = [line(RECHARGES, *place, id=key) for key, place in places.items()]
+    runs = [
+        ([*payments, bare], [line(USERS, 0, 60, 1, username="a"), "{", "{", "[", beyond]),
+        (payments[-1:], [line(USERS, 0, last_pos, 4094, username="b"), line(USERS, 1, 4, username="c")]),
+    ]
+    for number, deliveries in enumerate(runs):
+        for table, lines in zip((job.facts, job.dimension), deliveries):
+            Path(table.log.path, f"{number}.jsonl").write_text("\n".join(lines))
+        follow_from_envelopes(spark, job, target, f"{tmp_path}/quarantine", f"{tmp_path}/checkpoint").awaitTermination()
+    finish_from_envelopes(spark, job, target, f"{tmp_path}/checkpoint")
+
+    names = target.read().selectExpr("id", "run_no", "get_json_object(message, '$.userInfo.username')")
+    assert_rows(names, [(1, 1, "ann"), (2, 1, None), (4, 1, "ann"), (5, 2, "b"), (6, 2, "c")])
+    rejects = [("malformed", "{"), ("malformed", "["), ("position_out_of_range", beyond), ("missing_coordinates", bare)]
+    assert_rows(VersionedTable(spark, tmp_path / "quarantine").read().drop("table_name"), rejects)
+
+
 def test_a_resumed_enrichment_needs_only_its_checkpoint(spark, job, target, tmp_path, run_with_crashes):
     folders = str(tmp_path / "quarantine"), str(tmp_path / "checkpoint")
     deliver(job.dimension, rename(12, "bea"))
