@@ -1,6 +1,7 @@
 """A stored table with one row per key, kept up to date by merging changes into it."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +77,7 @@ class KeyedTable:
 
         `of` is measured first, so it should be cheap to read. Its keys, or their range if they are many,
         prune the scan. Unless it has over two million rows, it is broadcast and the table is not shuffled.
+        Beyond that, a Bloom filter of bounded size keeps most of the other keys out of the shuffle.
         """
         changes = self._table.read(before)
         if of is None:
@@ -90,7 +92,10 @@ class KeyedTable:
                 changes = changes.where(_equals_any(F.col(leading), values))
             else:
                 changes = changes.where(F.col(leading).between(low, high))
-        wanted = F.broadcast(wanted) if rows <= _MAX_BROADCAST_KEYS else wanted.distinct()
+        if rows <= _MAX_BROADCAST_KEYS:
+            wanted = F.broadcast(wanted)
+        else:
+            changes, wanted = _probably_among(changes, wanted), wanted.distinct()
         return changes.join(wanted, self._looked_up_by, "left_semi").select(changes.columns)
 
     def read(self) -> DataFrame:
@@ -116,6 +121,23 @@ class KeyedTable:
         return live_rows(self.read(), self.keys)
 
 
+def _probably_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows whose key is `wanted`, and of the others about 1% for 10 million keys or 15% for 30 million.
+
+    Each key sets four bits in one 64-bit word. There are no more words than keys that may be broadcast.
+    """
+    digest = F.xxhash64(*wanted.columns)
+    word = F.pmod(digest, F.lit(_MAX_BROADCAST_KEYS))
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52, 58))
+    bits = reduce(lambda mask, bit: mask.bitwiseOR(bit), (_bit(place) for place in places))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+
+
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+
 def _equals_any(column: Column, values: Sequence) -> Column:
     """Like `isin`, but as a balanced tree of equalities, since Parquet prunes a long list only by its range."""
     if len(values) < 2:

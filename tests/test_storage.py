@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changeflow.concurrency import in_parallel
+from changeflow.sinks import keyed_table
 from changeflow.sinks.keyed_table import KeyedTable
 from changeflow.sinks.targets import FolderTarget
 from changeflow.storage import VersionedTable, materialize, scratch_path, scratch_scope
@@ -159,6 +160,21 @@ def test_a_small_lookup_costs_the_same_in_ten_times_the_state_and_never_shuffles
     assert rows_read(500_000) <= 1.1 * rows_read(50_000) < 15_000
 
 
+def test_a_lookup_too_large_to_broadcast_shuffles_little_more_than_its_matches(spark, tmp_path, monkeypatch):
+    def shuffled_rows(plan):
+        children, written = plan.children(), plan.metrics().get("shuffleRecordsWritten")
+        below = sum(shuffled_rows(children.apply(at)) for at in range(children.size()))
+        return below + (written.get().value() if written.isDefined() else 0)
+
+    monkeypatch.setattr(keyed_table, "_MAX_BROADCAST_KEYS", 400)
+    table, keys = KeyedTable(spark, tmp_path, ["id"]), range(0, 200_000, 100)
+    table.start_from(spark.range(200_000).selectExpr("0L AS seq", "id"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = table.stored_changes(of=frame(spark, [(key,) for key in (None, 0, *keys)], "id int"))
+        assert sorted(row.id for row in found.collect()) == list(keys)
+    assert 2 * len(keys) <= shuffled_rows(found._jdf.queryExecution().executedPlan()) < 4 * len(keys)
+
+
 def test_merges_in_any_order_give_the_latest_state_and_keep_few_parts(spark, tmp_path):
     draw = random.Random(5)
     changes = [(seq, draw.random() < 0.3, draw.randrange(12), f"v{seq}") for seq in draw.sample(range(1, 99), 40)]
