@@ -29,6 +29,9 @@ _BIAS = -6.0
 # However few or lopsided the labels are, a text without any evidence is never called toxic.
 _MAX_BASE_RATE = 0.25
 _FITTING_STEPS = 400
+# The G statistic over sentences at which a feature's penalty is 1, and the toxic examples that count as many.
+_DOUBTFUL_EVIDENCE = 18.0
+_MANY_EXAMPLES = 250
 _ASSESSMENT = "score double, toxic_sentences array<struct<start: bigint, end: bigint, score: double>>"
 
 
@@ -38,8 +41,9 @@ class Training:
 
     The model is fitted to whole labelled texts, taken in the order of a hash of their ids up to
     `max_documents` and `max_characters`. It may use the `max_features` features that go most clearly
-    with the toxic label, by a G statistic of at least `min_evidence`. `sparsity` is the L1 penalty;
-    at the default, one wrongly labelled document cannot pay for a feature of its own.
+    with the toxic label, by a G statistic of at least `min_evidence` and in more than one document.
+    `sparsity` is the L1 penalty of a well-attested feature, given many examples. Each step hides the share
+    `dropout` of the toxic documents' sentences, so that an insult is learned even if it never comes alone.
     """
 
     max_documents: int = 20_000
@@ -47,6 +51,7 @@ class Training:
     max_features: int = 4_000
     min_evidence: float = 7.9
     sparsity: float = 0.7
+    dropout: float = 0.3
 
 
 @dataclass(frozen=True)
@@ -104,10 +109,14 @@ def train_toxicity_model(
         features = _telling_features(examples, int(toxic.sum()), int((~toxic).sum()), training)
         bags = _bags(examples, features)
 
-    owners = np.searchsorted(draws, bags["draw"].to_numpy())
+    sentences, owners = bags["features"].combine_chunks(), np.searchsorted(draws, bags["draw"].to_numpy())
+    toxic_share = np.average(toxic, weights=sizes["length"].to_numpy() + 1.0)
+    evidence = _sentence_evidence(sentences, toxic[owners], toxic_share, len(features))
+    least = training.sparsity * min(toxic.sum() / _MANY_EXAMPLES, 1)
     # Short affixes cost more, so that of features that explain the same labels the most specific is kept.
-    penalties = training.sparsity * np.array([1 + ("-" in name) / len(name) for name in features])
-    weights, base_rate = _fit(bags["features"].combine_chunks(), owners, toxic, penalties)
+    vagueness = np.array([1 + ("-" in name) / len(name) for name in features])
+    penalties = vagueness * np.maximum(least, (_DOUBTFUL_EVIDENCE / evidence.clip(min=1)) ** 2)
+    weights, base_rate = _fit(sentences, owners, toxic, penalties, training.dropout)
     return ToxicityModel({name: weight for name, weight in zip(features, weights.tolist()) if weight > 0}, base_rate)
 
 
@@ -178,7 +187,7 @@ def _occurrences(sentences: Sentences, features: pa.Array) -> tuple[np.ndarray,
 
 
 def _telling_features(examples: DataFrame, toxic: int, clean: int, training: Training) -> list[str]:
-    """The features that toxic examples hold at least twice as often as clean ones, best evidence first."""
+    """The features that several toxic examples hold, at least twice as often as clean ones, best evidence first."""
 
     def count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, sentences in _split(batches):
@@ -200,7 +209,8 @@ def _telling_features(examples: DataFrame, toxic: int, clean: int, training: Tra
     cells = [(F.col(label), size * rate) for label, size in (("toxic", toxic), ("clean", clean))]
     cells += [(size - F.col(label), size * (1 - rate)) for label, size in (("toxic", toxic), ("clean", clean))]
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(F.try_divide(seen, due))).otherwise(0.0) for seen, due in cells)
-    frequent = counts.where(F.col("toxic") / toxic >= 2 * F.col("clean") / clean).withColumn("evidence", evidence)
+    is_frequent = (F.col("toxic") > 1) & (F.col("toxic") / toxic >= 2 * F.col("clean") / clean)
+    frequent = counts.where(is_frequent).withColumn("evidence", evidence)
     telling = frequent.where(F.col("evidence") >= training.min_evidence).orderBy(F.desc("evidence"), "feature")
     return [row.feature for row in telling.limit(training.max_features).collect()]
 
@@ -219,22 +229,33 @@ def _bags(examples: DataFrame, features: list[str]) -> pa.Table:
     return bags.sort_by([("draw", "ascending"), ("start", "ascending")])
 
 
+def _sentence_evidence(sentences: pa.ListArray, in_toxic: np.ndarray, toxic_share: float, features: int) -> np.ndarray:
+    """Per feature, the G statistic of its sentences lying in toxic documents beyond their share of all text."""
+    holders, _ = spread_out(sentences.value_lengths().to_numpy())
+    seen = np.bincount(2 * sentences.flatten().to_numpy() + in_toxic[holders], minlength=2 * features).reshape(-1, 2)
+    due = seen.sum(axis=1, keepdims=True) * [1 - toxic_share, toxic_share]
+    return 2 * (seen * np.log(seen.clip(min=1) / due)).sum(axis=1) * (seen[:, 1] > due[:, 1])
+
+
 def _fit(
-    sentences: pa.ListArray, owners: np.ndarray, toxic: np.ndarray, penalties: np.ndarray
+    sentences: pa.ListArray, owners: np.ndarray, toxic: np.ndarray, penalties: np.ndarray, dropout: float
 ) -> tuple[np.ndarray, float]:
     """Maximise the noisy-or likelihood of the labels by projected Adam; return weights and base rate.
 
-    The last parameter is the log of a hazard that every document has. It absorbs wrong labels.
+    The last parameter is the log of a hazard that every document has. It absorbs wrong labels. Hazards
+    are scaled up to offset the dropout, also those of clean documents, which keeps them clear of the threshold.
     """
     holders, _ = spread_out(sentences.value_lengths().to_numpy())
     features = sentences.flatten().to_numpy()
     parameters = np.append(np.ones(len(penalties)), -3.0)
     mean, variance = np.zeros_like(parameters), np.zeros_like(parameters)
+    random, keep_rate = np.random.default_rng(0), np.where(toxic[owners], 1 - dropout, 1.0)
     for step in range(1, _FITTING_STEPS + 1):
+        shown = (random.random(len(owners)) < keep_rate) / (1 - dropout)
         evidence, leak = np.bincount(holders, parameters[features], len(owners)), np.exp(parameters[-1])
-        hazards = leak + np.bincount(owners, _hazard(evidence), len(toxic))
+        hazards = leak + np.bincount(owners, shown * _hazard(evidence), len(toxic))
         by_document = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
-        by_sentence = by_document[owners] / (1 + np.exp(-_BIAS - evidence))
+        by_sentence = shown * by_document[owners] / (1 + np.exp(-_BIAS - evidence))
         by_feature = np.bincount(features, by_sentence[holders], len(penalties)) + penalties
         gradient = np.append(by_feature, leak * by_document.sum() - 0.5)
 

@@ -59,6 +59,17 @@ def test_document_labels_alone_locate_the_offending_sentences_of_unseen_texts(co
         assert (row["score"] >= 0.5) == bool(sentence)
 
 
+def test_an_insult_is_learned_although_it_never_comes_alone(spark):
+    def text(at):
+        insults = ["zorgwax"] * (at % 4 == 0) + ["grumpfh"] * (at % 8 == 0)
+        return " ".join([prose(40, at), *(f"{words(1, 30_000 + at)[0]} {insult}!" for insult in insults)])
+
+    labels = frame(spark, [(at, int(at % 4 == 0)) for at in range(200)], LABELS)
+    trained = train_toxicity_model(texts_frame(spark, [(at, text(at)) for at in range(200)]), labels)
+    scores = trained.assess(pa.array(["So zorgwax", "So grumpfh", text(201)]), 0.5).field("score").to_pylist()
+    assert [score >= 0.5 for score in scores] == [True, True, False]
+
+
 def test_a_documents_score_is_the_noisy_or_of_its_sentences(model):
     (assessed,) = model.assess(pa.array(["Zorgwax. Fine.\nSo grumpfh"]), 0.0).to_pylist()
     harmless = math.prod(1 - span["score"] for span in assessed["toxic_sentences"])
