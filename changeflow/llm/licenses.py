@@ -1,8 +1,9 @@
 """Recognising licences by the digests of their canonical texts, all in Spark SQL.
 
-Texts that differ only in case, punctuation, layout, list numbers, copyright statements or the
-spelling of a few words have one canonical form. Its digest is joined to those of a catalogue. A match
-is always of an entire text, so a licence with a changed or added clause is never taken for the original.
+Texts that differ only in case, punctuation, layout, list numbers, copyright statements, the holder
+named in a no-endorsement clause or the spelling of a few words have one canonical form. Its digest is
+joined to those of a catalogue. A match is always of an entire text, so a licence with a changed or added
+clause is never taken for the original.
 """
 
 from functools import reduce
@@ -11,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.llm.license_digests import LONG_LICENSES
 from changeflow.llm.support.expressions import bind, constant
 from changeflow.llm.support.frames import broadcast_if_small, use_every_core
 from changeflow.storage import materialize
@@ -64,12 +66,14 @@ _DECORATION = r"[^\p{L}\p{N}\n©(]*+"
 _COPYRIGHT_STATEMENT = r"(?:copyright[ :]*+(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\) *+\d{4})[^\n]*?(?=all rights reserved|$)"
 _LIST_NUMBER = r"\(?[1-9a-h][.)](?= )"
 _LINE_OPENING = rf"(?md)^{_DECORATION}(?:{_COPYRIGHT_STATEMENT}|{_LIST_NUMBER})"
+_NAMED_HOLDER = r"\bneither\W+the\W+names?\W+of\W[^;]{1,100}?\Wnor\W+the\W+names(?=\W+of\W+its\W+contributors)"
+_ANY_HOLDER = "neither the name of the copyright holder nor the names"
 # In canonical lines: a short title that names a licence, and the reservation that ends a copyright statement.
 _HEADING = r"\A\n*+(?:[^\n]{0,40}license[^\n]{0,20}\n++)?(?:allrightsreserved\n++)?"
 
 
 def known_licenses(spark: SparkSession, folder: str | Path = Path(__file__).parent / "license_texts") -> DataFrame:
-    """A catalogue (`license`, `text`) of the usual one-line notices and the files `LICENSE-ID.txt` in `folder`."""
+    """A catalogue (`license`, `digest`) of long licences, one-line notices and each `LICENSE-ID.txt` in `folder`."""
     entries = [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(Path(folder).glob("*.txt"))]
     entries += [(ALL_RIGHTS_RESERVED, "All rights reserved.")]
     entries += [(spdx_id, f"SPDX-License-Identifier: {spdx_id}") for spdx_id in _NAMES]
@@ -81,7 +85,9 @@ def known_licenses(spark: SparkSession, folder: str | Path = Path(__file__).pare
         return listed.selectExpr("pair[0] AS license", "pair[1] AS text")
 
     notices = F.transform(constant(openings, "array<string>"), lambda opening: F.concat(opening, "text"))
-    return table(entries).union(table(names).select("license", F.explode(notices)))
+    texts = table(entries).union(table(names).select("license", F.explode(notices)))
+    digests = [(spdx_id, digest) for spdx_id, versions in LONG_LICENSES.items() for digest in versions]
+    return texts.select("license", text_digest(F.col("text")).alias("digest")).union(table(digests))
 
 
 def scan_licenses(
@@ -89,6 +95,7 @@ def scan_licenses(
 ) -> DataFrame:
     """Look up each document, and each of its paragraphs and lines, as an entire text in the catalogue.
 
+    The catalogue has a `license`, and either its `text_digest` as `digest` or its `text`.
     The result has `id_col`, the `digest` of the whole canonical text, `matches` as a sorted list of
     (`license`, `scope`), and one `license`: that of the widest scope, where a granted licence goes
     before a mere reservation of rights, and ties go by name. A title above a whole licence is ignored.
@@ -98,8 +105,9 @@ def scan_licenses(
     with one canonical text the first by name counts, and those with a null are ignored.
     """
     catalogue = known_licenses(documents.sparkSession) if catalogue is None else catalogue
-    entries = catalogue.select("license", _joined(canonical_lines(F.col("text"))).alias("text")).dropna()
-    known = entries.where("text != ''").groupBy(F.sha2("text", 256).alias("key")).agg(F.min("license").alias("license"))
+    key = F.col("digest") if "digest" in catalogue.columns else text_digest(F.col("text"))
+    entries = catalogue.select("license", key.alias("key")).dropna().where(F.col("key") != F.sha2(F.lit(""), 256))
+    known = entries.groupBy("key").agg(F.min("license").alias("license"))
 
     texts = use_every_core(documents.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")))
     # Exploding a single element makes Spark compute the digests once per document, not once per unit.
@@ -122,6 +130,11 @@ def scan_licenses(
     )
 
 
+def text_digest(text: Column) -> Column:
+    """The SHA-256 of a text's canonical form, in lower-case hexadecimal; null for a null text."""
+    return F.sha2(_joined(canonical_lines(text)), 256)
+
+
 def canonical_lines(text: Column) -> Column:
     """A text's canonical form with its line breaks still in: lower-case letters and digits, and nothing else."""
 
@@ -130,8 +143,11 @@ def canonical_lines(text: Column) -> Column:
         is_affected = reduce(Column.__or__, (lower.contains(variant.split()[-1]) for variant in _SPELLINGS))
         return F.when(is_affected, uniform).otherwise(lower)
 
+    def anonymous(lower: Column) -> Column:
+        return F.when(lower.contains("endorse"), F.regexp_replace(lower, _NAMED_HOLDER, _ANY_HOLDER)).otherwise(lower)
+
     body = F.replace(F.regexp_replace(F.lower(text), _LINE_OPENING, ""), F.lit(" & "), F.lit(" and "))
-    return F.regexp_replace(bind(body, respelled), r"[^\p{L}\p{N}\n]+", "")
+    return F.regexp_replace(bind(bind(body, respelled), anonymous), r"[^\p{L}\p{N}\n]+", "")
 
 
 def _spelling_patterns() -> list[tuple[str, str]]:

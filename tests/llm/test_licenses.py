@@ -4,12 +4,16 @@ import hashlib
 import textwrap
 from pathlib import Path
 
+import pytest
+
 from changeflow.llm import licenses, queries
+from changeflow.llm.license_digests import LONG_LICENSES
 from changeflow.llm.licenses import ALL_RIGHTS_RESERVED, scan_licenses
 from tests.llm.corpus import given, prose, texts_frame, with_clashing_columns
 from tests.support import assert_rows, data_dir, frame
 
 TEXTS = {path.stem: path.read_text() for path in (Path(licenses.__file__).parent / "license_texts").iterdir()}
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def _assert_licenses(spark, cases):
@@ -30,6 +34,23 @@ def test_every_licence_is_known_in_any_layout_case_and_spelling(spark):
     _assert_licenses(spark, [(disguised, name) for name, text in TEXTS.items() for disguised in disguises(text)])
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system holds no copies of the published licences")
+def test_the_stored_digests_are_those_of_the_published_texts(spark):
+    def versions(name):
+        (path,) = {SYSTEM_LICENSES / name, SYSTEM_LICENSES / name.removesuffix(".0")} & set(SYSTEM_LICENSES.iterdir())
+        terms, end, appendix = path.read_text().partition("END OF TERMS AND CONDITIONS")
+        return {terms + end + appendix, terms + end, terms}
+
+    _assert_licenses(spark, [(text, name) for name in LONG_LICENSES for text in versions(name)])
+
+
+def test_the_no_endorsement_clause_may_name_the_holder(spark):
+    holders = ["Ada Example", "Example, Inc.\n    (the Project)"]
+    named = [TEXTS["BSD-3-Clause"].replace("name of the copyright holder", f"name of {holder}") for holder in holders]
+    assert TEXTS["BSD-3-Clause"] not in named
+    _assert_licenses(spark, [(text, "BSD-3-Clause") for text in named])
+
+
 def test_changed_terms_and_mere_mentions_are_no_match(spark):
     changed = [
         TEXTS["MIT"].replace("free of charge", "for a fee"),
