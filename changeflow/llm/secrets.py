@@ -149,14 +149,20 @@ def labelled_tokens(
     return words.select(samples.alias("token", "is_secret"))
 
 
-def find_secrets(documents: DataFrame, model: SecretModel, *, text_col: str = "text") -> DataFrame:
+def find_secrets(
+    documents: DataFrame, model: SecretModel, *, text_col: str = "text", whole_matches: bool = False
+) -> DataFrame:
     """Add `secrets` to every row: spans (`kind`, `start`, `end`) in code points, with the end exclusive.
 
     They are ordered by start, then by kind as in `PATTERNS`, with the model's last. Spans of different
     kinds may overlap. Null and empty texts have none. Rows are scanned whole and one by one, so
     repeats and nulls in other columns pass through; a column named `secrets` is replaced.
+
+    A span covers the secret alone. With `whole_matches` it covers all that its pattern matched, so an
+    assignment's starts at its name. The same secrets are found either way.
     """
-    return use_every_core(documents).withColumn("secrets", _spans(F.coalesce(text_col, F.lit("")), model))
+    spans = _spans(F.coalesce(text_col, F.lit("")), model, whole_matches)
+    return use_every_core(documents).withColumn("secrets", spans)
 
 
 def redact_secrets(
@@ -174,8 +180,8 @@ def redact_secrets(
     return use_every_core(documents).withColumn(text_col, redacted)
 
 
-def _spans(text: Column, model: SecretModel) -> Column:
-    scans = [_scan(text, pattern, lambda _: F.lit(True)) for pattern in PATTERNS]
+def _spans(text: Column, model: SecretModel, whole_matches: bool = False) -> Column:
+    scans = [_scan(text, pattern, lambda _: F.lit(True), whole_matches) for pattern in PATTERNS]
     scans.append(_scan(text, CANDIDATES, model.is_secret))
 
     def located(scan: Column, rank: Column) -> Column:
@@ -189,7 +195,7 @@ def _spans(text: Column, model: SecretModel) -> Column:
     return F.transform(ordered, lambda span: _struct(kind=span["kind"], start=span["start"], end=span["end"]))
 
 
-def _scan(text: Column, pattern: Pattern, accept: Callable[[Column], Column]) -> Column:
+def _scan(text: Column, pattern: Pattern, accept: Callable[[Column], Column], whole_matches: bool = False) -> Column:
     """For a pattern's matches, the `lengths` of the accepted secrets and the `strides` from end to end.
 
     It is null if none is accepted, so positions are only worked out for the few texts that need them.
@@ -197,7 +203,8 @@ def _scan(text: Column, pattern: Pattern, accept: Callable[[Column], Column]) ->
 
     def accepted_length(match: Column) -> Column:
         secret = F.regexp_extract(match, pattern.regex, pattern.group) if pattern.group else match
-        return F.when((F.length(secret) >= pattern.min_length) & accept(secret), F.length(secret))
+        is_accepted = (F.length(secret) >= pattern.min_length) & accept(secret)
+        return F.when(is_accepted, F.length(match if whole_matches else secret))
 
     def measured(matches: Column) -> Column:
         lengths, gaps = F.transform(matches, accepted_length), F.slice(F.split(text, pattern.regex), 1, F.size(matches))

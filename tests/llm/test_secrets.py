@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from changeflow.llm import queries
 from changeflow.llm.secrets import find_secrets, labelled_tokens, redact_secrets, train_secret_model
 from tests.llm.corpus import given, prose, records, texts_frame, with_clashing_columns, words
-from tests.support import assert_rows, data_dir, frame, rows_of
+from tests.support import add_file, assert_rows, data_dir, frame, rows_of
 
 RULES = [
     ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
@@ -22,9 +22,9 @@ HEX = hashlib.sha1(b"made up").hexdigest()
 KEY = "q8Zr2LxV0mKp7YtW3bNc9HdF"
 
 
-def _pattern_spans(text):
+def _pattern_spans(text, whole_matches=False):
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole_matches else group), rank, kind, match.end(group))
         for rank, (kind, regex, group, shortest) in enumerate(RULES)
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= shortest
@@ -91,13 +91,30 @@ def test_an_empty_table_trains_and_scans(spark):
     assert find_secrets(empty, train_secret_model(labelled_tokens(empty))).count() == 0
 
 
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    cases = [
+        ("😀 Password = 'hunter22'", (1, 0, 0), "assign:2:22"),
+        (f'token = "{HEX}"', (1, 0, 1), "assign:0:49,hex:9:49"),
+        (f"{HEX}apikey:AKIAABCDEFGHIJKL", (1, 1, 1), "hex:0:41,assign:40:63,access:47:63"),
+        ("password = hunter2", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    documents = [(at, text) for at, (text, _, _) in enumerate(cases)]
+    add_file(tmp_path / "documents.parquet", documents, "doc_id bigint, text string")
+    found = records(queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id"))
+    for row, (_, counts, spans) in zip(found, cases, strict=True):
+        assert (row["n_assign"], row["n_access"], row["n_hex"]) == counts
+        assert ",".join(span for span in row["spans"].split(",") if not span.startswith("markov")) == spans
+        assert row["base_sha256"] == hashlib.sha256(spans.encode()).hexdigest()
+
+
 def test_the_given_documents_have_the_digests_of_their_spans(spark):
     texts = {row["doc_id"]: row["text"] for row in given("documents")}
     found = records(queries.secret_spans(spark, data_dir("sf0.01")))
     assert sorted(row["doc_id"] for row in found) == sorted(texts)
     for row in found:
         text = texts[row["doc_id"]]
-        spans = [":".join(map(str, span)) for span in _pattern_spans(text)]
+        spans = [":".join(map(str, span)) for span in _pattern_spans(text, whole_matches=True)]
         assert row["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert all(row[f"n_{kind}"] == sum(span.startswith(kind) for span in spans) for kind, *_ in RULES)
         assert bool(row["spans"]) == bool(spans)
