@@ -30,13 +30,14 @@ def keys_named_by(facts: DataFrame, link: Link) -> DataFrame:
     return facts.select(*link.foreign_keys).toDF(*link.on)
 
 
-def enrich_current(facts: DataFrame, dimension: DataFrame, link: Link) -> DataFrame:
+def enrich_current(facts: DataFrame, dimension: DataFrame, link: Link, *, like: DataFrame | None = None) -> DataFrame:
     """Give every fact the same, current row of its key.
 
     `dimension` holds one change per key, such as a snapshot or the result of `latest_changes`.
+    `like` is a cheaper frame than `facts` in which to measure hot keys.
     """
     lookup = dimension.select(*_keys_as_foreign(facts, link), _change(dimension, link).alias("_found"))
-    hot_keys = HotKeys.measure(facts, link.foreign_keys)
+    hot_keys = HotKeys.measure(facts if like is None else like, link.foreign_keys)
     return _attach(spread_join(facts, lookup, hot_keys, link.spread_by), facts, dimension, link)
 
 

@@ -24,7 +24,8 @@ class KeyedTable:
     a logarithmic number of times however large the table grows.
 
     Parts are sorted by `looked_up_by`, the key unless given, and written in small Parquet pages. A
-    lookup of a few keys therefore reads a page per key and part, however large the table is.
+    lookup of a few keys therefore reads a page per key and part, however large the table is. A table
+    that is only ever read whole turns `for_lookups` off, and is spared the sort and its shuffle.
     """
 
     def __init__(
@@ -35,13 +36,16 @@ class KeyedTable:
         order: Sequence[Column | str] = ("seq",),
         max_parts: int = 16,
         looked_up_by: Sequence[str] = (),
+        for_lookups: bool = True,
     ):
         self.keys = list(keys)
         self._order = order
         self._max_parts = max_parts
         self._looked_up_by = list(looked_up_by or keys)
         self._layout = list(dict.fromkeys([*self._looked_up_by, *keys]))
-        self._table = VersionedTable(spark, path, hide_replaced=False, write_options=_SMALL_PAGES)
+        self._for_lookups = for_lookups
+        options = _SMALL_PAGES if for_lookups else None
+        self._table = VersionedTable(spark, path, hide_replaced=False, write_options=options)
 
     def exists(self, before: str | None = None) -> bool:
         """Whether anything has been merged, leaving out a latest merge with the tag `before`."""
@@ -50,7 +54,11 @@ class KeyedTable:
     def start_from(self, changes: DataFrame) -> None:
         """Fill a new table with one change per key, such as a snapshot. An existing table is left alone."""
         if not self.exists():
-            self._table.append(changes.orderBy(self._layout))
+            self.replace(changes)
+
+    def replace(self, changes: DataFrame, tag: str | None = None) -> None:
+        """Make one change per key the table's whole content, unless the batch named `tag` is already applied."""
+        self._table.replace(self._laid_out(changes), tag)
 
     def merge(self, changes: DataFrame, tag: str | None = None, fold_first: bool = True) -> None:
         """Apply changes atomically, unless the batch named `tag` is already applied.
@@ -60,13 +68,13 @@ class KeyedTable:
         parts = self._table.live_parts()
         if len(parts) < self._max_parts:
             added = self.fold(changes) if fold_first or not parts else changes
-            self._table.append(added.sortWithinPartitions(self._layout), tag)
+            self._table.append(added.sortWithinPartitions(self._layout) if self._for_lookups else added, tag)
             return
         # The oldest parts stay as long as each is larger than all that came after it.
         sizes = [self._table.size_of(part) for part in parts]
         kept = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(sizes) - 1)
         newer = self._table.read_parts(parts[kept:])
-        self._table.replace(self.fold(newer.unionByName(changes)).orderBy(self._layout), tag, keep_parts=kept)
+        self._table.replace(self._laid_out(self.fold(newer.unionByName(changes))), tag, keep_parts=kept)
 
     def fold(self, changes: DataFrame) -> DataFrame:
         """The change that counts for each key."""
@@ -111,7 +119,8 @@ class KeyedTable:
         first_size, *later_sizes = map(self._table.size_of, parts)
         later = self._table.read_parts(parts[1:])
         if sum(later_sizes) > first_size / 4 or later.count() > _MAX_BROADCAST_KEYS:
-            return self.fold(changes)
+            # A part has few changes per key, so folding before the shuffle would sort and spill it for nothing.
+            return self.fold(changes.repartition(*self.keys))
         touched = F.broadcast(later.select(self.keys))
         folded = self.fold(changes.join(touched, self.keys, "left_semi"))
         return changes.join(touched, self.keys, "left_anti").unionByName(folded).select(changes.columns)
@@ -120,6 +129,9 @@ class KeyedTable:
         """The current rows, with the position of their last change as `last_seq`."""
         return live_rows(self.read(), self.keys)
 
+    def _laid_out(self, changes: DataFrame) -> DataFrame:
+        return changes.orderBy(self._layout) if self._for_lookups else changes
+
 
 def _probably_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """All rows whose key is `wanted`, and of the others about 1% for 10 million keys or 15% for 30 million.

@@ -16,6 +16,9 @@ from changeflow.spec import Link
 from changeflow.storage import materialize
 from changeflow.streaming.batches import follow_together
 
+# Beyond this share of revised rows, every reader would have to shuffle the whole view to fold them in.
+_MAX_REVISED_SHARE = 0.25
+
 
 class EnrichedView:
     """The current facts with their current dimension rows, revised by a change on either side.
@@ -24,6 +27,9 @@ class EnrichedView:
     the stored facts joined to its own dimension changes. A stored row is superseded by a newer change
     of its fact or, for the same change, by a newer dimension row, so changes may come in any order.
     Facts are stored by their foreign key, so only those of the changed dimension rows are read.
+
+    A batch that affects over a quarter of the rows, as a catch-up does, joins both sides anew instead
+    and replaces the view. It leaves no superseded rows, and the wide joined rows are never shuffled.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], link: Link):
@@ -31,7 +37,8 @@ class EnrichedView:
         self._link = link
         self._facts = KeyedTable(spark, f"{path}/facts", keys, looked_up_by=link.foreign_keys)
         self._dimension = KeyedTable(spark, f"{path}/dimension", link.on)
-        self._joined = KeyedTable(spark, f"{path}/joined", keys, order=["seq", "dim_seq"])
+        self._joined = KeyedTable(spark, f"{path}/joined", keys, order=["seq", "dim_seq"], for_lookups=False)
+        self._counted_facts = 0
 
     def start_from(self, facts: DataFrame, dimension: DataFrame) -> None:
         """Fill a new view from the changes of two snapshots. An existing view is left alone."""
@@ -54,10 +61,30 @@ class EnrichedView:
         return self._joined.rows()
 
     def _merge(self, tag: str, facts: DataFrame, dim_changes: DataFrame) -> None:
-        known = self._dimension.stored_changes(of=keys_named_by(facts, self._link), before=tag)
-        written = enrich_current(facts, self._dimension.fold(dim_changes.unionByName(known)), self._link)
         changed = dim_changes.select(*self._link.on).toDF(*self._link.foreign_keys)
-        stored = materialize(self._facts.stored_changes(of=changed, before=tag).where(~F.col("is_delete")))
+        stored = self._facts.stored_changes(of=changed, before=tag).where(~F.col("is_delete"))
+        if self._is_large(facts.unionByName(stored).count(), tag):
+            self._rejoin(tag, facts, dim_changes)
+        else:
+            self._revise(tag, facts, dim_changes, materialize(stored))
+
+    def _is_large(self, affected_rows: int, tag: str) -> bool:
+        # A batch that is small beside the last count needs no new one, whose cost grows with the view.
+        if affected_rows > _MAX_REVISED_SHARE * self._counted_facts:
+            self._counted_facts = self._facts.stored_changes(before=tag).count()
+        return affected_rows > _MAX_REVISED_SHARE * self._counted_facts
+
+    def _rejoin(self, tag: str, facts: DataFrame, dim_changes: DataFrame) -> None:
+        in_parallel(
+            self._spark, partial(self._facts.merge, facts, tag), partial(self._dimension.merge, dim_changes, tag)
+        )
+        unfolded = self._facts.stored_changes()
+        self._joined.replace(enrich_current(self._facts.read(), self._dimension.read(), self._link, like=unfolded), tag)
+
+    def _revise(self, tag: str, facts: DataFrame, dim_changes: DataFrame, stored: DataFrame) -> None:
+        known = self._dimension.stored_changes(of=keys_named_by(facts, self._link), before=tag)
+        current = self._dimension.fold(dim_changes.unionByName(known))
+        written = enrich_current(self._facts.fold(facts), current, self._link, like=facts)
         affected = written.unionByName(enrich_current(stored, self._dimension.fold(dim_changes), self._link))
         in_parallel(
             self._spark,

@@ -202,6 +202,16 @@ def test_a_large_table_with_a_small_merge_is_read_without_folding_all_of_it(spar
     assert "LeftAnti" in capsys.readouterr().out
 
 
+def test_a_table_with_a_large_merge_is_not_sorted_before_its_shuffle(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"])
+    table.start_from(frame(spark, [(0, False, key, "first") for key in range(50)], CHANGES))
+    changes = [(1, False, key, "second") for key in range(50)]
+    table.merge(frame(spark, changes, CHANGES))
+    assert_rows(table.read(), changes)
+    _, before_shuffle = table.read()._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "Sort" not in before_shuffle
+
+
 def test_a_failed_merge_leaves_the_earlier_version_readable(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["id"])
     table.start_from(frame(spark, [(1, False, 1, "a")], CHANGES))

@@ -179,6 +179,33 @@ def test_a_view_is_revised_by_either_side(spark, users, facts, checkpoint, tmp_p
         assert_rows(view.read().select("id", "key", "user.name"), expected)
 
 
+def test_a_large_batch_replaces_a_view_and_a_small_one_adds_its_rows(
+    spark, users, facts, checkpoint, tmp_path, run_with_crashes
+):
+    now = minute(0)
+    seen_users = [(0, now, False, key, "first") for key in range(40)]
+    seen_facts = [(0, now, False, number, number % 40, 5) for number in range(400)]
+    view = EnrichedView(spark, str(tmp_path / "view"), ["id"], LINK)
+    view.start_from(frame(spark, seen_facts, FACT_CHANGES), frame(spark, seen_users, USER_CHANGES))
+
+    def rows_stored_after(user_batch, fact_batch):
+        users.deliver(user_batch)
+        facts.deliver(fact_batch)
+        run_with_crashes(partial(view.follow, facts.stream, users.stream, checkpoint))
+        seen_users.extend(user_batch)
+        seen_facts.extend(fact_batch)
+        names = {key: name for _, _, is_delete, key, name in latest_by_key(seen_users).values() if not is_delete}
+        expected = [(row[3], row[4], names.get(row[4])) for row in latest_by_key(seen_facts).values() if not row[2]]
+        assert_rows(view.read().select("id", "key", "user.name"), expected)
+        return spark.read.parquet(*view.read().inputFiles()).count()
+
+    renamed = [(100 + key, now, key == 3, key, "second") for key in range(30)]
+    assert rows_stored_after(renamed, [(200, now, True, 0, 0, None), (201, now, False, 1, 35, 5)]) == 400
+    late_and_new = [(50, now, False, 3, "late"), (300, now, False, 1, "third")]
+    late_and_moved = [(51, now, False, 0, 0, 5), (301, now, False, 2, 4, 5), (302, now, False, 2, 1, 5)]
+    assert rows_stored_after(late_and_new, late_and_moved) == 400 + 2 * 10 + 2
+
+
 def test_totals_take_back_what_changes_undo(spark, facts, checkpoint, tmp_path, run_with_crashes):
     seen = [(0, minute(99), False, number, number % 7, 5) for number in range(10)]
     totals = RunningTotals(spark, str(tmp_path / "totals"), ["id"], group="key", amount="price", time="arrived_at")
